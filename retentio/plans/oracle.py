@@ -1,0 +1,3 @@
+"""DuckDB SQL stating independently what analyses return (filled per analysis)."""
+
+ORACLE_SQL: dict = {}
