@@ -29,7 +29,7 @@ def text_timestamp(c) -> Column:
     """Parse ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text into a timestamp.
 
     Anything else, and any impossible calendar time (30 February, hour 24,
-    second 60), gives null. Other layouts such as ``DD/MM/YYYY`` are not
+    second 60, year 0), gives null. Other layouts such as ``DD/MM/YYYY`` are not
     guessed: they are treated as broken dates.
     """
     s = col(c)
@@ -45,15 +45,16 @@ def text_timestamp(c) -> Column:
         mins=minutes,
         secs=seconds,
     )
-    return F.when(s.rlike(TEXT_DATE_PATTERN) & (seconds < 60), ts)
+    return F.when(s.rlike(TEXT_DATE_PATTERN) & (seconds < 60) & (_digits(s, 1, 4) >= 1), ts)
 
 
 def part_timestamp(year, month, day) -> Column:
     """Midnight of year-month-day; null when a part is missing or the date is impossible."""
-    return F.try_make_timestamp_ntz(
-        years=col(year), months=col(month), days=col(day),
+    y = col(year)
+    return F.when(y.between(1, 9999), F.try_make_timestamp_ntz(
+        years=y, months=col(month), days=col(day),
         hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
-    )
+    ))
 
 
 def month_floor(c) -> Column:

@@ -1,3 +1,715 @@
-"""DuckDB SQL stating independently what analyses return (filled per analysis)."""
+"""Reference SQL for DuckDB stating what the analyses return.
 
-ORACLE_SQL: dict = {}
+Each constant is a self-contained query over the tables ``payments``,
+``payment_reexports`` and ``coupons`` registered as views. They are written
+from the definitions of the analyses with plain window functions and
+``arg_min``/``arg_max``, independently of the Spark plans (which split hot
+customers, pre-aggregate and avoid windows over customers), so comparing
+the two checks the Spark side. Tests run both and compare the results.
+"""
+
+# -- expression helpers --------------------------------------------------------
+
+_DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+
+
+def _text_ts(s: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '{_DATE_RE}') AND substr({s}, 1, 4) >= '0001' "
+        f"AND (length({s}) = 10 OR substr({s}, 18, 2) < '60') THEN "
+        f"(CASE WHEN length({s}) = 19 THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') "
+        f"ELSE try_strptime({s}, '%Y-%m-%d') END) END)"
+    )
+
+
+def _part_ts(y: str, m: str, d: str) -> str:
+    return (
+        f"(CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 "
+        f"THEN try_strptime(printf('%04d-%02d-%02d', {y}, {m}, {d}), '%Y-%m-%d') END)"
+    )
+
+
+def _amount(c: str) -> str:
+    return f"TRY_CAST(replace({c}, ',', '.') AS DECIMAL(18,4))"
+
+
+def _half_even(num: str, den: str, digits: int) -> str:
+    """num / den rounded to ``digits`` decimals, ties to even, on integers."""
+    s = 10 ** digits
+    n = f"(CAST({num} AS HUGEINT) * {s})"
+    d = f"CAST({den} AS HUGEINT)"
+    q, r = f"({n} // {d})", f"({n} % {d})"
+    return (
+        f"(CASE WHEN {d} > 0 THEN CAST({q} + CASE WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND {q} % 2 = 1) "
+        f"THEN 1 ELSE 0 END AS DOUBLE) / {float(s)} END)"
+    )
+
+
+def _mean_rounded(pct: str) -> str:
+    return f"(sum(round({pct} * 100)) / (count({pct}) * 100.0))"
+
+
+def _mi(a: str, o: str) -> str:
+    return f"CAST((year({a}) - year({o})) * 12 + month({a}) - month({o}) AS INTEGER)"
+
+
+def _days(a: str, b: str) -> str:
+    return f"CAST(floor((epoch({b}) - epoch({a})) / 86400) AS BIGINT)"
+
+
+def _monthly(c: str) -> str:
+    return f"coalesce(contains(lower({c}), 'monthly'), false)"
+
+
+_PAYMENT_COLS = [
+    "line_no", "customer_id", "subscription_id", "start_raw", "start_year", "start_month", "start_day",
+    "end_raw", "end_year", "end_month", "end_day", "frequency", "txn_type", "payment_origin", "psp",
+    "source", "medium", "campaign", "coupon_code", "custom_discount", "paid_date_raw", "revenue_raw",
+    "exported_at",
+]
+_VALUE_COLS = _PAYMENT_COLS[1:]
+_COLLAPSED = [c for c in _VALUE_COLS if c not in ("subscription_id", "exported_at")]
+
+# -- cohort model ---------------------------------------------------------------
+
+_CLEAN = f"""clean AS (
+  SELECT line_no, customer_id, subscription_id,
+         {_part_ts('start_year', 'start_month', 'start_day')} AS start_ts,
+         {_part_ts('end_year', 'end_month', 'end_day')} AS end_ts,
+         frequency, txn_type, payment_origin, psp, source, medium, campaign,
+         {_amount('revenue_raw')} AS revenue
+  FROM {{src}}
+  WHERE customer_id IS NOT NULL
+    AND {_part_ts('start_year', 'start_month', 'start_day')} IS NOT NULL
+    AND {_part_ts('end_year', 'end_month', 'end_day')} IS NOT NULL)"""
+
+_CM = """cohorts AS (
+  SELECT customer_id, CAST(date_trunc('month', min(start_ts)) AS DATE) AS cohort FROM clean GROUP BY customer_id),
+expanded AS (
+  SELECT c.*, CAST(unnest(generate_series(date_trunc('month', start_ts), date_trunc('month', end_ts),
+                                          INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM clean c WHERE date_trunc('month', start_ts) <= date_trunc('month', end_ts)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, month ORDER BY start_ts, line_no) AS rn FROM expanded),
+cm AS (
+  SELECT r.customer_id, r.month, co.cohort, """ + _mi("r.month", "co.cohort") + """ AS month_index,
+         r.line_no, r.subscription_id, r.frequency, r.txn_type, r.payment_origin, r.psp, r.source,
+         r.medium, r.campaign, r.revenue
+  FROM ranked r JOIN cohorts co USING (customer_id) WHERE rn = 1)"""
+
+_CELLS = f"""counts AS (SELECT cohort, month_index, count(*) AS active FROM cm GROUP BY cohort, month_index),
+cells AS (
+  SELECT cohort, month_index, initial AS initial_customers, active AS active_customers,
+         {_half_even('active * 100', 'initial', 2)} AS retention_pct
+  FROM (SELECT *, max(CASE WHEN month_index = 0 THEN active END) OVER (PARTITION BY cohort) AS initial FROM counts)
+  WHERE initial IS NOT NULL)"""
+
+_BAND = """CASE WHEN coalesce(revenue, 0) > 20 THEN '>20€' WHEN coalesce(revenue, 0) > 15 THEN '15-20€'
+     WHEN coalesce(revenue, 0) > 10 THEN '10-15€' WHEN coalesce(revenue, 0) > 5 THEN '5-10€'
+     WHEN coalesce(revenue, 0) > 0 THEN '0-5€' END"""
+
+_SEG = f"""seg_values AS (
+  SELECT customer_id, cohort, month_index, 'frequency' AS dimension, frequency AS value FROM cm
+  UNION ALL SELECT customer_id, cohort, month_index, 'source', source FROM cm
+  UNION ALL SELECT customer_id, cohort, month_index, 'medium', medium FROM cm
+  UNION ALL SELECT customer_id, cohort, month_index, 'psp', coalesce(psp, 'CB') FROM cm
+  UNION ALL SELECT customer_id, cohort, month_index, 'revenue_band', {_BAND} FROM cm),
+seg_counts AS (
+  SELECT dimension, value, cohort, month_index, count(*) AS active FROM seg_values
+  WHERE value IS NOT NULL GROUP BY dimension, value, cohort, month_index),
+seg AS (
+  SELECT dimension, value, cohort, month_index, initial AS initial_customers, active AS active_customers,
+         {_half_even('active * 100', 'initial', 2)} AS retention_pct
+  FROM (SELECT *, max(CASE WHEN month_index = 0 THEN active END)
+                  OVER (PARTITION BY dimension, value, cohort) AS initial FROM seg_counts)
+  WHERE initial >= 10)"""
+
+
+def _cohort_with(*ctes: str, src: str = "payments") -> str:
+    return "WITH " + ",\n".join([_CLEAN.replace("{src}", src), _CM, *ctes])
+
+
+CLEAN_PAYMENT_LINES_SQL = "WITH " + _CLEAN.replace("{src}", "payments") + "\nSELECT * FROM clean"
+
+CUSTOMER_MONTHS_SQL = _cohort_with() + "\nSELECT * FROM cm"
+
+COHORT_RETENTION_SQL = _cohort_with(_CELLS) + "\nSELECT * FROM cells ORDER BY cohort, month_index"
+
+SEGMENT_RETENTION_SQL = _cohort_with(_SEG) + "\nSELECT * FROM seg"
+
+BEST_SEGMENTS_SQL = _cohort_with(_SEG, f"""agg AS (
+  SELECT dimension, value, month_index, {_mean_rounded('retention_pct')} AS mean_pct,
+         sum(initial_customers) AS initial_total
+  FROM seg WHERE month_index IN (1, 6, 12, 24) GROUP BY dimension, value, month_index)""") + """
+SELECT dimension, month_index, value, mean_pct, initial_total FROM (
+  SELECT *, row_number() OVER (PARTITION BY dimension, month_index ORDER BY mean_pct DESC, value) AS rk FROM agg)
+WHERE rk = 1"""
+
+RETENTION_TREND_SQL = _cohort_with(_CELLS) + f"""
+SELECT month_index, {_mean_rounded('retention_pct')} AS mean_pct, sum(initial_customers) AS initial_total,
+       sum(active_customers) AS active_total, count(*) AS cohorts
+FROM cells WHERE initial_customers >= 50 GROUP BY month_index"""
+
+AVERAGE_RETENTION_SQL = _cohort_with(_CELLS) + f"""
+SELECT month_index, {_mean_rounded('retention_pct')} AS mean_pct, sum(initial_customers) AS initial_total
+FROM cells GROUP BY month_index"""
+
+_MILESTONES = (1, 3, 6, 12, 13, 18, 24, 25)
+
+_SUMMARY = "summary AS (SELECT cohort, max(initial_customers) AS cohort_size, " + ", ".join(
+    f"max(CASE WHEN month_index = {m} THEN retention_pct END) AS retention_{m}m" for m in _MILESTONES
+) + ", max(month_index) AS months_observed FROM cells GROUP BY cohort)"
+
+COHORT_SUMMARY_SQL = _cohort_with(_CELLS, _SUMMARY) + "\nSELECT * FROM summary"
+
+_SEG_SUMMARY = (
+    "seg_summary AS (SELECT dimension, value, substr(value, 1, 20) AS label, total_customers, "
+    + ", ".join(f"retention_{m}m" for m in _MILESTONES)
+    + ", CAST(row_number() OVER (PARTITION BY dimension ORDER BY coalesce(retention_24m, 0) DESC, value) AS INTEGER)"
+    + " AS rank FROM (SELECT dimension, value, sum(CASE WHEN month_index = 0 THEN initial_customers END)"
+    + " AS total_customers, "
+    + ", ".join(
+        f"{_mean_rounded(f'CASE WHEN month_index = {m} THEN retention_pct END')} AS retention_{m}m"
+        for m in _MILESTONES
+    )
+    + " FROM seg GROUP BY dimension, value) WHERE total_customers >= 50)"
+)
+
+SEGMENT_SUMMARY_SQL = _cohort_with(_SEG, _SEG_SUMMARY) + "\nSELECT * FROM seg_summary"
+
+SEGMENT_LEADERBOARD_SQL = _cohort_with(_SEG, _SEG_SUMMARY) + """
+SELECT dimension, value, rank, total_customers, retention_1m, retention_6m, retention_12m, retention_18m,
+       retention_24m FROM seg_summary WHERE rank <= 5"""
+
+_QUARTILE_LABELS = ("Q1 (Bas)", "Q2 (Moyen-)", "Q3 (Moyen+)", "Q4 (Élevé)")
+
+REVENUE_QUARTILE_RETENTION_SQL = _cohort_with(f"""rows AS (SELECT *, CAST(coalesce(revenue, 0) AS DOUBLE) AS rev FROM cm),
+edges AS (SELECT quantile_cont(rev, 0.25) AS e1, quantile_cont(rev, 0.5) AS e2, quantile_cont(rev, 0.75) AS e3 FROM rows),
+q AS (SELECT rows.*, CASE WHEN rev <= e1 THEN '{_QUARTILE_LABELS[0]}' WHEN rev <= e2 THEN '{_QUARTILE_LABELS[1]}'
+                          WHEN rev <= e3 THEN '{_QUARTILE_LABELS[2]}' ELSE '{_QUARTILE_LABELS[3]}' END AS quartile
+      FROM rows, edges)""") + """
+SELECT quartile, customers_m0, customers_m12, customers_m12 * 100.0 / customers_m0 AS retention_12m_pct, mean_revenue
+FROM (SELECT quartile, count(DISTINCT CASE WHEN month_index = 0 THEN customer_id END) AS customers_m0,
+             count(DISTINCT CASE WHEN month_index = 12 THEN customer_id END) AS customers_m12,
+             avg(coalesce(revenue, 0)) AS mean_revenue FROM q GROUP BY quartile)
+WHERE customers_m0 > 0"""
+
+RETENTION_HEADLINE_SQL = _cohort_with(_CELLS, _SEG) + f"""
+SELECT (SELECT count(DISTINCT customer_id) FROM cm) AS customers,
+       (SELECT count(DISTINCT cohort) FROM cells) AS cohorts,
+       (SELECT count(DISTINCT dimension) FROM seg) AS dimensions,
+       (SELECT min(month) FROM cm) AS first_month, (SELECT max(month) FROM cm) AS last_month,
+       (SELECT {_mean_rounded('retention_pct')} FROM cells WHERE initial_customers >= 50 AND month_index = 1) AS mean_1m,
+       (SELECT {_mean_rounded('retention_pct')} FROM cells WHERE initial_customers >= 50 AND month_index = 12) AS mean_12m,
+       (SELECT {_mean_rounded('retention_pct')} FROM cells WHERE initial_customers >= 50 AND month_index = 24) AS mean_24m"""
+
+
+def _describe(table: str, col: str, prefix: str = "", count_name: str = "n") -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return (
+        f"SELECT count({col}) AS {prefix}{count_name}, CAST(avg({col}) AS DOUBLE) AS {prefix}mean, "
+        f"stddev_samp({x}) AS {prefix}stddev, min({x}) AS {prefix}min, quantile_cont({x}, 0.25) AS {prefix}q25, "
+        f"quantile_cont({x}, 0.5) AS {prefix}median, quantile_cont({x}, 0.75) AS {prefix}q75, "
+        f"max({x}) AS {prefix}max FROM {table}"
+    )
+
+
+REVENUE_DESCRIBE_SQL = (
+    _cohort_with("r AS (SELECT coalesce(revenue, 0) AS revenue FROM cm)") + "\n" + _describe("r", "revenue")
+)
+
+DATASET_SUMMARY_SQL = "WITH " + _CLEAN.replace("{src}", "payments") + """
+SELECT count(*) AS lines, count(DISTINCT customer_id) AS customers,
+       CAST(date_trunc('month', min(start_ts)) AS DATE) AS first_month,
+       CAST(date_trunc('month', max(start_ts)) AS DATE) AS last_month,
+       (SELECT count(DISTINCT c) FROM (SELECT date_trunc('month', min(start_ts)) AS c FROM clean GROUP BY customer_id)) AS cohorts
+FROM clean"""
+
+# -- dashboard ----------------------------------------------------------------------
+
+_SPINE = "spine AS (SELECT CAST(range AS INTEGER) AS month_index FROM range(0, 26))"
+
+RETENTION_CURVE_SQL = _cohort_with(_CELLS, _SPINE, """agg AS (
+  SELECT month_index, sum(round(retention_pct * 100)) AS h, count(*) AS n FROM cells
+  WHERE month_index BETWEEN 0 AND 25 GROUP BY month_index)""") + f"""
+SELECT s.month_index, {_half_even('h', 'n * 100', 2)} AS mean_pct, coalesce(n, 0) AS cohorts
+FROM spine s LEFT JOIN agg USING (month_index)"""
+
+COHORT_CURVE_SQL = _cohort_with(_CELLS, _SPINE) + """
+SELECT c.cohort, s.month_index, cells.retention_pct
+FROM (SELECT DISTINCT cohort FROM cells) c CROSS JOIN spine s
+LEFT JOIN cells ON cells.cohort = c.cohort AND cells.month_index = s.month_index"""
+
+
+def _pooled(cutoff: str | None) -> str:
+    cut = f" AND cohort <= DATE '{cutoff}'" if cutoff else ""
+    return _cohort_with(_SEG, _SPINE, f"""v AS (
+  SELECT * FROM seg WHERE initial_customers > 0 AND active_customers >= 0 AND month_index <= 25{cut}),
+base AS (
+  SELECT dimension, value, sum(initial_customers) AS base_customers FROM v WHERE month_index = 0
+  GROUP BY dimension, value),
+top AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY base_customers DESC, value) AS rk
+                 FROM base) WHERE rk <= 3),
+sums AS (
+  SELECT dimension, value, month_index, sum(active_customers) AS act, count(*) AS n FROM v
+  GROUP BY dimension, value, month_index)""") + f"""
+SELECT t.dimension, t.value, s.month_index,
+       CASE WHEN sums.n IS NULL THEN NULL WHEN s.month_index = 0 THEN 100.0
+            WHEN act >= t.base_customers THEN 100.0
+            ELSE {_half_even('act * 100', 't.base_customers', 1)} END AS rate_pct,
+       t.base_customers, coalesce(sums.n, 0) AS cohorts_present
+FROM top t CROSS JOIN spine s
+LEFT JOIN sums ON sums.dimension = t.dimension AND sums.value = t.value AND sums.month_index = s.month_index"""
+
+
+POOLED_SEGMENT_CURVE_SQL = _pooled(None)
+POOLED_SEGMENT_CURVE_UNTIL_SQL = _pooled("2022-06-01")
+
+WEIGHTED_SEGMENT_CURVE_SQL = _cohort_with(_SEG, _SPINE, """kept AS (
+  SELECT dimension, value FROM seg GROUP BY dimension, value HAVING sum(initial_customers) >= 20),
+sums AS (
+  SELECT dimension, value, month_index, sum(round(retention_pct * 100) * initial_customers) AS wh,
+         sum(initial_customers) AS wi
+  FROM seg WHERE month_index BETWEEN 0 AND 25 GROUP BY dimension, value, month_index)""") + f"""
+SELECT k.dimension, k.value, s.month_index, {_half_even('wh', 'wi * 100', 2)} AS weighted_pct
+FROM kept k CROSS JOIN spine s
+LEFT JOIN sums ON sums.dimension = k.dimension AND sums.value = k.value AND sums.month_index = s.month_index"""
+
+SEGMENT_COMPARISON_SQL = _cohort_with(_SEG) + """
+SELECT *, CAST(row_number() OVER (PARTITION BY dimension ORDER BY retention_24m DESC, value) AS INTEGER) AS rank
+FROM (SELECT dimension, value, sum(CASE WHEN month_index = 0 THEN initial_customers END) AS total_customers, """ + ", ".join(
+    f"coalesce({_mean_rounded(f'CASE WHEN month_index = {m} THEN retention_pct END')}, 0.0) AS retention_{m}m"
+    for m in (1, 12, 18, 24)
+) + """ FROM seg GROUP BY dimension, value) WHERE total_customers >= 20"""
+
+PORTFOLIO_KPIS_SQL = _cohort_with(_CELLS, _SUMMARY) + f"""
+SELECT count(*) AS cohorts, sum(cohort_size) AS total_customers, {_mean_rounded('retention_1m')} AS mean_1m,
+       {_mean_rounded('retention_24m')} AS mean_24m FROM summary"""
+
+COHORT_TABLE_SQL = _cohort_with(_CELLS, _SUMMARY) + """
+SELECT cohort, cohort_size, retention_1m, retention_3m, retention_6m, retention_12m, retention_18m, retention_24m
+FROM summary ORDER BY cohort LIMIT 10"""
+
+LARGE_COHORT_TABLE_SQL = _cohort_with(_CELLS, _SUMMARY) + """
+SELECT * FROM summary WHERE cohort_size >= 50 ORDER BY cohort LIMIT 15"""
+
+# -- line cleaning ----------------------------------------------------------------------
+
+_VERSIONS = ", ".join(_VALUE_COLS)
+
+CURRENT_PAYMENTS_SQL = f"""WITH versions AS (
+  SELECT line_no, {_VERSIONS}, 0 AS revision, 'update' AS change_kind, 0 AS resent FROM payments
+  UNION ALL
+  SELECT line_no, {_VERSIONS}, revision, change_kind, 1 AS resent FROM payment_reexports
+  WHERE line_no IN (SELECT line_no FROM payments)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY revision DESC, resent DESC) AS rn FROM versions)
+SELECT line_no, {_VERSIONS}, CAST(revision AS INTEGER) AS revision FROM ranked
+WHERE rn = 1 AND change_kind <> 'delete'"""
+
+DEDUPE_PAYMENT_LINES_SQL = f"""SELECT min(line_no) AS line_no, {_VERSIONS} FROM payments GROUP BY ALL"""
+
+PAYMENT_LINES_WITH_COUPONS_SQL = """SELECT p.*, c.* FROM payments p LEFT JOIN coupons c ON p.coupon_code = c.coupon_id"""
+
+TYPED_PAYMENTS_SQL = f"""SELECT *, {_text_ts('start_raw')} AS start_text_ts, {_text_ts('end_raw')} AS end_text_ts,
+  {_part_ts('start_year', 'start_month', 'start_day')} AS start_part_ts,
+  {_part_ts('end_year', 'end_month', 'end_day')} AS end_part_ts, {_amount('revenue_raw')} AS revenue
+FROM payments"""
+
+# -- subscriptions --------------------------------------------------------------------------
+
+
+def _collapsed(src: str, name: str = "collapsed") -> str:
+    aggs = []
+    for c in _COLLAPSED:
+        fn = "arg_max" if c == "end_raw" else "arg_min"
+        aggs.append(f"{fn}({c}, line_no) FILTER (WHERE {c} IS NOT NULL) AS {c}")
+    return (
+        f"{name} AS (SELECT subscription_id, " + ", ".join(aggs)
+        + f", min(line_no) AS first_line_no FROM {src} WHERE subscription_id IS NOT NULL GROUP BY subscription_id)"
+    )
+
+
+_DEDUP = f"dedup AS (SELECT min(line_no) AS line_no, {_VERSIONS} FROM payments GROUP BY ALL)"
+
+COLLAPSE_SUBSCRIPTIONS_SQL = "WITH " + _collapsed("payments") + (
+    "\nSELECT customer_id, subscription_id, " + ", ".join(c for c in _COLLAPSED if c != "customer_id")
+    + ", first_line_no FROM collapsed"
+)
+
+_MINMAX_ATTRS = ["frequency", "psp", "payment_origin", "source", "medium", "campaign", "coupon_code", "revenue_raw"]
+
+_MINMAX = (
+    "minmax AS (SELECT subscription_id, arg_min(customer_id, line_no) FILTER (WHERE customer_id IS NOT NULL) AS customer_id, "
+    f"min({_text_ts('start_raw')}) AS start_ts, max({_text_ts('end_raw')}) AS end_ts, "
+    + ", ".join(f"arg_min({c}, line_no) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MINMAX_ATTRS)
+    + " FROM payments WHERE subscription_id IS NOT NULL GROUP BY subscription_id)"
+)
+
+COLLAPSE_SUBSCRIPTIONS_MIN_MAX_SQL = "WITH " + _MINMAX + "\nSELECT * FROM minmax"
+
+IMPUTE_MONTHLY_DATES_SQL = "WITH " + _MINMAX + f""",
+f AS (SELECT *, {_monthly('frequency')} AND start_ts IS NOT NULL AND end_ts IS NULL AS end_imputed,
+             {_monthly('frequency')} AND end_ts IS NOT NULL AND start_ts IS NULL AS start_imputed FROM minmax)
+SELECT subscription_id, customer_id,
+       CASE WHEN start_imputed THEN end_ts - INTERVAL 30 DAY ELSE start_ts END AS start_ts,
+       CASE WHEN end_imputed THEN start_ts + INTERVAL 30 DAY ELSE end_ts END AS end_ts,
+       frequency, psp, payment_origin, source, medium, campaign, coupon_code, revenue_raw, end_imputed, start_imputed
+FROM f WHERE coalesce(start_ts, end_ts - INTERVAL 30 DAY) IS NOT NULL
+  AND (CASE WHEN end_imputed THEN start_ts + INTERVAL 30 DAY ELSE end_ts END) IS NOT NULL
+  AND (CASE WHEN start_imputed THEN end_ts - INTERVAL 30 DAY ELSE start_ts END) IS NOT NULL"""
+
+
+def _repair(src: str, use_parts: bool = True, impute: bool = True, keep_unusable: bool = False) -> str:
+    st, et = _text_ts("start_raw"), _text_ts("end_raw")
+    if use_parts:
+        start = f"coalesce({st}, {_part_ts('start_year', 'start_month', 'start_day')})"
+        end = f"coalesce({et}, {_part_ts('end_year', 'end_month', 'end_day')})"
+    else:
+        start, end = st, et
+    imp = f"({_monthly('frequency')} AND start_ts IS NOT NULL AND end0 IS NULL)" if impute else "false"
+    where = "" if keep_unusable else "WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL"
+    return f"""rep0 AS (SELECT *, {st} AS st, {et} AS et, {start} AS start_ts, {end} AS end0 FROM {src}),
+rep1 AS (SELECT *, {imp} AS imputed FROM rep0),
+rep2 AS (SELECT *, CASE WHEN imputed THEN start_ts + INTERVAL 30 DAY ELSE end0 END AS end_ts,
+                CASE WHEN imputed THEN 'imputed' WHEN st IS NULL OR et IS NULL THEN 'reconstructed' ELSE 'original' END
+                AS repair_method FROM rep1),
+repaired AS (
+  SELECT subscription_id, customer_id, start_ts, end_ts, frequency,
+         coalesce(campaign, coupon_code, 'Offre Standard') AS offer_name, txn_type, payment_origin, psp, source,
+         medium, campaign, coupon_code, revenue_raw, repair_method FROM rep2 {where})"""
+
+
+_REPAIRED = "WITH " + _DEDUP + ",\n" + _collapsed("dedup") + ",\n" + _repair("collapsed")
+
+REPAIR_SUBSCRIPTION_DATES_SQL = _REPAIRED + "\nSELECT * FROM repaired"
+
+REPAIR_AUDIT_SQL = "WITH " + _DEDUP + ",\n" + _collapsed("dedup") + ",\n" + _repair("collapsed", keep_unusable=True) + """,
+c AS (SELECT count(*) FILTER (WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND repair_method = 'original') AS o,
+             count(*) FILTER (WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND repair_method = 'reconstructed') AS r,
+             count(*) FILTER (WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND repair_method = 'imputed') AS i,
+             count(*) FILTER (WHERE start_ts IS NULL OR end_ts IS NULL) AS d, count(*) AS t FROM repaired)
+SELECT 'original' AS measure, o AS subscriptions FROM c UNION ALL SELECT 'reconstructed', r FROM c
+UNION ALL SELECT 'imputed', i FROM c UNION ALL SELECT 'dropped', d FROM c UNION ALL SELECT 'total', t FROM c"""
+
+# -- journeys -------------------------------------------------------------------------------
+
+
+def _journeys(src: str, threshold: str) -> str:
+    order = "ORDER BY start_ts ASC NULLS LAST, subscription_id"
+    return f"""g1 AS (SELECT *, lag(end_ts) OVER (PARTITION BY customer_id {order}) AS prev_end_ts
+       FROM {src} WHERE customer_id IS NOT NULL),
+g2 AS (SELECT *, {_days('prev_end_ts', 'start_ts')} AS gap_days FROM g1),
+g3 AS (SELECT *, (gap_days IS NULL OR gap_days >= {threshold}) AS is_new_journey FROM g2),
+g4 AS (SELECT *, sum(CAST(is_new_journey AS BIGINT)) OVER (PARTITION BY customer_id {order}
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS journey_no FROM g3),
+journeys AS (SELECT *, CAST(customer_id AS VARCHAR) || '_' || CAST(journey_no AS VARCHAR) AS journey_id,
+                    min(start_ts) OVER (PARTITION BY customer_id, journey_no) AS journey_start_ts FROM g4)"""
+
+
+_FREQ_THRESHOLD = f"(CASE WHEN {_monthly('frequency')} THEN 35 ELSE 90 END)"
+
+_JOURNEYS = _REPAIRED + ",\n" + _journeys("repaired", _FREQ_THRESHOLD)
+
+SUBSCRIPTION_GAPS_SQL = _JOURNEYS + """
+SELECT subscription_id, customer_id, start_ts, end_ts, prev_end_ts, gap_days FROM journeys"""
+
+JOURNEYS_BY_FREQUENCY_SQL = _JOURNEYS + """
+SELECT subscription_id, customer_id, start_ts, end_ts, frequency, offer_name, txn_type, payment_origin, psp, source,
+       medium, campaign, coupon_code, revenue_raw, repair_method, prev_end_ts, gap_days, is_new_journey, journey_no,
+       journey_id, journey_start_ts FROM journeys"""
+
+_TEXT_DATED = f"td AS (SELECT *, {_text_ts('start_raw')} AS start_ts, {_text_ts('end_raw')} AS end_ts FROM collapsed)"
+
+JOURNEYS_FIXED_GAP_SQL = "WITH " + _DEDUP + ",\n" + _collapsed("dedup") + ",\n" + _TEXT_DATED + ",\n" + _journeys(
+    "td", "90"
+) + """
+SELECT subscription_id, customer_id, start_ts, end_ts, gap_days, is_new_journey, journey_no FROM journeys"""
+
+_TENURE_ATTRS = ["offer_name", "frequency", "psp", "payment_origin", "source", "medium", "campaign"]
+
+_TENURE = """tenure AS (
+  SELECT customer_id, journey_no, any_value(journey_id) AS journey_id, min(journey_start_ts) AS journey_start_ts,
+         """ + _mi("max(end_ts)", "min(journey_start_ts)") + """ AS tenure, count(*) AS subscriptions, """ + ", ".join(
+    f"first({a} ORDER BY start_ts, subscription_id) AS {a}" for a in _TENURE_ATTRS
+) + " FROM journeys GROUP BY customer_id, journey_no)"
+
+JOURNEY_TENURE_SQL = _JOURNEYS + ",\n" + _TENURE + "\nSELECT * FROM tenure"
+
+JOURNEY_RETURNS_SQL = _JOURNEYS + """,
+firsts AS (SELECT customer_id, journey_no, start_ts, end_ts,
+                  lag(end_ts) OVER (PARTITION BY customer_id ORDER BY journey_no) AS previous_first_end_ts
+           FROM journeys WHERE is_new_journey)
+SELECT customer_id, journey_no, start_ts AS journey_start_ts, previous_first_end_ts,
+       """ + _days("previous_first_end_ts", "start_ts") + """ AS gap_days
+FROM firsts WHERE journey_no > 1"""
+
+CUSTOMER_JOURNEY_COUNTS_SQL = _JOURNEYS + """
+SELECT customer_id, count(DISTINCT journey_no) AS journeys, count(*) AS subscriptions,
+       min(start_ts) AS first_start_ts, max(end_ts) AS last_end_ts FROM journeys GROUP BY customer_id"""
+
+
+def _ledger(journeys: str = "journeys") -> str:
+    amt = f"coalesce(CAST({_amount('revenue_raw')} AS DOUBLE), 0.0)"
+    return f"""ledger AS (
+  SELECT subscription_id, customer_id, journey_no, journey_id, journey_start_ts, month,
+         {_mi('month', 'journey_start_ts')} AS month_index,
+         CASE WHEN coalesce(contains(lower(frequency), 'annual'), false) THEN {amt} / 12.0
+              WHEN {_monthly('frequency')} THEN {amt} ELSE 0.0 END AS monthly_amount,
+         start_ts, end_ts, offer_name, frequency, psp, payment_origin, source, medium, campaign, repair_method
+  FROM (SELECT j.*, CAST(unnest(generate_series(date_trunc('month', start_ts), date_trunc('month', end_ts),
+                                               INTERVAL 1 MONTH)) AS DATE) AS month
+        FROM {journeys} j WHERE date_trunc('month', start_ts) <= date_trunc('month', end_ts)))"""
+
+
+_STATES = """m0 AS (SELECT *, row_number() OVER (PARTITION BY customer_id, journey_no ORDER BY start_ts, subscription_id) AS rn
+       FROM ledger WHERE month_index = 0),
+ten AS (SELECT customer_id, journey_no, max(month_index) AS tenure FROM ledger GROUP BY customer_id, journey_no),
+states AS (SELECT m0.customer_id, m0.journey_no, journey_id, subscription_id, offer_name, frequency, psp,
+                  payment_origin, source, medium, campaign, ten.tenure
+           FROM m0 JOIN ten USING (customer_id, journey_no) WHERE rn = 1)"""
+
+_LEDGER = _JOURNEYS + ",\n" + _ledger()
+
+JOURNEY_LEDGER_SQL = _LEDGER + "\nSELECT * FROM ledger"
+
+JOURNEY_INITIAL_STATE_SQL = _LEDGER + ",\n" + _STATES + """
+SELECT customer_id, journey_no, journey_id, subscription_id, offer_name, frequency, psp, payment_origin, source,
+       medium, campaign FROM states"""
+
+_JOURNEY_RETENTION = """
+SELECT month_index, customers, customers / (SELECT count(DISTINCT customer_id) FROM ledger WHERE month_index = 0)
+       AS retention
+FROM (SELECT month_index, count(DISTINCT customer_id) AS customers FROM ledger GROUP BY month_index)"""
+
+JOURNEY_RETENTION_SQL = _LEDGER + _JOURNEY_RETENTION
+
+
+def _by_segment(k: int) -> str:
+    return """,
+""" + _STATES + """,
+long AS (SELECT customer_id, 'offer_name' AS attribute, offer_name AS value FROM states
+         UNION ALL SELECT customer_id, 'frequency', frequency FROM states
+         UNION ALL SELECT customer_id, 'psp', psp FROM states
+         UNION ALL SELECT customer_id, 'payment_origin', payment_origin FROM states),
+kept AS (SELECT attribute, value FROM (
+           SELECT attribute, value, row_number() OVER (PARTITION BY attribute ORDER BY count(*) DESC, value) AS rk
+           FROM long WHERE value IS NOT NULL GROUP BY attribute, value) WHERE rk <= """ + str(k) + """),
+pop AS (SELECT DISTINCT l.attribute, l.value, l.customer_id FROM long l JOIN kept USING (attribute, value)),
+pm AS (SELECT p.attribute, p.value, x.month_index, count(DISTINCT p.customer_id) AS customers
+       FROM pop p JOIN ledger x USING (customer_id) GROUP BY p.attribute, p.value, x.month_index),
+months AS (SELECT DISTINCT attribute, month_index FROM pm),
+base AS (SELECT attribute, value, customers AS b FROM pm WHERE month_index = 0)
+SELECT k.attribute, k.value, m.month_index, coalesce(pm.customers, 0) AS customers,
+       coalesce(pm.customers, 0) / base.b AS retention
+FROM kept k JOIN months m USING (attribute)
+LEFT JOIN pm ON pm.attribute = k.attribute AND pm.value = k.value AND pm.month_index = m.month_index
+LEFT JOIN base ON base.attribute = k.attribute AND base.value = k.value"""
+
+
+JOURNEY_RETENTION_BY_SEGMENT_SQL = _LEDGER + _by_segment(7)
+
+
+def _profile(units: str, groups, attrs, sort_group: str, k: int, weight: str = "1") -> str:
+    long = "\n  UNION ALL ".join(
+        f"SELECT grp, {weight} AS w, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM {units}" for a in attrs
+    )
+    grp_in = ", ".join(f"'{g}'" for g in groups)
+    n_cols = ", ".join(f"sum(CASE WHEN grp = '{g}' THEN w ELSE 0 END) AS n_{g}" for g in groups)
+    d_cols = ", ".join(f"sum(n_{g}) OVER (PARTITION BY attribute) AS d_{g}" for g in groups)
+    pct = ", ".join(
+        f"coalesce({_half_even(f'n_{g} * 100', f'd_{g}', 2)}, 0.0) AS {g}_pct" for g in groups
+    )
+    return f""",
+plong AS ({long}),
+pcnt AS (SELECT attribute, value, {n_cols} FROM plong WHERE value IS NOT NULL AND grp IN ({grp_in})
+         GROUP BY attribute, value),
+pden AS (SELECT *, {d_cols} FROM pcnt),
+prk AS (SELECT *, CAST(row_number() OVER (PARTITION BY attribute
+          ORDER BY n_{sort_group} * 1.0 / nullif(d_{sort_group}, 0) DESC NULLS LAST, value) AS INTEGER) AS rank FROM pden)
+SELECT attribute, value, rank, {pct} FROM prk WHERE rank <= {k}"""
+
+
+_CHURN_ATTRS = ("offer_name", "frequency", "payment_origin", "psp")
+
+EARLY_CHURN_PROFILE_SQL = _LEDGER + ",\n" + _STATES + """,
+units AS (SELECT *, CASE WHEN tenure <= 2 THEN 'churner' ELSE 'retained' END AS grp FROM states)""" + _profile(
+    "units", ("churner", "retained"), _CHURN_ATTRS, "churner", 10
+)
+
+CHURN_AT_MONTH_PROFILE_SQL = _LEDGER + ",\n" + _STATES + """,
+units AS (SELECT *, CASE WHEN tenure = 2 THEN 'churner' WHEN tenure > 2 THEN 'retained' END AS grp FROM states
+          WHERE EXISTS (SELECT 1 FROM states WHERE tenure = 2))""" + _profile(
+    "units", ("churner", "retained"), _CHURN_ATTRS, "churner", 10
+)
+
+MONTHLY_PLAN_PROFILE_SQL = _LEDGER + ",\n" + _STATES + """,
+units AS (SELECT *, CASE WHEN tenure <= 2 THEN 'churner' ELSE 'retained' END AS grp FROM states
+          WHERE frequency = 'monthly')""" + _profile(
+    "units", ("churner", "retained"), ("offer_name", "payment_origin", "psp", "source", "medium"), "churner", 10
+)
+
+_TIER = "CASE WHEN tenure <= 2 THEN 'early' WHEN tenure <= 12 THEN 'standard' ELSE 'loyal' END"
+
+LOYALTY_PROFILE_SQL = _LEDGER + ",\n" + _STATES + f""",
+units AS (SELECT *, {_TIER} AS grp FROM states)""" + _profile(
+    "units", ("early", "standard", "loyal"), ("offer_name", "frequency", "payment_origin", "psp", "source"), "loyal", 15
+)
+
+TENURE_GROUP_SIZES_SQL = _LEDGER + ",\n" + _STATES + f""",
+sizes AS (SELECT {_TIER} AS tenure_group, count(*) AS journeys, count(DISTINCT customer_id) AS customers
+          FROM states GROUP BY 1)
+SELECT t.tenure_group, coalesce(journeys, 0) AS journeys, coalesce(customers, 0) AS customers
+FROM (VALUES ('early'), ('standard'), ('loyal')) t(tenure_group) LEFT JOIN sizes USING (tenure_group)"""
+
+
+def _winback(churners_cte: str) -> str:
+    return _LEDGER + ",\n" + _TENURE + f""",
+{churners_cte},
+counts AS (SELECT customer_id, count(DISTINCT journey_no) AS journeys FROM journeys GROUP BY customer_id),
+flagged AS (SELECT c.customer_id, counts.journeys FROM churners c LEFT JOIN counts USING (customer_id)),
+firsts AS (SELECT customer_id, journey_no, start_ts, end_ts,
+                  lag(end_ts) OVER (PARTITION BY customer_id ORDER BY journey_no) AS prev_end FROM journeys
+           WHERE is_new_journey),
+gaps AS (SELECT {_days('prev_end', 'start_ts')} AS gap_days FROM firsts
+         WHERE journey_no > 1 AND customer_id IN (SELECT customer_id FROM flagged WHERE journeys > 1)),
+s AS (SELECT count(*) AS churners, count(*) FILTER (WHERE journeys > 1) AS came_back FROM flagged),
+g AS ({_describe('gaps', 'gap_days', 'gap_', 'count')})
+SELECT churners, came_back, {_half_even('came_back * 100', 'churners', 2)} AS came_back_pct, g.* FROM s, g"""
+
+
+WINBACK_AT_MONTH_SQL = _winback(
+    """churners AS (SELECT DISTINCT customer_id FROM (SELECT customer_id, journey_no, max(month_index) AS t
+                 FROM ledger GROUP BY customer_id, journey_no) WHERE t = 2)"""
+)
+
+WINBACK_EARLY_CHURNERS_SQL = _winback(
+    "churners AS (SELECT DISTINCT customer_id FROM tenure WHERE tenure <= 2)"
+)
+
+_UPGRADE_COLS = ["subscription_id", "start_ts", "revenue", "offer_name", "frequency", "coupon_code", "psp",
+                 "payment_origin", "source", "medium", "campaign"]
+
+REVENUE_UPGRADES_SQL = "WITH " + _collapsed("payments").replace("min(line_no) AS first_line_no", "min(line_no) AS fl") + f""",
+subs AS (SELECT *, {_text_ts('start_raw')} AS start_ts, {_amount('revenue_raw')} AS revenue,
+                coalesce(campaign, coupon_code, 'Offre Standard') AS offer_name FROM collapsed),
+s AS (SELECT * FROM subs WHERE customer_id IS NOT NULL AND start_ts IS NOT NULL AND revenue IS NOT NULL),
+p AS (SELECT customer_id, {", ".join(_UPGRADE_COLS)}, """ + ", ".join(
+    f"lag({c}) OVER (PARTITION BY customer_id ORDER BY start_ts, subscription_id) AS prev_{c}" for c in _UPGRADE_COLS
+) + """ FROM s)
+SELECT * FROM p WHERE revenue > prev_revenue"""
+
+# -- data quality ----------------------------------------------------------------------------
+
+_INVALID = "WITH " + _collapsed("payments") + f""",
+flags AS (SELECT subscription_id, ({_text_ts('start_raw')} IS NULL OR {_text_ts('end_raw')} IS NULL) AS invalid
+          FROM collapsed WHERE {_monthly('frequency')})"""
+
+INVALID_DATE_PROFILE_SQL = _INVALID + """,
+units AS (SELECT p.*, coalesce(p.campaign, p.coupon_code, 'Offre Standard') AS offer_name,
+                 CASE WHEN f.invalid THEN 'invalid' ELSE 'valid' END AS grp
+          FROM payments p JOIN flags f USING (subscription_id)
+          WHERE EXISTS (SELECT 1 FROM flags WHERE invalid))""" + _profile(
+    "units", ("invalid", "valid"), ("offer_name", "payment_origin", "psp", "source", "medium"), "invalid", 10
+)
+
+INVALID_DATE_VALUES_SQL = _INVALID + """,
+lines AS (SELECT p.* FROM payments p WHERE subscription_id IN (SELECT subscription_id FROM flags WHERE invalid)),
+c AS (SELECT 'start_raw' AS field, start_raw AS raw_value, count(*) AS lines FROM lines GROUP BY start_raw
+      UNION ALL SELECT 'end_raw', end_raw, count(*) FROM lines GROUP BY end_raw)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY field ORDER BY lines DESC, raw_value ASC NULLS FIRST)
+                              AS INTEGER) AS rank FROM c) WHERE rank <= 20"""
+
+INVALID_DATE_REPORT_SQL = _INVALID + """
+SELECT count(*) AS monthly_subscriptions, count(*) FILTER (WHERE invalid) AS invalid,
+       count(*) FILTER (WHERE NOT invalid) AS valid,
+       (SELECT count(*) FROM payments WHERE subscription_id IN (SELECT subscription_id FROM flags WHERE invalid))
+       AS invalid_lines
+FROM flags"""
+
+# -- journey variants --------------------------------------------------------------------------
+
+_SHORT = "WITH " + _DEDUP + ",\n" + _collapsed("dedup") + ",\n" + _repair(
+    "collapsed", use_parts=False, impute=False, keep_unusable=True
+) + ",\n" + _journeys("repaired", _FREQ_THRESHOLD) + ",\n" + _ledger() + ",\n" + _STATES + """,
+units AS (SELECT *, CASE WHEN tenure <= 2 THEN 'churner' ELSE 'retained' END AS grp FROM states)"""
+
+SHORT_SUBSCRIPTION_REPORT_SQL = _SHORT + _profile(
+    "units", ("churner", "retained"),
+    ("offer_name", "frequency", "payment_origin", "psp", "source", "medium", "campaign"), "churner", 10,
+)
+
+IMPUTED_END_CHURN_REPORT_SQL = "WITH " + _DEDUP + ",\n" + _collapsed("dedup") + ",\n" + _repair(
+    "collapsed", use_parts=False, impute=True, keep_unusable=True
+) + ",\n" + _journeys("repaired", _FREQ_THRESHOLD) + ",\n" + _ledger() + ",\n" + _STATES + """,
+units AS (SELECT *, CASE WHEN tenure <= 2 THEN 'churner' ELSE 'retained' END AS grp FROM states)""" + _profile(
+    "units", ("churner", "retained"), ("offer_name", "frequency", "payment_origin", "psp", "source"), "churner", 10
+)
+
+SEGMENT_RETENTION_TOP5_SQL = "WITH " + _collapsed("payments") + ",\n" + _repair("collapsed") + ",\n" + _journeys(
+    "repaired", _FREQ_THRESHOLD
+) + ",\n" + _ledger() + _by_segment(5)
+
+ORACLE_SQL = {
+    "clean_payment_lines": CLEAN_PAYMENT_LINES_SQL,
+    "customer_months": CUSTOMER_MONTHS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "cohort_report": COHORT_RETENTION_SQL,
+    "segment_retention": SEGMENT_RETENTION_SQL,
+    "best_segments": BEST_SEGMENTS_SQL,
+    "retention_trend": RETENTION_TREND_SQL,
+    "average_retention": AVERAGE_RETENTION_SQL,
+    "cohort_summary": COHORT_SUMMARY_SQL,
+    "segment_summary": SEGMENT_SUMMARY_SQL,
+    "segment_leaderboard": SEGMENT_LEADERBOARD_SQL,
+    "revenue_quartile_retention": REVENUE_QUARTILE_RETENTION_SQL,
+    "retention_headline": RETENTION_HEADLINE_SQL,
+    "revenue_describe": REVENUE_DESCRIBE_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "retention_curve": RETENTION_CURVE_SQL,
+    "cohort_curve": COHORT_CURVE_SQL,
+    "pooled_segment_curve": POOLED_SEGMENT_CURVE_SQL,
+    "pooled_segment_curve_until": POOLED_SEGMENT_CURVE_UNTIL_SQL,
+    "weighted_segment_curve": WEIGHTED_SEGMENT_CURVE_SQL,
+    "segment_comparison": SEGMENT_COMPARISON_SQL,
+    "portfolio_kpis": PORTFOLIO_KPIS_SQL,
+    "cohort_table": COHORT_TABLE_SQL,
+    "large_cohort_table": LARGE_COHORT_TABLE_SQL,
+    "current_payments": CURRENT_PAYMENTS_SQL,
+    "stream_current_payments": CURRENT_PAYMENTS_SQL,
+    "dedupe_payment_lines": DEDUPE_PAYMENT_LINES_SQL,
+    "payment_lines_with_coupons": PAYMENT_LINES_WITH_COUPONS_SQL,
+    "typed_payments": TYPED_PAYMENTS_SQL,
+    "collapse_subscriptions": COLLAPSE_SUBSCRIPTIONS_SQL,
+    "collapse_subscriptions_min_max": COLLAPSE_SUBSCRIPTIONS_MIN_MAX_SQL,
+    "impute_monthly_dates": IMPUTE_MONTHLY_DATES_SQL,
+    "repair_subscription_dates": REPAIR_SUBSCRIPTION_DATES_SQL,
+    "repair_audit": REPAIR_AUDIT_SQL,
+    "subscription_gaps": SUBSCRIPTION_GAPS_SQL,
+    "journeys_by_frequency": JOURNEYS_BY_FREQUENCY_SQL,
+    "journeys_fixed_gap": JOURNEYS_FIXED_GAP_SQL,
+    "journey_tenure": JOURNEY_TENURE_SQL,
+    "journey_returns": JOURNEY_RETURNS_SQL,
+    "customer_journey_counts": CUSTOMER_JOURNEY_COUNTS_SQL,
+    "journey_ledger": JOURNEY_LEDGER_SQL,
+    "journey_initial_state": JOURNEY_INITIAL_STATE_SQL,
+    "journey_retention": JOURNEY_RETENTION_SQL,
+    "journey_report": JOURNEY_RETENTION_SQL,
+    "journey_retention_by_segment": JOURNEY_RETENTION_BY_SEGMENT_SQL,
+    "segment_retention_top5": SEGMENT_RETENTION_TOP5_SQL,
+    "early_churn_profile": EARLY_CHURN_PROFILE_SQL,
+    "early_churn_report": EARLY_CHURN_PROFILE_SQL,
+    "churn_at_month_profile": CHURN_AT_MONTH_PROFILE_SQL,
+    "monthly_plan_profile": MONTHLY_PLAN_PROFILE_SQL,
+    "loyalty_profile": LOYALTY_PROFILE_SQL,
+    "tenure_group_sizes": TENURE_GROUP_SIZES_SQL,
+    "winback_at_month": WINBACK_AT_MONTH_SQL,
+    "winback_early_churners": WINBACK_EARLY_CHURNERS_SQL,
+    "revenue_upgrades": REVENUE_UPGRADES_SQL,
+    "invalid_date_profile": INVALID_DATE_PROFILE_SQL,
+    "invalid_date_values": INVALID_DATE_VALUES_SQL,
+    "invalid_date_report": INVALID_DATE_REPORT_SQL,
+    "short_subscription_report": SHORT_SUBSCRIPTION_REPORT_SQL,
+    "imputed_end_churn_report": IMPUTED_END_CHURN_REPORT_SQL,
+}

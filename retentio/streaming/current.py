@@ -73,7 +73,20 @@ def read_current_payments(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def stream_source(path: str) -> str:
+    """A file-stream source path: a folder as is; a single file as a one-file glob.
+
+    Exports normally arrive as new files in a folder; a table stored as one
+    file is read through a glob matching only that file.
+    """
+    if os.path.isfile(path) and not any(ch in path for ch in "*?[{"):
+        head, tail = os.path.split(path)
+        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
+    return path
+
+
 def _read_streams(spark: SparkSession, payments_path: str, reexports_path: str, max_files: int | None):
+    payments_path, reexports_path = stream_source(payments_path), stream_source(reexports_path)
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

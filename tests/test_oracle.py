@@ -1,0 +1,38 @@
+"""Every analysis with reference SQL must return the same rows as DuckDB over the same tables.
+
+Runs on the smallest scale and on the copy with nulls, repeated rows and
+repeated keys.
+"""
+
+import os
+
+import duckdb
+import pytest
+
+from retentio import jobs, streaming
+from retentio.plans.oracle import ORACLE_SQL
+from tests.conftest import assert_same_rows, rows_of_duckdb, rows_of_spark
+
+TABLES = ("payments", "payment_reexports", "coupons")
+
+JOBS = {name: getattr(jobs, name, None) for name in ORACLE_SQL}
+JOBS["stream_current_payments"] = streaming.stream_current_payments_job
+
+
+def _duck(data_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    df = JOBS[name](spark, data_dir)
+    con = _duck(data_dir)
+    rel = con.sql(ORACLE_SQL[name])
+    duck_cols = [c.lower() for c in rel.columns]
+    assert [c.lower() for c in df.columns] == duck_cols, f"columns differ: {df.columns} vs {rel.columns}"
+    assert_same_rows(rows_of_spark(df), rows_of_duckdb(rel), df.columns, name)
