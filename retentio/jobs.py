@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.operators import cleaning, collapse, journeys as journey_ops, repair
-from retentio.operators.joins import broadcast_if_small
+from retentio.operators.ordered import rows_per_key
 from retentio.operators.ledger import journey_ledger as build_journey_ledger, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
 from retentio.plans import cohorts, dashboard, journeys, quality, reports, upgrades, winback
@@ -45,8 +45,14 @@ def _segment_cells(spark, data_dir):
     return cohorts.segment_retention(_months(spark, data_dir))
 
 
+def _bound(payments):
+    # Subscriptions per customer never exceed payment lines per customer.
+    return rows_per_key(payments, "customer_id")
+
+
 def _journeys(spark, data_dir):
-    return journey_ops.journeys_by_frequency(repaired_subscriptions(_payments(spark, data_dir)))
+    payments = _payments(spark, data_dir)
+    return journey_ops.journeys_by_frequency(repaired_subscriptions(payments), key_bound=_bound(payments))
 
 
 def _ledger(spark, data_dir):
@@ -238,7 +244,8 @@ def large_cohort_table(spark, data_dir):
 # -- journeys ------------------------------------------------------------------
 
 def subscription_gaps(spark, data_dir):
-    gaps = journey_ops.subscription_gaps(repaired_subscriptions(_payments(spark, data_dir)))
+    payments = _payments(spark, data_dir)
+    gaps = journey_ops.subscription_gaps(repaired_subscriptions(payments), key_bound=_bound(payments))
     return gaps.select("subscription_id", "customer_id", "start_ts", "end_ts", "prev_end_ts", "gap_days")
 
 
@@ -247,7 +254,8 @@ def journeys_by_frequency(spark, data_dir):
 
 
 def journeys_fixed_gap(spark, data_dir):
-    js = journey_ops.journeys_fixed_gap(deduped_subscriptions(_payments(spark, data_dir)))
+    payments = _payments(spark, data_dir)
+    js = journey_ops.journeys_fixed_gap(deduped_subscriptions(payments), key_bound=_bound(payments))
     return js.select("subscription_id", "customer_id", "start_ts", "end_ts", "gap_days", "is_new_journey",
                      "journey_no")
 
@@ -276,7 +284,7 @@ def subscription_ledger_export(spark, data_dir):
     """Ledger of month starts without date repair, written as CSV with a byte-order mark."""
     payments = _payments(spark, data_dir)
     lines = cleaning.join_coupons(cleaning.dedupe_payment_lines(payments), load_coupons(spark, data_dir))
-    js = journey_ops.journeys_fixed_gap(collapse.collapse_subscriptions(lines))
+    js = journey_ops.journeys_fixed_gap(collapse.collapse_subscriptions(lines), key_bound=_bound(payments))
     ledger = cut_lineage(subscription_ledger(js))
     write_csv(ledger, new_run_dir(spark, "subscription_ledger"))
     return ledger
@@ -296,8 +304,9 @@ def journey_retention_wide(spark, data_dir):
 
 def segment_retention_top5(spark, data_dir):
     """Journey retention by segment (top 5), subscriptions repaired from parts without dedupe."""
-    subs = part_repaired_subscriptions(collapse.collapse_subscriptions(_payments(spark, data_dir)))
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs))
+    payments = _payments(spark, data_dir)
+    subs = part_repaired_subscriptions(collapse.collapse_subscriptions(payments))
+    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
     return journeys.journey_retention_by_segment(ledger, k=5)
 
 
@@ -336,15 +345,17 @@ IMPUTED_END_ATTRIBUTES = ("offer_name", "frequency", "payment_origin", "psp", "s
 
 def short_subscription_report(spark, data_dir):
     """Churn profile on text dates only, no repair, seven attributes."""
-    subs = text_dated_subscriptions(deduped_subscriptions(_payments(spark, data_dir)))
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs))
+    payments = _payments(spark, data_dir)
+    subs = text_dated_subscriptions(deduped_subscriptions(payments))
+    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
     return journeys.early_churn_profile(journeys.journey_states(ledger), SHORT_ATTRIBUTES)
 
 
 def imputed_end_churn_report(spark, data_dir):
     """Churn profile on text dates with only missing monthly expiries imputed, five attributes."""
-    subs = text_dated_subscriptions(deduped_subscriptions(_payments(spark, data_dir)), impute_end=True)
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs))
+    payments = _payments(spark, data_dir)
+    subs = text_dated_subscriptions(deduped_subscriptions(payments), impute_end=True)
+    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
     return journeys.early_churn_profile(journeys.journey_states(ledger), IMPUTED_END_ATTRIBUTES)
 
 

@@ -26,24 +26,30 @@ def _customers(subs: DataFrame) -> DataFrame:
     return subs.where(F.col("customer_id").isNotNull())
 
 
-def subscription_gaps(subs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``prev_end_ts`` and ``gap_days``: the previous subscription's expiry and the days since."""
-    scan = OrderedScan(_customers(subs), "customer_id", "start_ts", "subscription_id", rows_per_chunk)
+def subscription_gaps(subs: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                      key_bound: DataFrame | None = None) -> DataFrame:
+    """Add ``prev_end_ts`` and ``gap_days``: the previous subscription's expiry and the days since.
+
+    ``key_bound`` optionally bounds subscriptions per customer (see
+    :class:`retentio.operators.ordered.OrderedScan`).
+    """
+    scan = OrderedScan(_customers(subs), "customer_id", "start_ts", "subscription_id", rows_per_chunk, key_bound)
     scan.with_previous(["end_ts"], prefix="prev_")
     return scan.result().withColumn("gap_days", days_between("prev_end_ts", "start_ts"))
 
 
 def split_journeys(subs: DataFrame, threshold_days: Column,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, key_bound: DataFrame | None = None) -> DataFrame:
     """Number each customer's journeys.
 
     Adds ``prev_end_ts``, ``gap_days``, ``is_new_journey``, ``journey_no``
     (from 1 per customer), ``journey_id`` (``<customer>_<journey_no>``) and
     ``journey_start_ts`` (order date of the journey's first subscription,
     which is also its earliest). ``threshold_days`` is evaluated on the
-    current row. Rows without a customer are dropped.
+    current row. Rows without a customer are dropped. ``key_bound``
+    optionally bounds subscriptions per customer.
     """
-    scan = OrderedScan(_customers(subs), "customer_id", "start_ts", "subscription_id", rows_per_chunk)
+    scan = OrderedScan(_customers(subs), "customer_id", "start_ts", "subscription_id", rows_per_chunk, key_bound)
     scan.with_previous(["end_ts"], prefix="prev_")
     gap = days_between("prev_end_ts", "start_ts")
     scan.with_columns(gap_days=gap)
@@ -81,9 +87,10 @@ JOURNEY_COLUMNS = [
 
 def journeys_by_frequency(subs: DataFrame, monthly_gap: int = MONTHLY_GAP_DAYS,
                           other_gap: int = OTHER_GAP_DAYS,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                          key_bound: DataFrame | None = None) -> DataFrame:
     """Journeys where a monthly plan ends its journey after 35 days and other plans after 90."""
-    return split_journeys(subs, frequency_threshold(monthly_gap, other_gap), rows_per_chunk)
+    return split_journeys(subs, frequency_threshold(monthly_gap, other_gap), rows_per_chunk, key_bound)
 
 
 def with_text_dates(collapsed: DataFrame) -> DataFrame:
@@ -94,13 +101,14 @@ def with_text_dates(collapsed: DataFrame) -> DataFrame:
 
 
 def journeys_fixed_gap(collapsed: DataFrame, gap: int = FIXED_GAP_DAYS,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                       key_bound: DataFrame | None = None) -> DataFrame:
     """Journeys without date repair: text dates only, a new journey after ``gap`` days or more.
 
     Subscriptions with a null date stay in the sequence (ordered last when
     the order date is missing) and each start a journey of their own.
     """
-    return split_journeys(with_text_dates(collapsed), F.lit(gap), rows_per_chunk)
+    return split_journeys(with_text_dates(collapsed), F.lit(gap), rows_per_chunk, key_bound)
 
 
 TENURE_ATTRIBUTES = ["offer_name", "frequency", "psp", "payment_origin", "source", "medium", "campaign"]

@@ -17,6 +17,12 @@ through the whole scan.
 Rows with a null order timestamp sort last, ordered by the numeric
 tie-break column; a hot key's null rows are split by ranges of that column.
 Keys below the threshold keep a single chunk and need no summary at all.
+
+Finding the hot keys is a small aggregation, but it reads the input once
+more. Callers that know a cheap upper bound of rows per key (for
+subscriptions: payment lines per customer, read from one column of the
+raw export) pass it as ``key_bound``; when no key's bound exceeds the
+threshold, the exact statistics are skipped altogether.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,9 +45,12 @@ class OrderedScan:
     """Previous-row and running-total columns per ``key``, ordered by ``ts`` (nulls last) then ``tie``."""
 
     def __init__(self, df: DataFrame, key: str, ts: str, tie: str,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, key_bound: DataFrame | None = None):
         self.key, self.ts, self.tie = key, ts, tie
-        self.df, self.split = _assign_chunks(df, key, ts, tie, rows_per_chunk)
+        if key_bound is not None and key_bound.where(F.col("rows") > rows_per_chunk).limit(1).count() == 0:
+            self.df, self.split = _single_chunk(df), False
+        else:
+            self.df, self.split = _assign_chunks(df, key, ts, tie, rows_per_chunk)
 
     # -- helpers ---------------------------------------------------------
     def _partition(self):
@@ -129,6 +138,15 @@ class OrderedScan:
         return self.df.drop(CHUNK, HOT)
 
 
+def rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """``(key, rows)``: rows per key, an upper bound usable as ``key_bound``."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _single_chunk(df: DataFrame) -> DataFrame:
+    return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+
+
 def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
     """Tag rows with ``(_chunk, _hot)``; returns the tagged frame and whether any key is split."""
     secs = seconds_since_epoch(F.col(ts))
@@ -160,7 +178,7 @@ def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
     )
     hot_keys = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
     if hot_keys == 0:
-        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOT, F.lit(False)), False
+        return _single_chunk(df), False
     side = F.broadcast(stats) if hot_keys <= MAX_BROADCAST_HOT_KEYS else stats
     tagged = df.join(side, key, "left")
     ts_chunk = F.when(F.col("_w_ts").isNull(), F.lit(0)).otherwise(

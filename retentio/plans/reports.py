@@ -13,6 +13,7 @@ from retentio.operators.cleaning import clean_payment_lines, dedupe_payment_line
 from retentio.operators.collapse import collapse_subscriptions
 from retentio.operators.journeys import journeys_by_frequency
 from retentio.operators.ledger import journey_ledger
+from retentio.operators.ordered import rows_per_key
 from retentio.operators.repair import repair_audit, repair_subscription_dates
 from retentio.plans import cohorts, journeys, quality
 from retentio.plans.dashboard import retention_curve
@@ -82,7 +83,7 @@ def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> Dat
     """
     lines = join_coupons(dedupe_payment_lines(payments), coupons)
     subs = repair_subscription_dates(collapse_subscriptions(lines))
-    js = cut_lineage(journeys_by_frequency(subs))
+    js = cut_lineage(journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id")))
     ledger = cut_lineage(journey_ledger(js))
     states = journeys.journey_states(ledger)
     retention = journeys.journey_retention(ledger)
@@ -101,7 +102,8 @@ def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> Dat
 def early_churn_report(payments: DataFrame, out_dir: str) -> DataFrame:
     """Early-churn profile of repaired journeys; writes the repair audit and the ledger with repair methods."""
     collapsed = cut_lineage(collapse_subscriptions(dedupe_payment_lines(payments)))
-    ledger = cut_lineage(journey_ledger(journeys_by_frequency(repair_subscription_dates(collapsed))))
+    js = journeys_by_frequency(repair_subscription_dates(collapsed), key_bound=rows_per_key(payments, "customer_id"))
+    ledger = cut_lineage(journey_ledger(js))
     write_report({"repair_audit": repair_audit(collapsed), "journey_ledger": ledger}, out_dir)
     return journeys.early_churn_profile(journeys.journey_states(ledger))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions import offer_name, parse_amount, text_timestamp
 from retentio.operators.collapse import collapse_first
-from retentio.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
+from retentio.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan, rows_per_key
 
 COMPARED = ["subscription_id", "start_ts", "revenue", "offer_name", "frequency", "coupon_code", "psp",
             "payment_origin", "source", "medium", "campaign"]
@@ -34,7 +34,9 @@ def revenue_upgrades(payments: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER
         .where(F.col("customer_id").isNotNull() & F.col("start_ts").isNotNull() & F.col("revenue").isNotNull())
         .select("customer_id", *COMPARED)
     )
-    scan = OrderedScan(subs, "customer_id", "start_ts", "subscription_id", rows_per_chunk)
+    # Subscriptions per customer never exceed payment lines per customer.
+    bound = rows_per_key(payments, "customer_id")
+    scan = OrderedScan(subs, "customer_id", "start_ts", "subscription_id", rows_per_chunk, bound)
     scan.with_previous(COMPARED, prefix="prev_")
     ups = scan.result().where(F.col("revenue") > F.col("prev_revenue"))
     return ups.select(*UPGRADE_COLUMNS)
