@@ -63,6 +63,11 @@ def _states(spark, data_dir):
     return journeys.journey_states(_ledger(spark, data_dir))
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate that a job reads more than once (see ``cut_lineage``)."""
+    return cut_lineage(df)
+
+
 def _write_parquet_and_reload(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -171,11 +176,11 @@ def segment_leaderboard(spark, data_dir):
 
 
 def revenue_quartile_retention(spark, data_dir):
-    return cohorts.revenue_quartile_retention(_months(spark, data_dir))
+    return cohorts.revenue_quartile_retention(_shared(_months(spark, data_dir)))
 
 
 def retention_headline(spark, data_dir):
-    months = _months(spark, data_dir)
+    months = _shared(_months(spark, data_dir))
     return cohorts.retention_headline(months, cohorts.cohort_retention(months), cohorts.segment_retention(months))
 
 
@@ -295,18 +300,19 @@ def journey_retention(spark, data_dir):
 
 
 def journey_retention_by_segment(spark, data_dir):
-    return journeys.journey_retention_by_segment(_ledger(spark, data_dir))
+    return journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir)))
 
 
 def journey_retention_wide(spark, data_dir):
-    return journeys.journey_retention_wide(journeys.journey_retention_by_segment(_ledger(spark, data_dir)))
+    by_segment = _shared(journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir))))
+    return journeys.journey_retention_wide(by_segment)
 
 
 def segment_retention_top5(spark, data_dir):
     """Journey retention by segment (top 5), subscriptions repaired from parts without dedupe."""
     payments = _payments(spark, data_dir)
     subs = part_repaired_subscriptions(collapse.collapse_subscriptions(payments))
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
+    ledger = _shared(build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments))))
     return journeys.journey_retention_by_segment(ledger, k=5)
 
 
@@ -315,7 +321,7 @@ def early_churn_profile(spark, data_dir):
 
 
 def churn_at_month_profile(spark, data_dir):
-    return journeys.churn_at_month_profile(_states(spark, data_dir))
+    return journeys.churn_at_month_profile(_shared(_states(spark, data_dir)))
 
 
 def monthly_plan_profile(spark, data_dir):
@@ -360,12 +366,12 @@ def imputed_end_churn_report(spark, data_dir):
 
 
 def winback_at_month(spark, data_dir):
-    js = _journeys(spark, data_dir)
+    js = _shared(_journeys(spark, data_dir))
     return winback.winback_at_month(build_journey_ledger(js), js)
 
 
 def winback_early_churners(spark, data_dir):
-    return winback.winback_early_churners(_journeys(spark, data_dir))
+    return winback.winback_early_churners(_shared(_journeys(spark, data_dir)))
 
 
 def revenue_upgrades(spark, data_dir):

@@ -15,6 +15,7 @@ from retentio.operators.collapse import collapse_subscriptions
 from retentio.operators.profiles import share_profile
 from retentio.operators.ranking import top_per_group
 from retentio.plans.journeys import keep_if_any
+from retentio.sources.storage import cut_lineage
 
 PROFILE_ATTRIBUTES = ("offer_name", "payment_origin", "psp", "source", "medium")
 
@@ -32,8 +33,10 @@ def invalid_date_profile(payments: DataFrame, k: int = 10) -> DataFrame:
     """Profile of the payment lines of invalid monthly subscriptions against the valid ones.
 
     Ranked by the invalid share; empty when no subscription is invalid.
+    The per-subscription flags feed both the profile and the emptiness
+    check, so they are materialised once.
     """
-    flags = monthly_validity(payments)
+    flags = cut_lineage(monthly_validity(payments))
     lines = (
         payments.where(F.col("subscription_id").isNotNull())
         .withColumn("offer_name", offer_name())
