@@ -81,3 +81,31 @@ def days_between(start, end) -> Column:
 def shift_days(c, days: int) -> Column:
     """Add (or, when negative, subtract) whole days, keeping the time of day."""
     return F.timestamp_add("DAY", F.lit(days), col(c))
+
+
+# Display layout of a month, as the console and workbook reports show it.
+MONTH_LABEL_FORMAT = "MM/yyyy"
+
+
+def month_label(c) -> Column:
+    """Month as ``MM/yyyy`` text, for display only (sort on the date, never on this text)."""
+    return F.date_format(col(c), MONTH_LABEL_FORMAT)
+
+
+def parse_month_label(c) -> Column:
+    """First day of the month written as ``MM/yyyy``; null when the text does not fit."""
+    s = col(c)
+    return F.when(
+        s.rlike(r"^[0-9]{2}/[0-9]{4}$"),
+        F.try_make_timestamp_ntz(
+            years=F.substring(s, 4, 4).try_cast("int"), months=F.substring(s, 1, 2).try_cast("int"),
+            days=F.lit(1), hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
+        ).cast("date"),
+    )
+
+
+def date_parts(c, prefix: str) -> list:
+    """Year, month and day of ``c`` as ``<prefix>_year``, ``<prefix>_month``, ``<prefix>_day``."""
+    x = col(c)
+    return [F.year(x).alias(f"{prefix}_year"), F.month(x).alias(f"{prefix}_month"),
+            F.dayofmonth(x).alias(f"{prefix}_day")]
