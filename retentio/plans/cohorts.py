@@ -55,19 +55,50 @@ _ATTRIBUTES = ["line_no", "subscription_id", "frequency", "txn_type", "payment_o
 CUSTOMER_MONTH_COLUMNS = ["customer_id", "month", "cohort", "month_index"] + _ATTRIBUTES
 
 
+# Packing of the order key (order day, line number) into one long: line numbers
+# must lie in [0, LINE_RANGE); days are counted from 0001-01-01 (at most 3.7 million).
+LINE_RANGE = 10 ** 12
+_DAY_ORIGIN = "0001-01-01"
+
+
 def customer_months(clean_lines: DataFrame) -> DataFrame:
     """One row per customer and calendar month covered by one of their cleaned lines.
 
     Where lines overlap, the attributes come from the line with the
     earliest order, then the lowest ``line_no``; exported copies and
     overlaps never add rows. ``month_index`` counts months from the cohort.
+
+    Order dates of cleaned lines are whole days, so when line numbers fit
+    (checked with one small aggregate) the order key packs into a single
+    long: the winning line of each customer-month is then found with a hash
+    aggregation over three longs, and its attributes are fetched by
+    ``line_no``, a unique and well-spread key. Otherwise the winning line is
+    the minimum of a struct, which Spark aggregates by sorting.
     """
     cohorts = clean_lines.groupBy("customer_id").agg(month_floor(F.min("start_ts")).alias("cohort"))
-    months = (
-        expand_months(clean_lines.select("customer_id", "start_ts", "end_ts", *_ATTRIBUTES))
-        .groupBy("customer_id", "month")
-        .agg(F.min(F.struct("start_ts", *_ATTRIBUTES)).alias("_first"))
-    )
+    bounds = clean_lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
+    packable = bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] < LINE_RANGE)
+    if packable:
+        day = F.datediff(F.col("start_ts").cast("date"), F.lit(_DAY_ORIGIN).cast("date")).cast("long")
+        keyed = clean_lines.select(
+            "customer_id", "start_ts", "end_ts", (day * F.lit(LINE_RANGE) + F.col("line_no")).alias("_key")
+        )
+        winners = (
+            expand_months(keyed)
+            .groupBy("customer_id", "month")
+            .agg(F.min("_key").alias("_key"))
+            .select("customer_id", "month", F.pmod(F.col("_key"), F.lit(LINE_RANGE)).alias("line_no"))
+        )
+        attrs = clean_lines.select(*_ATTRIBUTES)
+        months = winners.join(attrs, "line_no").select(
+            "customer_id", "month", F.struct(*[F.col(c) for c in _ATTRIBUTES]).alias("_first")
+        )
+    else:
+        months = (
+            expand_months(clean_lines.select("customer_id", "start_ts", "end_ts", *_ATTRIBUTES))
+            .groupBy("customer_id", "month")
+            .agg(F.min(F.struct("start_ts", *_ATTRIBUTES)).alias("_first"))
+        )
     return months.join(cohorts, "customer_id").select(
         "customer_id", "month", "cohort",
         month_index("month", "cohort").alias("month_index"),
