@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from retentio.functions import parse_amount, part_timestamp, text_timestamp
 from retentio.operators.joins import broadcast_if_small
-from retentio.sources.schemas import COUPONS_SCHEMA, PAYMENT_COLUMNS
+from retentio.sources.schemas import PAYMENT_COLUMNS
 
 # change_kind of a re-delivery that withdraws its line.
 DELETE_KIND = "delete"
@@ -20,11 +20,17 @@ def current_payments(payments: DataFrame, reexports: DataFrame) -> DataFrame:
     Re-deliveries of lines absent from ``payments`` are ignored, and exact
     re-sent copies count once.
 
-    One aggregation keyed by ``line_no`` does the whole merge: versions of a
-    line are few, so the key is well spread and no join is needed.
+    Only a small share of lines is ever re-sent, so versions are resolved
+    for those lines only (one aggregation keyed by ``line_no``); every other
+    line passes through an anti-join on the re-sent line numbers, which are
+    broadcast when their count allows.
     """
     value_cols = [c for c in PAYMENT_COLUMNS if c != "line_no"]
-    original = payments.select(
+    resent_keys = broadcast_if_small(reexports.select("line_no").distinct())
+    untouched = payments.join(resent_keys, "line_no", "left_anti").select(
+        *PAYMENT_COLUMNS, F.lit(0).alias("revision")
+    )
+    original = payments.join(resent_keys, "line_no", "left_semi").select(
         *PAYMENT_COLUMNS, F.lit(0).alias("revision"), F.lit("update").alias("change_kind"),
         F.lit(0).alias("_resent"),
     )
@@ -43,9 +49,10 @@ def current_payments(payments: DataFrame, reexports: DataFrame) -> DataFrame:
             F.min("_resent").alias("_first_source"),
         )
     )
-    return newest.where(
+    changed = newest.where(
         (F.col("_first_source") == 0) & (F.col("v.change_kind") != F.lit(DELETE_KIND))
     ).select("line_no", *[F.col(f"v.{c}").alias(c) for c in value_cols], F.col("v.revision").alias("revision"))
+    return untouched.unionByName(changed)
 
 
 def dedupe_payment_lines(payments: DataFrame) -> DataFrame:
@@ -110,7 +117,6 @@ def clean_payment_lines(payments: DataFrame) -> DataFrame:
 
 __all__ = [
     "CLEAN_LINE_COLUMNS",
-    "COUPONS_SCHEMA",
     "clean_payment_lines",
     "current_payments",
     "dedupe_payment_lines",
