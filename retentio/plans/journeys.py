@@ -27,21 +27,20 @@ TOP_SEGMENT_VALUES = 7
 def journey_states(ledger: DataFrame) -> DataFrame:
     """One row per journey with a month-0 ledger row: its tenure and its state at month 0.
 
-    ``tenure`` is the journey's largest month index; the state is the
-    month-0 row of the subscription first in customer order (start, then
-    id). One aggregation per journey; the month-0 state is the minimum of
-    a struct ordered by start and subscription id.
+    ``tenure`` is the journey's largest month index (a hash aggregation over
+    all ledger rows); the state is the month-0 row of the subscription first
+    in customer order (start, then id), taken over month-0 rows only. Both
+    aggregations are keyed by journey, so joining them needs no further
+    shuffle.
     """
-    first = F.min(
-        F.when(
-            F.col("month_index") == 0,
-            F.struct("start_ts", "subscription_id", "journey_id", *STATE_ATTRIBUTES),
-        )
-    )
-    agg = ledger.groupBy("customer_id", "journey_no").agg(
-        F.max("month_index").alias("tenure"), first.alias("_s")
-    )
-    return agg.where(F.col("_s").isNotNull()).select(
+    keys = ["customer_id", "journey_no"]
+    tenure = ledger.groupBy(*keys).agg(F.max("month_index").alias("tenure"))
+    first = (
+        ledger.where(F.col("month_index") == 0)
+        .groupBy(*keys)
+        .agg(F.min(F.struct("start_ts", "subscription_id", "journey_id", *STATE_ATTRIBUTES)).alias("_s"))
+    )
+    return first.join(tenure, keys).select(
         "customer_id", "journey_no", F.col("_s.journey_id").alias("journey_id"),
         F.col("_s.subscription_id").alias("subscription_id"), "tenure",
         *[F.col(f"_s.{a}").alias(a) for a in STATE_ATTRIBUTES],
