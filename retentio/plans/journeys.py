@@ -69,16 +69,17 @@ def journey_retention(ledger: DataFrame) -> DataFrame:
 
 
 def journey_retention_by_segment(ledger: DataFrame, k: int = TOP_SEGMENT_VALUES,
-                                 attributes=SEGMENT_ATTRIBUTES) -> DataFrame:
+                                 attributes=SEGMENT_ATTRIBUTES, states: DataFrame | None = None) -> DataFrame:
     """Journey retention for the ``k`` commonest initial values of each attribute.
 
     A value's population is every customer with a journey starting with it,
     with all that customer's ledger rows, so a customer can belong to
     several populations. Each month index seen for any kept value of an
     attribute gives a row for every kept value of it, with 0 where absent.
-    The kept values (at most ``k`` per attribute) are broadcast.
+    The kept values (at most ``k`` per attribute) are broadcast. ``states``
+    may pass :func:`journey_states` of the same ledger when already computed.
     """
-    states = journey_states(ledger)
+    states = journey_states(ledger) if states is None else states
     pairs = F.explode(
         F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])
     )

@@ -83,14 +83,14 @@ def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> Dat
     """
     lines = join_coupons(dedupe_payment_lines(payments), coupons)
     subs = repair_subscription_dates(collapse_subscriptions(lines))
-    js = cut_lineage(journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id")))
+    js = journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id"))
     ledger = cut_lineage(journey_ledger(js))
-    states = journeys.journey_states(ledger)
+    states = cut_lineage(journeys.journey_states(ledger))
     retention = journeys.journey_retention(ledger)
     write_report(
         {
             "journey_retention": retention,
-            "journey_retention_by_segment": journeys.journey_retention_by_segment(ledger),
+            "journey_retention_by_segment": journeys.journey_retention_by_segment(ledger, states=states),
             "loyalty_profile": journeys.loyalty_profile(states),
             "tenure_group_sizes": journeys.tenure_group_sizes(states),
         },
