@@ -104,3 +104,20 @@ def project_report(df: DataFrame, columns: dict, keep_rest: bool = False) -> Dat
         chosen = {src for src, _ in present}
         cols += [F.col(c) for c in df.columns if c not in chosen]
     return df.select(*cols)
+
+
+def drop_incomplete(df: DataFrame, required) -> DataFrame:
+    """Rows with a value in every ``required`` column."""
+    return df.dropna(how="any", subset=list(required))
+
+
+def filter_frequency(df: DataFrame, token: str = "monthly", exact: bool = False,
+                     column: str = "frequency") -> DataFrame:
+    """Rows whose billing frequency matches ``token``.
+
+    By default a case-insensitive substring match (``bimonthly`` matches
+    ``monthly``); with ``exact`` an exact comparison. Null never matches.
+    """
+    c = F.col(column)
+    cond = (c == F.lit(token)) if exact else F.lower(c).contains(token.lower())
+    return df.where(F.coalesce(cond, F.lit(False)))

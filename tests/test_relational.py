@@ -75,3 +75,12 @@ def test_month_labels_and_parts(spark):
                   *date_parts("d", "x")).first()
     assert r["l"] == "01/2024" and r["p"] == dt.date(2021, 2, 1) and r["b"] is None
     assert (r["x_year"], r["x_month"], r["x_day"]) == (2024, 1, 1)
+
+
+def test_drop_incomplete_and_frequency_filter(spark):
+    from retentio.operators.relational import drop_incomplete, filter_frequency
+
+    df = spark.createDataFrame([("monthly", 1), ("Bimonthly", None), (None, 2), ("annual", 3)], "frequency string, x int")
+    assert drop_incomplete(df, ["frequency", "x"]).count() == 2
+    assert filter_frequency(df).count() == 2
+    assert filter_frequency(df, exact=True).count() == 1
