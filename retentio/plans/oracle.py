@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the analyses return.
+"""DuckDB SQL stating, independently of the Spark plans, what the analyses return.
 
 Each constant is a self-contained query over the tables ``payments``,
 ``payment_reexports`` and ``coupons`` registered as views. They are written

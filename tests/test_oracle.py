@@ -1,4 +1,4 @@
-"""Every analysis with reference SQL must return the same rows as DuckDB over the same tables.
+"""Every analysis with DuckDB SQL must return the same rows as that SQL over the same tables.
 
 Runs on the smallest scale and on the copy with nulls, repeated rows and
 repeated keys.
@@ -28,7 +28,7 @@ def _duck(data_dir):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = JOBS[name](spark, data_dir)
     con = _duck(data_dir)
