@@ -21,8 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators.cleaning import DELETE_KIND, clean_payment_lines
-from retentio.plans.cohorts import cohort_retention, customer_months
+from retentio.operators.cleaning import DELETE_KIND
 from retentio.sources.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA, REEXPORTS_SCHEMA
 from retentio.sources.storage import new_run_dir
 from retentio.sources.tables import table_path
@@ -120,41 +119,6 @@ def start_current_payments(spark: SparkSession, payments_path: str, reexports_pa
     return writer.start()
 
 
-def _cells_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "cohort_cells")
-
-
-def start_incremental_cohort_retention(spark: SparkSession, payments_path: str, reexports_path: str,
-                                       table_dir: str, checkpoint_dir: str, available_now: bool = True,
-                                       max_files: int | None = None):
-    """Maintain cohort cells over the current payments as lines and re-deliveries stream in.
-
-    After each batch the cells are rebuilt from the current table and
-    written under the batch id (a replayed batch overwrites its own
-    output); :func:`read_cohort_cells` returns the newest complete set.
-    """
-
-    def refresh(session: SparkSession, batch_id: int) -> None:
-        current = read_current_payments(session, table_dir)
-        cells = cohort_retention(customer_months(clean_payment_lines(current)))
-        cells.write.mode("overwrite").parquet(os.path.join(_cells_dir(table_dir), f"batch_id={batch_id}"))
-
-    return start_current_payments(
-        spark, payments_path, reexports_path, table_dir, checkpoint_dir, available_now, max_files, refresh
-    )
-
-
-def read_cohort_cells(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Cohort cells written after the newest batch."""
-    cells = spark.read.parquet(_cells_dir(table_dir))
-    newest = cells.agg(F.max("batch_id").alias("batch_id"))
-    return (
-        cells.join(F.broadcast(newest), "batch_id", "left_semi")
-        .drop("batch_id")
-        .orderBy("cohort", "month_index")
-    )
-
-
 def stream_current_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export and its re-deliveries into a fresh current payments table and return it."""
     run = new_run_dir(spark, "stream_current_payments")
@@ -167,9 +131,11 @@ def stream_current_payments_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def incremental_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the export and re-deliveries, maintaining cohort cells, and return the final cells."""
+    """Stream the export and re-deliveries, maintaining cohort cells by deltas, and return the final cells."""
+    from retentio.streaming.cohort_cells import read_cohort_cells, start_cohort_cells
+
     run = new_run_dir(spark, "incremental_cohort_retention")
-    q = start_incremental_cohort_retention(
+    q = start_cohort_cells(
         spark, table_path(data_dir, "payments"), table_path(data_dir, "payment_reexports"),
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     )

@@ -14,12 +14,8 @@ from pyspark.sql import functions as F
 from retentio.operators.cleaning import clean_payment_lines, current_payments
 from retentio.plans.cohorts import cohort_retention, customer_months
 from retentio.sources.tables import load_payments, load_reexports
-from retentio.streaming.current import (
-    read_cohort_cells,
-    read_current_payments,
-    start_current_payments,
-    start_incremental_cohort_retention,
-)
+from retentio.streaming.cohort_cells import read_cohort_cells, start_cohort_cells
+from retentio.streaming.current import read_current_payments, start_current_payments
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -69,7 +65,9 @@ def test_incremental_cohort_cells_equal_batch(spark, data_root):
     table, ckpt = os.path.join(root, "table"), os.path.join(root, "checkpoint")
     for i, wave in enumerate(waves):
         _drop_wave(i, wave, pay_dir, re_dir)
-        start_incremental_cohort_retention(spark, _glob(pay_dir), _glob(re_dir), table, ckpt).awaitTermination()
+        start_cohort_cells(spark, _glob(pay_dir), _glob(re_dir), table, ckpt, max_files=1).awaitTermination()
+    # a restart with nothing new changes nothing
+    start_cohort_cells(spark, _glob(pay_dir), _glob(re_dir), table, ckpt).awaitTermination()
     got = read_cohort_cells(spark, table)
     want = cohort_retention(customer_months(clean_payment_lines(current_payments(payments, reexports))))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns, "cells")
