@@ -76,14 +76,16 @@ def valid_cells(segment_cells: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def pooled_segment_curve(segment_cells: DataFrame, up_to=None, k: int = POOLED_TOP_VALUES,
-                         horizon: int = HORIZON) -> DataFrame:
+                         horizon: int = HORIZON, min_points: int = 0) -> DataFrame:
     """Pooled rate of the ``k`` largest values of each dimension, months 0..horizon.
 
     rate = 100 x active customers summed over the value's cells at the
     month / the value's summed month-0 size over **all** kept cohorts;
     capped at 100, 100 at month 0, 1 decimal ties to even, null where the
     value has no cell. ``up_to`` keeps only cohorts on or before that month,
-    both for choosing values and for every sum.
+    both for choosing values and for every sum. ``min_points`` drops values
+    whose curve has fewer non-null points (the chart draws a value only with
+    at least 3).
     """
     cells = valid_cells(segment_cells, horizon)
     if up_to is not None:
@@ -107,11 +109,16 @@ def pooled_segment_curve(segment_cells: DataFrame, up_to=None, k: int = POOLED_T
         .when(F.col("_active") >= F.col("base_customers"), F.lit(100.0))
         .otherwise(percent_half_even("_active", "base_customers", 1))
     )
-    return j.select(
+    out = j.select(
         "dimension", "value", "month_index", rate.alias("rate_pct"),
         F.col("base_customers").cast("long").alias("base_customers"),
         F.coalesce(F.col("cohorts_present"), F.lit(0)).cast("long").alias("cohorts_present"),
-    ).orderBy("dimension", "value", "month_index")
+    )
+    if min_points > 0:
+        # At most k values per dimension and horizon + 1 months: a small table.
+        points = F.count("rate_pct").over(Window.partitionBy("dimension", "value"))
+        out = out.withColumn("_points", points).where(F.col("_points") >= min_points).drop("_points")
+    return out.orderBy("dimension", "value", "month_index")
 
 
 def weighted_segment_curve(segment_cells: DataFrame, min_size: int = MIN_CURVE_SIZE,

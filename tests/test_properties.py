@@ -75,3 +75,16 @@ def test_uncut_loyalty_shares_sum_to_100(spark, data_root):
     sums = prof.groupBy("attribute").agg(F.sum("loyal_pct").alias("s")).collect()
     # each share is rounded to 2 decimals, so the sum may drift by a few hundredths
     assert all(abs(r["s"] - 100.0) < 0.5 for r in sums)
+
+
+def test_pooled_curve_min_points(spark, data_root):
+    from retentio.plans.dashboard import pooled_segment_curve
+
+    months = customer_months(clean_payment_lines(load_payments(spark, os.path.join(data_root, "sf0.001"))))
+    seg = segment_retention(months)
+    full = pooled_segment_curve(seg)
+    kept = pooled_segment_curve(seg, min_points=3)
+    counts = {(r[0], r[1]): r[2] for r in full.groupBy("dimension", "value").agg(F.count("rate_pct")).collect()}
+    expected = sum(26 for c in counts.values() if c >= 3)
+    assert kept.count() == expected
+    assert pooled_segment_curve(seg, min_points=27).count() == 0
