@@ -151,6 +151,11 @@ def segment_retention(spark, data_dir):
     return _segment_cells(spark, data_dir)
 
 
+def cohort_retention_by_origin(spark, data_dir):
+    """Cohort retention cells per payment origin."""
+    return cohorts.origin_retention(_months(spark, data_dir))
+
+
 def best_segments(spark, data_dir):
     return cohorts.best_segments(_segment_cells(spark, data_dir))
 
@@ -226,6 +231,11 @@ def pooled_segment_curve_until(spark, data_dir, cutoff: str = dashboard.DEFAULT_
     return dashboard.pooled_segment_curve(_segment_cells(spark, data_dir), up_to=cutoff)
 
 
+def segment_curve_chart(spark, data_dir):
+    """Pooled segment curve keeping the values the chart can draw (at least three points)."""
+    return dashboard.segment_curve_chart(_segment_cells(spark, data_dir))
+
+
 def weighted_segment_curve(spark, data_dir):
     return dashboard.weighted_segment_curve(_segment_cells(spark, data_dir))
 
@@ -269,6 +279,11 @@ def journey_tenure(spark, data_dir):
     return journey_ops.journey_tenure(_journeys(spark, data_dir))
 
 
+def journey_tenure_distribution(spark, data_dir):
+    """Journeys per tenure month, overall and per initial offer, with the surviving share."""
+    return journeys.tenure_distribution(journey_ops.journey_tenure(_journeys(spark, data_dir)))
+
+
 def journey_returns(spark, data_dir):
     return journey_ops.journey_returns(_journeys(spark, data_dir))
 
@@ -281,6 +296,11 @@ def journey_ledger(spark, data_dir):
     return _ledger(spark, data_dir)
 
 
+def journey_cohort_revenue(spark, data_dir):
+    """Booked monthly revenue per journey cohort and month index, from the repaired ledger."""
+    return journeys.journey_cohort_revenue(_ledger(spark, data_dir))
+
+
 def journey_initial_state(spark, data_dir):
     return journeys.journey_initial_state(_ledger(spark, data_dir))
 

@@ -135,17 +135,18 @@ def cohort_retention(months: DataFrame) -> DataFrame:
     return _cells(counts, ["cohort"]).select(*CELL_COLUMNS).orderBy("cohort", "month_index")
 
 
-def segment_values(months: DataFrame) -> DataFrame:
+def segment_values(months: DataFrame, dimensions=SEGMENT_DIMENSIONS) -> DataFrame:
     """Unpivot customer months into ``(dimension, value)`` rows; null values form no segment."""
     values = {
         "frequency": F.col("frequency"),
+        "payment_origin": F.col("payment_origin"),
         "source": F.col("source"),
         "medium": F.col("medium"),
         "psp": F.coalesce(F.col("psp"), F.lit(DEFAULT_PSP)),
         "revenue_band": revenue_band(F.coalesce(F.col("revenue"), F.lit(0))),
     }
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(d).alias("dimension"), values[d].alias("value")) for d in SEGMENT_DIMENSIONS])
+        F.array(*[F.struct(F.lit(d).alias("dimension"), values[d].alias("value")) for d in dimensions])
     )
     return (
         months.select("customer_id", "cohort", "month_index", pairs.alias("_p"))
@@ -157,7 +158,8 @@ def segment_values(months: DataFrame) -> DataFrame:
 SEGMENT_CELL_COLUMNS = ["dimension", "value"] + CELL_COLUMNS
 
 
-def segment_retention(months: DataFrame, min_size: int = MIN_SEGMENT_CELL) -> DataFrame:
+def segment_retention(months: DataFrame, min_size: int = MIN_SEGMENT_CELL,
+                      dimensions=SEGMENT_DIMENSIONS) -> DataFrame:
     """Cohort retention per value of each segment dimension.
 
     Membership is per month: a customer counts in the value held that
@@ -165,7 +167,7 @@ def segment_retention(months: DataFrame, min_size: int = MIN_SEGMENT_CELL) -> Da
     value and cohort with fewer than ``min_size`` month-0 customers are
     dropped. All dimensions are counted in one aggregation.
     """
-    counts = segment_values(months).groupBy("dimension", "value", "cohort", "month_index").agg(
+    counts = segment_values(months, dimensions).groupBy("dimension", "value", "cohort", "month_index").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
     return (
@@ -175,6 +177,16 @@ def segment_retention(months: DataFrame, min_size: int = MIN_SEGMENT_CELL) -> Da
     )
 
 
+def origin_retention(months: DataFrame, min_size: int = MIN_SEGMENT_CELL) -> DataFrame:
+    """Cohort retention per payment origin (web, apps, call centre, ...), as segment cells.
+
+    The origin is the one line attribute the segment dimensions leave out;
+    the same rules apply (membership per month, pairs below ``min_size``
+    month-0 customers dropped).
+    """
+    return segment_retention(months, min_size, dimensions=("payment_origin",))
+
+
 def best_segments(segment_cells: DataFrame, at=BEST_SEGMENT_MONTHS) -> DataFrame:
     """For each dimension and listed month, the value with the highest mean retention over cohorts."""
     agg = (

@@ -28,6 +28,8 @@ CUTOFF_PRESETS = ("2022-06-01", "2022-12-01", "2023-06-01", "2023-12-01")
 DEFAULT_CUTOFF = CUTOFF_PRESETS[0]
 # Number of segment values drawn per dimension on the pooled curve.
 POOLED_TOP_VALUES = 3
+# Fewest points a value needs before the segment chart draws its curve.
+CHART_MIN_POINTS = 3
 # Smallest total size of a value on the weighted curve and in the comparison.
 MIN_CURVE_SIZE = 20
 COMPARISON_MONTHS = (1, 12, 18, 24)
@@ -121,6 +123,11 @@ def pooled_segment_curve(segment_cells: DataFrame, up_to=None, k: int = POOLED_T
     return out.orderBy("dimension", "value", "month_index")
 
 
+def segment_curve_chart(segment_cells: DataFrame, up_to=None) -> DataFrame:
+    """The pooled segment curve as the chart draws it: values with at least 3 points."""
+    return pooled_segment_curve(segment_cells, up_to=up_to, min_points=CHART_MIN_POINTS)
+
+
 def weighted_segment_curve(segment_cells: DataFrame, min_size: int = MIN_CURVE_SIZE,
                            horizon: int = HORIZON) -> DataFrame:
     """Size-weighted rate per value over the cohorts present each month, 2 decimals.

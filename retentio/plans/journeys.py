@@ -7,9 +7,10 @@ deduplication, so a customer with a huge history contributes one row per
 month index, never one per ledger row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retentio.functions import month_floor, percent_half_even
 from retentio.operators.joins import one_row_join
 from retentio.operators.profiles import share_profile
 from retentio.operators.ranking import top_per_group
@@ -214,3 +215,63 @@ def tenure_group_sizes(states: DataFrame) -> DataFrame:
         .orderBy("_o")
         .drop("_o")
     )
+
+
+# Attributes of a journey's first subscription that split the tenure distribution.
+DISTRIBUTION_ATTRIBUTES = ("offer_name",)
+
+
+def tenure_distribution(tenure: DataFrame, attributes=DISTRIBUTION_ATTRIBUTES) -> DataFrame:
+    """Number of journeys per tenure in months, over all journeys and per initial attribute value.
+
+    ``tenure`` is the journey table with one row per journey (``journey_tenure``).
+    Rows with ``dimension = 'all'`` (and a null ``value``) count every journey;
+    the other rows count journeys whose first subscription holds ``value``
+    (a null value forms no group). ``share_pct`` is the share of the group's
+    journeys with this tenure, ``surviving_pct`` the share lasting at least
+    this long: the churn curve of journeys. Counting is one partial
+    aggregation; the windows run over the small counted table.
+    """
+    groups = [F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))]
+    groups += [F.struct(F.lit(a).alias("dimension"), F.col(a).cast("string").alias("value")) for a in attributes]
+    counts = (
+        tenure.select("tenure", F.explode(F.array(*groups)).alias("_g"))
+        .select("_g.dimension", "_g.value", "tenure")
+        .where((F.col("dimension") == "all") | F.col("value").isNotNull())
+        .groupBy("dimension", "value", "tenure")
+        .agg(F.count(F.lit(1)).alias("journeys"))
+    )
+    group = Window.partitionBy("dimension", "value")
+    longer = group.orderBy(F.col("tenure").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counts.withColumn("_total", F.sum("journeys").over(group))
+        .withColumn("_at_least", F.sum("journeys").over(longer))
+        .select(
+            "dimension", "value", "tenure", "journeys",
+            percent_half_even("journeys", "_total", 2).alias("share_pct"),
+            percent_half_even("_at_least", "_total", 2).alias("surviving_pct"),
+        )
+    )
+
+
+def journey_cohort_revenue(ledger: DataFrame) -> DataFrame:
+    """Booked revenue per journey cohort and month index, beside the customers it comes from.
+
+    The cohort is the calendar month of the journey's start. Per cohort and
+    month index: distinct customers and journeys with a ledger row, the
+    summed monthly amount (euros before tax, unrounded) and that amount per
+    customer. The ledger is first summed per customer and journey, so a
+    customer with many overlapping subscriptions becomes a handful of rows
+    before the last shuffle.
+    """
+    per_journey = ledger.groupBy(
+        month_floor(F.col("journey_start_ts")).alias("cohort"), "month_index", "customer_id", "journey_no"
+    ).agg(F.sum("monthly_amount").alias("_amount"))
+    per_customer = per_journey.groupBy("cohort", "month_index", "customer_id").agg(
+        F.count(F.lit(1)).alias("_journeys"), F.sum("_amount").alias("_amount")
+    )
+    return per_customer.groupBy("cohort", "month_index").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_journeys").alias("journeys"),
+        F.sum("_amount").alias("booked_revenue"),
+    ).withColumn("revenue_per_customer", F.col("booked_revenue") / F.col("customers"))
