@@ -301,6 +301,11 @@ def journey_cohort_revenue(spark, data_dir):
     return journeys.journey_cohort_revenue(_ledger(spark, data_dir))
 
 
+def journey_revenue_retention(spark, data_dir):
+    """Share of each journey cohort's month-0 booked revenue still booked at each month index."""
+    return journeys.journey_revenue_retention(journey_cohort_revenue(spark, data_dir))
+
+
 def journey_initial_state(spark, data_dir):
     return journeys.journey_initial_state(_ledger(spark, data_dir))
 

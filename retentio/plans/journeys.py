@@ -229,7 +229,7 @@ def tenure_distribution(tenure: DataFrame, attributes=DISTRIBUTION_ATTRIBUTES) -
     the other rows count journeys whose first subscription holds ``value``
     (a null value forms no group). ``share_pct`` is the share of the group's
     journeys with this tenure, ``surviving_pct`` the share lasting at least
-    this long: the churn curve of journeys. Counting is one partial
+    this long: the churn curve of journeys (null for an unknown tenure). Counting is one partial
     aggregation; the windows run over the small counted table.
     """
     groups = [F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"))]
@@ -249,7 +249,7 @@ def tenure_distribution(tenure: DataFrame, attributes=DISTRIBUTION_ATTRIBUTES) -
         .select(
             "dimension", "value", "tenure", "journeys",
             percent_half_even("journeys", "_total", 2).alias("share_pct"),
-            percent_half_even("_at_least", "_total", 2).alias("surviving_pct"),
+            F.when(F.col("tenure").isNotNull(), percent_half_even("_at_least", "_total", 2)).alias("surviving_pct"),
         )
     )
 
@@ -275,3 +275,19 @@ def journey_cohort_revenue(ledger: DataFrame) -> DataFrame:
         F.sum("_journeys").alias("journeys"),
         F.sum("_amount").alias("booked_revenue"),
     ).withColumn("revenue_per_customer", F.col("booked_revenue") / F.col("customers"))
+
+
+def journey_revenue_retention(cohort_revenue: DataFrame) -> DataFrame:
+    """Booked revenue at each month index over the cohort's month-0 revenue (net revenue retention).
+
+    Input is ``journey_cohort_revenue``. The ratio is an unrounded fraction,
+    null when the cohort books no positive revenue at month 0. The window
+    runs per cohort over the small cohort table.
+    """
+    initial = F.max(F.when(F.col("month_index") == 0, F.col("booked_revenue"))).over(Window.partitionBy("cohort"))
+    return cohort_revenue.withColumn("initial_revenue", initial).select(
+        "cohort", "month_index", "customers", "booked_revenue", "initial_revenue",
+        F.when(F.col("initial_revenue") > 0, F.col("booked_revenue") / F.col("initial_revenue")).alias(
+            "revenue_retention"
+        ),
+    )

@@ -32,5 +32,5 @@ totals AS (
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS at_least
   FROM counts)
 SELECT dimension, value, tenure, journeys, (CASE WHEN CAST(total AS HUGEINT) > 0 THEN CAST(((CAST(journeys * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) + CASE WHEN 2 * ((CAST(journeys * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) > CAST(total AS HUGEINT) OR (2 * ((CAST(journeys * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) = CAST(total AS HUGEINT) AND ((CAST(journeys * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 100.0 END) AS share_pct,
-       (CASE WHEN CAST(total AS HUGEINT) > 0 THEN CAST(((CAST(at_least * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) + CASE WHEN 2 * ((CAST(at_least * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) > CAST(total AS HUGEINT) OR (2 * ((CAST(at_least * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) = CAST(total AS HUGEINT) AND ((CAST(at_least * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 100.0 END) AS surviving_pct
+       CASE WHEN tenure IS NOT NULL THEN (CASE WHEN CAST(total AS HUGEINT) > 0 THEN CAST(((CAST(at_least * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) + CASE WHEN 2 * ((CAST(at_least * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) > CAST(total AS HUGEINT) OR (2 * ((CAST(at_least * 100 AS HUGEINT) * 100) % CAST(total AS HUGEINT)) = CAST(total AS HUGEINT) AND ((CAST(at_least * 100 AS HUGEINT) * 100) // CAST(total AS HUGEINT)) % 2 = 1) THEN 1 ELSE 0 END AS DOUBLE) / 100.0 END) END AS surviving_pct
 FROM totals
