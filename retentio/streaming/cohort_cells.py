@@ -23,6 +23,13 @@ per customer and month, whatever the customer's size), derives their cell
 rows before and after, and appends the difference as cell deltas. The cells
 are the sums of those deltas: a small table of cohorts x months.
 
+Every ``compact_every``-th batch also folds the previous snapshot and the
+deltas since into a new snapshot of the summed counts and of the cells, so
+reads touch one snapshot plus fewer than ``compact_every`` batches of
+deltas (older delta folders are pruned by their ``batch_id`` partition,
+never read again). Snapshot ids follow from batch ids alone, so the
+interval must stay the same for a table folder.
+
 Every write goes to a folder named after the batch id and overwrites it, so
 a replayed batch after a failure neither loses nor doubles anything; the
 state store and the source offsets live in the checkpoint folder. No line
@@ -42,7 +49,10 @@ from retentio.sources.schemas import PAYMENTS_SCHEMA, REEXPORTS_SCHEMA
 
 # Columns of a line version that the cells depend on.
 _TRACKED = ["customer_id", "start_year", "start_month", "start_day", "end_year", "end_month", "end_day"]
-
+# Micro-batches between two snapshots of the summed counts and cells.
+COMPACT_EVERY = 50
+# Keys of the three summed tables kept by deltas.
+_KEYS = {"cover": ["customer_id", "month"], "start": ["customer_id", "month"], "cell": ["cohort", "month_index"]}
 
 
 def _version_stream(spark: SparkSession, payments_path: str, reexports_path: str,
@@ -115,20 +125,80 @@ def _folder(table_dir: str, name: str) -> str:
     return os.path.join(table_dir, name)
 
 
-def _summed(spark: SparkSession, table_dir: str, name: str, customers: DataFrame, upto: int) -> DataFrame:
-    """``(customer_id, month, n)`` summed over batches up to ``upto`` for the given customers, n > 0."""
+def _deltas_dir(table_dir: str, kind: str) -> str:
+    return _folder(table_dir, f"{kind}_deltas")
+
+
+def _snapshot_dir(table_dir: str, kind: str, snap: int) -> str:
+    return os.path.join(_folder(table_dir, f"{kind}_snapshots"), f"upto={snap}")
+
+
+def _snapshot_at_or_before(batch_id: int, every: int) -> int:
+    """Id of the newest snapshot covering batches up to ``batch_id`` (-1: none yet)."""
+    return (batch_id + 1) // every * every - 1
+
+
+def _read_or_none(spark: SparkSession, path: str):
     try:
-        deltas = spark.read.parquet(_folder(table_dir, name)).where(F.col("batch_id") <= upto)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def _summed_signed(spark: SparkSession, table_dir: str, kind: str, snap: int, upto: int):
+    """Signed rows ``(*keys, d)`` whose sum per key is the count over batches up to ``upto``.
+
+    Reads snapshot ``snap`` (when ``snap >= 0``) and the deltas of batches
+    after it; None when there is nothing yet.
+    """
+    keys = _KEYS[kind]
+    parts = []
+    deltas = _read_or_none(spark, _deltas_dir(table_dir, kind))
+    if deltas is not None:
+        parts.append(
+            deltas.where((F.col("batch_id") > snap) & (F.col("batch_id") <= upto)).select(*keys, "d")
+        )
+    if snap >= 0:
+        parts.append(spark.read.parquet(_snapshot_dir(table_dir, kind, snap)).select(*keys, F.col("n").alias("d")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _summed(spark: SparkSession, table_dir: str, name: str, customers: DataFrame, upto: int,
+            every: int = COMPACT_EVERY) -> DataFrame:
+    """``(customer_id, month, n)`` summed over batches up to ``upto`` for the given customers, n > 0."""
+    kind = name.removesuffix("_deltas")
+    signed = _summed_signed(spark, table_dir, kind, _snapshot_at_or_before(upto, every), upto)
+    if signed is None:
         return spark.createDataFrame([], "customer_id bigint, month date, n bigint")
     return (
-        deltas.join(customers, "customer_id", "left_semi")
+        signed.join(customers, "customer_id", "left_semi")
         .groupBy("customer_id", "month")
         .agg(F.sum("d").alias("n"))
         .where(F.col("n") > 0)
     )
 
 
+def _write_snapshot(spark: SparkSession, table_dir: str, kind: str, batch_id: int, every: int) -> None:
+    """Fold the previous snapshot and the deltas since into snapshot ``batch_id`` (keys with a non-zero sum)."""
+    signed = _summed_signed(spark, table_dir, kind, batch_id - every, batch_id)
+    keys = _KEYS[kind]
+    if signed is None:
+        signed = spark.createDataFrame([], ", ".join(
+            [f"{k} {'bigint' if k == 'customer_id' else 'date' if k in ('month', 'cohort') else 'int'}" for k in keys]
+            + ["d bigint"]))
+    (
+        signed.groupBy(*keys).agg(F.sum("d").cast("long").alias("n"))
+        .where(F.col("n") != 0)
+        .write.mode("overwrite")
+        .parquet(_snapshot_dir(table_dir, kind, batch_id))
+    )
+
+
 def _cell_rows(cover: DataFrame, starts: DataFrame) -> DataFrame:
     """``(cohort, month_index)`` rows of the customers described by summed cover and start counts."""
     cohorts = starts.groupBy("customer_id").agg(F.min("month").alias("cohort"))
@@ -137,7 +207,7 @@ def _cell_rows(cover: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(changes: DataFrame, batch_id: int, table_dir: str) -> None:
+def _apply_batch(changes: DataFrame, batch_id: int, table_dir: str, every: int = COMPACT_EVERY) -> None:
     spark = changes.sparkSession
     changes = changes.persist()
     try:
@@ -152,6 +222,12 @@ def _apply_batch(changes: DataFrame, batch_id: int, table_dir: str) -> None:
                 .write.mode("overwrite")
                 .parquet(os.path.join(_folder(table_dir, name), f"batch_id={batch_id}"))
             )
+        compact = _snapshot_at_or_before(batch_id, every) == batch_id
+        if compact:
+            # Written before the counts below are read: the counts after this
+            # batch then come from this snapshot alone.
+            for kind in ("cover", "start"):
+                _write_snapshot(spark, table_dir, kind, batch_id, every)
         touched = (
             changes.select(F.col("old_customer_id").alias("customer_id"))
             .unionByName(changes.select(F.col("new_customer_id").alias("customer_id")))
@@ -159,12 +235,12 @@ def _apply_batch(changes: DataFrame, batch_id: int, table_dir: str) -> None:
             .distinct()
         )
         before = _cell_rows(
-            _summed(spark, table_dir, "cover_deltas", touched, batch_id - 1),
-            _summed(spark, table_dir, "start_deltas", touched, batch_id - 1),
+            _summed(spark, table_dir, "cover_deltas", touched, batch_id - 1, every),
+            _summed(spark, table_dir, "start_deltas", touched, batch_id - 1, every),
         ).select("cohort", "month_index", F.lit(-1).alias("d"))
         after = _cell_rows(
-            _summed(spark, table_dir, "cover_deltas", touched, batch_id),
-            _summed(spark, table_dir, "start_deltas", touched, batch_id),
+            _summed(spark, table_dir, "cover_deltas", touched, batch_id, every),
+            _summed(spark, table_dir, "start_deltas", touched, batch_id, every),
         ).select("cohort", "month_index", F.lit(1).alias("d"))
         (
             before.unionByName(after)
@@ -174,18 +250,25 @@ def _apply_batch(changes: DataFrame, batch_id: int, table_dir: str) -> None:
             .write.mode("overwrite")
             .parquet(os.path.join(_folder(table_dir, "cell_deltas"), f"batch_id={batch_id}"))
         )
+        if compact:
+            _write_snapshot(spark, table_dir, "cell", batch_id, every)
     finally:
         changes.unpersist()
 
 
 def start_cohort_cells(spark: SparkSession, payments_path: str, reexports_path: str, table_dir: str,
-                       checkpoint_dir: str, available_now: bool = True, max_files: int | None = None):
-    """Start the stream maintaining cohort cells by deltas in ``table_dir``; returns the running query."""
+                       checkpoint_dir: str, available_now: bool = True, max_files: int | None = None,
+                       compact_every: int = COMPACT_EVERY):
+    """Start the stream maintaining cohort cells by deltas in ``table_dir``; returns the running query.
+
+    ``compact_every`` is the number of micro-batches between snapshots; keep
+    it the same for every run on one ``table_dir``.
+    """
     lines = _line_versions(_version_stream(spark, payments_path, reexports_path, max_files))
     writer = (
         lines.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: _apply_batch(_changes(df), batch_id, table_dir))
+        .foreachBatch(lambda df, batch_id: _apply_batch(_changes(df), batch_id, table_dir, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -194,16 +277,23 @@ def start_cohort_cells(spark: SparkSession, payments_path: str, reexports_path:
 CELL_COLUMNS = ["cohort", "month_index", "initial_customers", "active_customers", "retention_pct"]
 
 
+def _latest_cell_snapshot(spark: SparkSession, table_dir: str) -> int:
+    snaps = _read_or_none(spark, _folder(table_dir, "cell_snapshots"))
+    if snaps is None:
+        return -1
+    latest = snaps.agg(F.max("upto")).first()[0]
+    return -1 if latest is None else int(latest)
+
+
 def read_cohort_cells(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current cohort cells: summed cell deltas, with month-0 sizes and rounded percents."""
-    try:
-        deltas = spark.read.parquet(_folder(table_dir, "cell_deltas"))
-    except AnalysisException:
+    """Current cohort cells: the newest cell snapshot plus later cell deltas, with sizes and rounded percents."""
+    signed = _summed_signed(spark, table_dir, "cell", _latest_cell_snapshot(spark, table_dir), 2 ** 62)
+    if signed is None:
         return spark.createDataFrame(
             [], "cohort date, month_index int, initial_customers bigint, active_customers bigint, retention_pct double"
         )
     counts = (
-        deltas
+        signed
         .groupBy("cohort", "month_index")
         .agg(F.sum("d").cast("long").alias("active_customers"))
         .where(F.col("active_customers") > 0)

@@ -9,6 +9,8 @@ restarted from its checkpoint.
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from retentio.operators.cleaning import clean_payment_lines, current_payments
@@ -71,3 +73,24 @@ def test_incremental_cohort_cells_equal_batch(spark, data_root):
     got = read_cohort_cells(spark, table)
     want = cohort_retention(customer_months(clean_payment_lines(current_payments(payments, reexports))))
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns, "cells")
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_incremental_cohort_cells_with_frequent_snapshots(spark, data_root, every):
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    payments, reexports, pay_dir, re_dir, waves = _waves(spark, os.path.join(data_root, "odd"), root)
+    table, ckpt = os.path.join(root, "table"), os.path.join(root, "checkpoint")
+    for i, wave in enumerate(waves):
+        _drop_wave(i, wave, pay_dir, re_dir)
+        start_cohort_cells(spark, _glob(pay_dir), _glob(re_dir), table, ckpt, max_files=1,
+                           compact_every=every).awaitTermination()
+    # more batches than the interval ran, so snapshots of counts and cells exist,
+    # and with an interval of 1 each snapshot is built from the one before
+    for kind in ("cover", "start", "cell"):
+        assert os.path.isdir(os.path.join(table, f"{kind}_snapshots", "upto=1")), kind
+        if every == 1:
+            assert os.path.isdir(os.path.join(table, f"{kind}_snapshots", "upto=2")), kind
+    got = read_cohort_cells(spark, table)
+    want = cohort_retention(customer_months(clean_payment_lines(current_payments(payments, reexports))))
+    assert got.count() > 0
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), got.columns, "cells with snapshots")
