@@ -140,14 +140,17 @@ def impute_monthly_dates(spark, data_dir):
 # -- cohort model --------------------------------------------------------------
 
 def customer_months(spark, data_dir):
+    """One row per customer and calendar month covered by a cleaned line, with cohort, month index and attributes."""
     return _months(spark, data_dir)
 
 
 def cohort_retention(spark, data_dir):
+    """Month-0 customers, active customers and retention percent per monthly cohort and month index."""
     return _cells(spark, data_dir)
 
 
 def segment_retention(spark, data_dir):
+    """Cohort retention cells per value of each segment dimension (cohort-value pairs of at least 10 customers)."""
     return _segment_cells(spark, data_dir)
 
 
@@ -157,47 +160,58 @@ def cohort_retention_by_origin(spark, data_dir):
 
 
 def best_segments(spark, data_dir):
+    """Per segment dimension and milestone month, the value with the highest mean retention over cohorts."""
     return cohorts.best_segments(_segment_cells(spark, data_dir))
 
 
 def retention_trend(spark, data_dir):
+    """Mean retention per month index over cohorts of at least 50 customers, with summed counts."""
     return cohorts.retention_trend(_cells(spark, data_dir))
 
 
 def average_retention(spark, data_dir):
+    """Mean retention per month index over all cohorts."""
     return cohorts.average_retention(_cells(spark, data_dir))
 
 
 def cohort_summary(spark, data_dir):
+    """One row per cohort: size, retention at the milestone months and months observed."""
     return cohorts.cohort_summary(_cells(spark, data_dir))
 
 
 def segment_summary(spark, data_dir):
+    """Mean retention at the milestones per segment value of at least 50 month-0 customers, ranked by month 24."""
     return cohorts.segment_summary(_segment_cells(spark, data_dir))
 
 
 def segment_leaderboard(spark, data_dir):
+    """The five best values of each segment dimension from the segment summary."""
     return cohorts.segment_leaderboard(cohorts.segment_summary(_segment_cells(spark, data_dir)))
 
 
 def revenue_quartile_retention(spark, data_dir):
+    """Month-12 over month-0 customers and mean revenue per revenue quartile of customer months."""
     return cohorts.revenue_quartile_retention(_shared(_months(spark, data_dir)))
 
 
 def retention_headline(spark, data_dir):
+    """One-row headline: customers, cohorts, dimensions with results, month range and mean retention at 1, 12 and 24."""
     months = _shared(_months(spark, data_dir))
     return cohorts.retention_headline(months, cohorts.cohort_retention(months), cohorts.segment_retention(months))
 
 
 def revenue_describe(spark, data_dir):
+    """Count, mean, deviation, exact quartiles and range of revenue over customer months."""
     return cohorts.revenue_describe(_months(spark, data_dir))
 
 
 def approx_revenue_describe(spark, data_dir):
+    """Revenue statistics over customer months with approximate quantiles, for very large exports."""
     return cohorts.revenue_describe(_months(spark, data_dir), approx=True)
 
 
 def dataset_summary(spark, data_dir):
+    """Lines, customers, order month range and cohorts of the cleaned export."""
     return cohorts.dataset_summary(cleaning.clean_payment_lines(_payments(spark, data_dir)))
 
 
@@ -216,18 +230,22 @@ def report_reload(spark, data_dir):
 # -- dashboard -----------------------------------------------------------------
 
 def retention_curve(spark, data_dir):
+    """Dashboard curve: mean retention over the cohorts present for months 0 to 25."""
     return dashboard.retention_curve(_cells(spark, data_dir))
 
 
 def cohort_curve(spark, data_dir):
+    """Dashboard curve of every cohort's own retention for months 0 to 25."""
     return dashboard.cohort_curve(_cells(spark, data_dir))
 
 
 def pooled_segment_curve(spark, data_dir):
+    """Pooled retention of the three largest values of each segment dimension, months 0 to 25."""
     return dashboard.pooled_segment_curve(_segment_cells(spark, data_dir))
 
 
 def pooled_segment_curve_until(spark, data_dir, cutoff: str = dashboard.DEFAULT_CUTOFF):
+    """Pooled segment curve over cohorts up to ``cutoff`` (the dashboard's early-cohort view)."""
     return dashboard.pooled_segment_curve(_segment_cells(spark, data_dir), up_to=cutoff)
 
 
@@ -237,38 +255,46 @@ def segment_curve_chart(spark, data_dir):
 
 
 def weighted_segment_curve(spark, data_dir):
+    """Cohort-size weighted retention per segment value for months 0 to 25."""
     return dashboard.weighted_segment_curve(_segment_cells(spark, data_dir))
 
 
 def segment_comparison(spark, data_dir):
+    """Segment values of at least 20 month-0 customers compared at months 1, 12, 18 and 24."""
     return dashboard.segment_comparison(_segment_cells(spark, data_dir))
 
 
 def portfolio_kpis(spark, data_dir):
+    """Dashboard headline: number of cohorts, customers and mean retention at months 1 and 24."""
     return dashboard.portfolio_kpis(cohorts.cohort_summary(_cells(spark, data_dir)))
 
 
 def cohort_table(spark, data_dir):
+    """Dashboard table of the ten earliest cohorts with size and milestone retention."""
     return dashboard.cohort_table(cohorts.cohort_summary(_cells(spark, data_dir)))
 
 
 def large_cohort_table(spark, data_dir):
+    """The 15 earliest cohorts of at least 50 customers with every milestone."""
     return dashboard.large_cohort_table(cohorts.cohort_summary(_cells(spark, data_dir)))
 
 
 # -- journeys ------------------------------------------------------------------
 
 def subscription_gaps(spark, data_dir):
+    """Per repaired subscription, the customer's previous expiry and the whole days since it."""
     payments = _payments(spark, data_dir)
     gaps = journey_ops.subscription_gaps(repaired_subscriptions(payments), key_bound=_bound(payments))
     return gaps.select("subscription_id", "customer_id", "start_ts", "end_ts", "prev_end_ts", "gap_days")
 
 
 def journeys_by_frequency(spark, data_dir):
+    """Repaired subscriptions split into journeys: a gap of 35 days (monthly) or 90 days (other plans) starts one."""
     return _journeys(spark, data_dir).select(*journey_ops.JOURNEY_COLUMNS)
 
 
 def journeys_fixed_gap(spark, data_dir):
+    """Journeys of text-dated subscriptions with a fixed 90-day gap, without date repair."""
     payments = _payments(spark, data_dir)
     js = journey_ops.journeys_fixed_gap(deduped_subscriptions(payments), key_bound=_bound(payments))
     return js.select("subscription_id", "customer_id", "start_ts", "end_ts", "gap_days", "is_new_journey",
@@ -276,6 +302,7 @@ def journeys_fixed_gap(spark, data_dir):
 
 
 def journey_tenure(spark, data_dir):
+    """One row per journey: start, tenure in months and first-subscription attributes, without monthly expansion."""
     return journey_ops.journey_tenure(_journeys(spark, data_dir))
 
 
@@ -285,14 +312,17 @@ def journey_tenure_distribution(spark, data_dir):
 
 
 def journey_returns(spark, data_dir):
+    """Days from the end of the previous journey's first subscription to each later journey's start."""
     return journey_ops.journey_returns(_journeys(spark, data_dir))
 
 
 def customer_journey_counts(spark, data_dir):
+    """Journeys and subscriptions per customer."""
     return journey_ops.customer_journey_counts(_journeys(spark, data_dir))
 
 
 def journey_ledger(spark, data_dir):
+    """One row per repaired subscription and calendar month it touches, indexed from its journey start."""
     return _ledger(spark, data_dir)
 
 
@@ -307,6 +337,7 @@ def journey_revenue_retention(spark, data_dir):
 
 
 def journey_initial_state(spark, data_dir):
+    """The month-0 state of each journey: offer, frequency, provider and origin of its first subscription."""
     return journeys.journey_initial_state(_ledger(spark, data_dir))
 
 
@@ -321,14 +352,17 @@ def subscription_ledger_export(spark, data_dir):
 
 
 def journey_retention(spark, data_dir):
+    """Share of customers still active at each month index after their journey start."""
     return journeys.journey_retention(_ledger(spark, data_dir))
 
 
 def journey_retention_by_segment(spark, data_dir):
+    """Journey retention for the seven commonest initial values of offer, frequency, provider and origin."""
     return journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir)))
 
 
 def journey_retention_wide(spark, data_dir):
+    """Journey retention by offer in wide form: a row per month index, a column per kept offer."""
     by_segment = _shared(journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir))))
     return journeys.journey_retention_wide(by_segment)
 
@@ -342,31 +376,38 @@ def segment_retention_top5(spark, data_dir):
 
 
 def early_churn_profile(spark, data_dir):
+    """Journeys of at most two months against longer ones, by offer, frequency, origin and provider."""
     return journeys.early_churn_profile(_states(spark, data_dir))
 
 
 def churn_at_month_profile(spark, data_dir):
+    """Journeys ending exactly at month index 2 against longer ones."""
     return journeys.churn_at_month_profile(_shared(_states(spark, data_dir)))
 
 
 def monthly_plan_profile(spark, data_dir):
+    """Early-churn profile of journeys whose first subscription is exactly a monthly plan."""
     return journeys.monthly_plan_profile(_states(spark, data_dir))
 
 
 def loyalty_profile(spark, data_dir):
+    """Early, standard and loyal journeys profiled by offer, frequency, origin, provider and source."""
     return journeys.loyalty_profile(_states(spark, data_dir))
 
 
 def tenure_group_sizes(spark, data_dir):
+    """Journeys and distinct customers in each tenure group."""
     return journeys.tenure_group_sizes(_states(spark, data_dir))
 
 
 def journey_report(spark, data_dir):
+    """Whole journey job: writes retention, segments, loyalty profile and group sizes; returns retention."""
     return reports.journey_report(_payments(spark, data_dir), load_coupons(spark, data_dir),
                                   new_run_dir(spark, "journey_report"))
 
 
 def early_churn_report(spark, data_dir):
+    """Repair-aware churn job: early-churn profile, repair audit and the ledger tagged with its repair method."""
     return reports.early_churn_report(_payments(spark, data_dir), new_run_dir(spark, "early_churn_report"))
 
 
@@ -391,11 +432,13 @@ def imputed_end_churn_report(spark, data_dir):
 
 
 def winback_at_month(spark, data_dir):
+    """Customers whose journey ended at month index 2 and who started another, with the day gaps."""
     js = _shared(_journeys(spark, data_dir))
     return winback.winback_at_month(build_journey_ledger(js), js)
 
 
 def winback_early_churners(spark, data_dir):
+    """Early churners with more than one journey, with the day gaps between journeys."""
     return winback.winback_early_churners(_shared(_journeys(spark, data_dir)))
 
 
@@ -409,12 +452,15 @@ def revenue_upgrades(spark, data_dir):
 # -- data quality ----------------------------------------------------------------
 
 def invalid_date_profile(spark, data_dir):
+    """Lines of monthly subscriptions with an unparseable date profiled against the other lines."""
     return quality.invalid_date_profile(_payments(spark, data_dir))
 
 
 def invalid_date_values(spark, data_dir):
+    """The twenty commonest raw order and expiry texts on lines of monthly subscriptions with an invalid date."""
     return quality.invalid_date_values(_payments(spark, data_dir))
 
 
 def invalid_date_report(spark, data_dir):
+    """Counts of monthly subscriptions with an unparseable order or expiry date."""
     return reports.invalid_date_report(_payments(spark, data_dir), new_run_dir(spark, "invalid_date_report"))

@@ -51,8 +51,13 @@ from retentio.sources.schemas import PAYMENTS_SCHEMA, REEXPORTS_SCHEMA
 _TRACKED = ["customer_id", "start_year", "start_month", "start_day", "end_year", "end_month", "end_day"]
 # Micro-batches between two snapshots of the summed counts and cells.
 COMPACT_EVERY = 50
-# Keys of the three summed tables kept by deltas.
+# Keys of the three summed tables kept by deltas, and their signed rows' schema.
 _KEYS = {"cover": ["customer_id", "month"], "start": ["customer_id", "month"], "cell": ["cohort", "month_index"]}
+_SIGNED_SCHEMA = {
+    "cover": "customer_id bigint, month date, d bigint",
+    "start": "customer_id bigint, month date, d bigint",
+    "cell": "cohort date, month_index int, d bigint",
+}
 
 
 def _version_stream(spark: SparkSession, payments_path: str, reexports_path: str,
@@ -188,9 +193,7 @@ def _write_snapshot(spark: SparkSession, table_dir: str, kind: str, batch_id: in
     signed = _summed_signed(spark, table_dir, kind, batch_id - every, batch_id)
     keys = _KEYS[kind]
     if signed is None:
-        signed = spark.createDataFrame([], ", ".join(
-            [f"{k} {'bigint' if k == 'customer_id' else 'date' if k in ('month', 'cohort') else 'int'}" for k in keys]
-            + ["d bigint"]))
+        signed = spark.createDataFrame([], _SIGNED_SCHEMA[kind])
     (
         signed.groupBy(*keys).agg(F.sum("d").cast("long").alias("n"))
         .where(F.col("n") != 0)
