@@ -131,7 +131,12 @@ def stream_current_payments_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def incremental_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the export and re-deliveries, maintaining cohort cells by deltas, and return the final cells."""
+    """Stream the export and re-deliveries, maintaining cohort cells by deltas.
+
+    Once the stream has taken in everything, the current cells are written
+    as a table beside the deltas (for readers that want plain cells) and
+    returned from there.
+    """
     from retentio.streaming.cohort_cells import read_cohort_cells, start_cohort_cells
 
     run = new_run_dir(spark, "incremental_cohort_retention")
@@ -140,4 +145,6 @@ def incremental_cohort_retention_job(spark: SparkSession, data_dir: str) -> Data
         os.path.join(run, "table"), os.path.join(run, "checkpoint"),
     )
     q.awaitTermination()
-    return read_cohort_cells(spark, os.path.join(run, "table"))
+    cells_dir = os.path.join(run, "cells")
+    read_cohort_cells(spark, os.path.join(run, "table")).write.mode("overwrite").parquet(cells_dir)
+    return spark.read.parquet(cells_dir)
