@@ -236,27 +236,27 @@ def retention_curve(spark, data_dir):
 
 def cohort_curve(spark, data_dir):
     """Dashboard curve of every cohort's own retention for months 0 to 25."""
-    return dashboard.cohort_curve(_cells(spark, data_dir))
+    return dashboard.cohort_curve(_shared(_cells(spark, data_dir)))
 
 
 def pooled_segment_curve(spark, data_dir):
     """Pooled retention of the three largest values of each segment dimension, months 0 to 25."""
-    return dashboard.pooled_segment_curve(_segment_cells(spark, data_dir))
+    return dashboard.pooled_segment_curve(_shared(_segment_cells(spark, data_dir)))
 
 
 def pooled_segment_curve_until(spark, data_dir, cutoff: str = dashboard.DEFAULT_CUTOFF):
     """Pooled segment curve over cohorts up to ``cutoff`` (the dashboard's early-cohort view)."""
-    return dashboard.pooled_segment_curve(_segment_cells(spark, data_dir), up_to=cutoff)
+    return dashboard.pooled_segment_curve(_shared(_segment_cells(spark, data_dir)), up_to=cutoff)
 
 
 def segment_curve_chart(spark, data_dir):
     """Pooled segment curve keeping the values the chart can draw (at least three points)."""
-    return dashboard.segment_curve_chart(_segment_cells(spark, data_dir))
+    return dashboard.segment_curve_chart(_shared(_segment_cells(spark, data_dir)))
 
 
 def weighted_segment_curve(spark, data_dir):
     """Cohort-size weighted retention per segment value for months 0 to 25."""
-    return dashboard.weighted_segment_curve(_segment_cells(spark, data_dir))
+    return dashboard.weighted_segment_curve(_shared(_segment_cells(spark, data_dir)))
 
 
 def segment_comparison(spark, data_dir):

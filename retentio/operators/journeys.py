@@ -143,19 +143,27 @@ def journey_tenure(journeys: DataFrame) -> DataFrame:
 def journey_returns(journeys: DataFrame) -> DataFrame:
     """Days from the end of the previous journey's first subscription to each later journey's start.
 
-    Journey numbers are dense per customer, so the previous journey is an
-    equi-join on ``journey_no - 1`` rather than a window over a customer's
-    whole history. The gap starts at the previous journey's *first*
+    Journey numbers are dense per customer, so each journey's first
+    subscription is emitted twice, as itself and as the previous journey of
+    ``journey_no + 1``, and one aggregation keyed by journey pairs them: no
+    window over a customer's history and no self-join (which would compute
+    the journeys twice). The gap starts at the previous journey's *first*
     subscription, so it overstates the pause when that journey renewed.
     """
-    firsts = journeys.where("is_new_journey").select(
-        "customer_id", "journey_no", F.col("start_ts").alias("journey_start_ts"), "end_ts"
+    roles = F.array(
+        F.struct(F.col("journey_no").alias("journey_no"), F.lit(True).alias("is_self")),
+        F.struct((F.col("journey_no") + 1).alias("journey_no"), F.lit(False).alias("is_self")),
     )
-    previous = firsts.select(
-        "customer_id", (F.col("journey_no") + 1).alias("journey_no"),
-        F.col("end_ts").alias("previous_first_end_ts"),
+    emitted = journeys.where("is_new_journey").select(
+        "customer_id", "start_ts", "end_ts", F.explode(roles).alias("_r")
+    ).select("customer_id", "_r.journey_no", "_r.is_self", "start_ts", "end_ts")
+    paired = emitted.groupBy("customer_id", "journey_no").agg(
+        F.max(F.col("is_self").cast("int")).alias("_has_self"),
+        F.max((~F.col("is_self")).cast("int")).alias("_has_previous"),
+        F.max(F.when(F.col("is_self"), F.col("start_ts"))).alias("journey_start_ts"),
+        F.max(F.when(~F.col("is_self"), F.col("end_ts"))).alias("previous_first_end_ts"),
     )
-    return firsts.join(previous, ["customer_id", "journey_no"]).select(
+    return paired.where((F.col("_has_self") == 1) & (F.col("_has_previous") == 1)).select(
         "customer_id", "journey_no", "journey_start_ts", "previous_first_end_ts",
         days_between("previous_first_end_ts", "journey_start_ts").alias("gap_days"),
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import month_floor, percent_half_even
-from retentio.operators.joins import one_row_join
 from retentio.operators.profiles import share_profile
 from retentio.operators.ranking import top_per_group
 
@@ -28,20 +27,20 @@ TOP_SEGMENT_VALUES = 7
 def journey_states(ledger: DataFrame) -> DataFrame:
     """One row per journey with a month-0 ledger row: its tenure and its state at month 0.
 
-    ``tenure`` is the journey's largest month index (a hash aggregation over
-    all ledger rows); the state is the month-0 row of the subscription first
-    in customer order (start, then id), taken over month-0 rows only. Both
-    aggregations are keyed by journey, so joining them needs no further
-    shuffle.
+    ``tenure`` is the journey's largest month index; the state is the
+    month-0 row of the subscription first in customer order (start, then
+    id). Both come from one aggregation keyed by journey, so the ledger and
+    everything upstream of it is computed once; rows other than month 0
+    contribute a null state, which the minimum skips. The ledger arrives
+    partitioned by customer, so the aggregation needs no shuffle of its own.
     """
     keys = ["customer_id", "journey_no"]
-    tenure = ledger.groupBy(*keys).agg(F.max("month_index").alias("tenure"))
-    first = (
-        ledger.where(F.col("month_index") == 0)
-        .groupBy(*keys)
-        .agg(F.min(F.struct("start_ts", "subscription_id", "journey_id", *STATE_ATTRIBUTES)).alias("_s"))
-    )
-    return first.join(tenure, keys).select(
+    state = F.struct("start_ts", "subscription_id", "journey_id", *STATE_ATTRIBUTES)
+    agg = ledger.groupBy(*keys).agg(
+        F.max("month_index").alias("tenure"),
+        F.min(F.when(F.col("month_index") == 0, state)).alias("_s"),
+    ).where(F.col("_s").isNotNull())
+    return agg.select(
         "customer_id", "journey_no", F.col("_s.journey_id").alias("journey_id"),
         F.col("_s.subscription_id").alias("subscription_id"), "tenure",
         *[F.col(f"_s.{a}").alias(a) for a in STATE_ATTRIBUTES],
@@ -58,12 +57,16 @@ def journey_initial_state(ledger: DataFrame) -> DataFrame:
 def journey_retention(ledger: DataFrame) -> DataFrame:
     """Distinct customers at each month index over those at index 0, as a fraction.
 
-    A customer with several journeys counts once per month index.
+    A customer with several journeys counts once per month index. The
+    month-0 base is read from the counted table with a window, so the
+    ledger is aggregated once; that table has one row per month index (a
+    few hundred at most), so the unpartitioned window is small.
     """
     counts = ledger.groupBy("month_index").agg(F.count_distinct("customer_id").alias("customers"))
-    base = counts.where(F.col("month_index") == 0).select(F.col("customers").alias("_base"))
+    base = F.max(F.when(F.col("month_index") == 0, F.col("customers"))).over(Window.partitionBy())
     return (
-        one_row_join(counts, base)
+        counts.withColumn("_base", base)
+        .where(F.col("_base").isNotNull())
         .select("month_index", "customers", (F.col("customers") / F.col("_base")).alias("retention"))
         .orderBy("month_index")
     )
