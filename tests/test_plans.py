@@ -56,3 +56,16 @@ def test_approximate_quartiles_within_rank_bound(spark, data_root):
         target = p * (n - 1)
         ranks = [i for i, v in enumerate(values) if v == approx[c]]
         assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n, c
+
+
+def test_journey_and_curve_queries_compute_their_pipeline_once(spark, data_root):
+    # A DataFrame used by two branches of one plan is recomputed from the scan
+    # unless Spark finds an identical exchange; these queries must scan the export once.
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in ["journey_initial_state", "journey_retention", "journey_returns", "early_churn_profile",
+                 "loyalty_profile", "tenure_group_sizes", "short_subscription_report", "cohort_curve",
+                 "pooled_segment_curve", "weighted_segment_curve", "segment_curve_chart"]:
+        df = getattr(jobs, name)(spark, data_dir)
+        df.write.format("noop").mode("overwrite").save()
+        scans = re.findall(r"FileScan parquet \[line_no", _plan(df))
+        assert len(scans) <= 1, f"{name}: the export is scanned {len(scans)} times"
