@@ -1,0 +1,22 @@
+"""Intermediate tables of the text operators, kept on the cluster's shared folder."""
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from retentio.sources.storage import checkpoint_root
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    A step that is read more than once is computed once this way, and a lost
+    executor costs only its own tasks. Readers keep column pruning and filters.
+    The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
