@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.storage import materialise
+from retentio.operators.joins import broadcast_if_small
 
 WINDOW_WORDS = 10
 # Terms looked up first in each phrase.
@@ -66,7 +67,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     starts = materialise(starts)
     wanted = starts.join(F.broadcast(ranked.select("phrase", "place", "term")), "phrase")
     wanted = wanted.withColumn("pos", F.explode(F.sequence(F.col("start") + F.col("place") - slack, F.col("start") + F.col("place") + slack)))
-    postings = index.join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
+    postings = index.join(broadcast_if_small(starts.select("doc_id").distinct()), "doc_id", "left_semi")
     placed = wanted.join(postings, ["doc_id", "pos", "term"]).groupBy("doc_id", "phrase", "length", "start")
     return placed.agg(F.count_distinct("place").alias("n")).where(F.col("n") == F.col("length")).drop("n")
 
