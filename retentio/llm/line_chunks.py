@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retentio.llm.storage import materialise
+from retentio.operators.joins import broadcast_if_small
+
 # A line with this many words is a chunk of its own; shorter ones are grouped.
 LONG_LINE = 8
 # A rolling hash over two neighbouring short lines ends a chunk between them once in so many times.
@@ -12,26 +15,35 @@ DIVISOR = 4
 PASSAGE_WORDS = 50
 
 
+def _let(value, use):
+    """``use(value)`` with the value computed once, also where ``use`` reads it for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blanks(text, blank: str):
+    return F.length(text) - F.length(F.replace(text, F.lit(blank), F.lit("")))
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """Cut texts into chunks of lines: ``doc_id, version, first`` (line, from 1), ``n`` (lines), ``words, chunk`` (text).
+    """Cut texts into chunks of lines: ``doc_id, version, first`` (line, from 1), ``n`` (lines), ``words`` (parts between blanks), ``chunk`` (text).
 
     Whether a chunk ends between two lines depends on these two alone, so an
     inserted or deleted line moves no other boundary.
     """
     lines = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
-    facts = lines.withColumn("words", F.transform("lines", lambda l: F.size(F.filter(F.split(l, r"\s+"), lambda w: w != "")))).withColumn("hashes", F.transform("lines", lambda l: F.xxhash64(l)))
-    at = lambda column, i: F.element_at(column, i)
-    ends = F.filter(
-        F.sequence(F.lit(1), F.size("lines")),
-        lambda i: (i == F.size("lines")) | (at("words", i) >= LONG_LINE)
-        | (at("words", F.least(i + 1, F.size("lines"))) >= LONG_LINE)
-        | (F.pmod(F.xxhash64(at("hashes", i), at("hashes", F.least(i + 1, F.size("lines")))), F.lit(DIVISOR)) == 0),
-    )
-    chunk = facts.withColumn("ends", ends).select("doc_id", "version", "lines", "words", "ends", F.posexplode("ends").alias("k", "last"))
-    first = F.when(F.col("k") == 0, 1).otherwise(F.element_at("ends", F.greatest(F.col("k"), F.lit(1))) + 1)
-    chunk = chunk.withColumn("first", first).withColumn("n", F.col("last") - F.col("first") + 1)
-    total = F.aggregate(F.slice("words", F.col("first"), F.col("n")), F.lit(0), lambda a, b: a + b)
-    return chunk.select("doc_id", "version", "first", "n", total.alias("words"), F.array_join(F.slice("lines", F.col("first"), F.col("n")), "\n").alias("chunk"))
+    facts = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), (_blanks(line, " ") + 1 >= LONG_LINE).alias("long")))
+
+    def ends(facts):
+        # Pairs of neighbours; the last line is paired with null and always ends a chunk.
+        pairs = F.zip_with(facts, F.slice(facts, 2, F.size(facts)), lambda a, b: b.isNull() | a["long"] | b["long"] | (F.pmod(F.xxhash64(a["hash"], b["hash"]), F.lit(DIVISOR)) == 0))
+        return F.filter(F.transform(pairs, lambda ends, i: F.when(ends, i + 1)), lambda i: i.isNotNull())
+
+    spans = _let(_let(facts, ends), lambda ends: F.zip_with(F.concat(F.array(F.lit(0)), ends), ends, lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("n"))))
+    chunks = lines.select("doc_id", "version", "lines", F.explode(spans).alias("span")).where("span.n is not null")
+    text = F.array_join(F.slice("lines", F.col("span.first"), F.col("span.n")), "\n")
+    chunks = chunks.select("doc_id", "version", "span.first", "span.n", text.alias("chunk"))
+    words = F.when(F.trim("chunk") == "", 0).otherwise(_blanks(F.col("chunk"), " ") + F.col("n"))
+    return chunks.select("doc_id", "version", "first", "n", words.alias("words"), "chunk")
 
 
 def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -43,7 +55,7 @@ def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     place = F.struct("doc_id", "version", "first")
     hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
     often = hashed.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    candidates = hashed.join(often, "hash")
+    candidates = hashed.join(broadcast_if_small(materialise(often)), "hash")
     # Equal hashes only propose; the texts themselves are compared.
     origins = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("origin"))
     repeats = candidates.join(origins, ["hash", "chunk"]).where(place != F.col("origin")).select("doc_id", "version", "first", "n", "words")
@@ -69,14 +81,14 @@ def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -
         .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_removed")
     )
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    joined = docs.join(removed, docs["doc_id"].eqNullSafe(removed["_id"]) & (F.xxhash64(docs["text"]) == removed["_version"]), "left")
-    lines = F.split("text", "\n")
+    joined = docs.join(broadcast_if_small(materialise(removed)), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_version")), "left")
     gone = F.coalesce("_removed", F.array().cast("array<struct<first:int,n:int>>"))
     starts = F.concat(F.array(F.lit(1)), F.transform(gone, lambda r: r["first"] + r["n"]))
-    stops = F.concat(F.transform(gone, lambda r: r["first"]), F.array(F.size(lines) + 1))
-    rest = F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice(lines, a, b - a)))
+    n_lines = _blanks(F.col("text"), "\n") + 1
+    stops = F.concat(F.transform(gone, lambda r: r["first"]), F.array(n_lines + 1))
+    rest = _let(F.split("text", "\n"), lambda lines: F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice(lines, a, b - a))))
     n_removed = F.aggregate(gone, F.lit(0), lambda total, r: total + r["n"])
     return joined.select(
         *kept, F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"), n_removed.alias("n_removed"),
+        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"), n_removed.alias("n_removed"),
     ).select(*docs.columns, *(c for c in ("n_lines", "n_removed") if c not in docs.columns))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from retentio.llm.storage import materialise
 
 
 def test_each_stage_removes_its_own_case(spark, tmp_path):
@@ -20,6 +21,6 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
     assert {r.doc_id for r in packed} == set(texts) - {40, 41, 42, 50, 51}
     kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, kept, str(tmp_path))
+        kept = materialise(stage(spark, kept, str(tmp_path)))
         assert kept.columns == docs.columns, name
     assert {r.text for r in kept.where("doc_id = 44").collect()} == {texts[44].removeprefix(passage + "\n")}
