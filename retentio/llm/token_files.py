@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.encoding import WordEncoder
+from retentio.operators.joins import broadcast_if_small
 
 CHUNK_BITS = 8
 LEVELS = 4
@@ -148,7 +149,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier("part")), F.lit(0)).alias("parts_before"))
     sizes = files.select("part", "segment", F.coalesce(F.sum("n_ids").over(earlier("part", "segment")), F.lit(0)).alias("part_before"))
     before = sizes.join(parts, "part").select("part", "segment", (F.col("parts_before") + F.col("part_before")).alias("before"))
-    docs = files.join(before, ["part", "segment"]).mapInPandas(documents, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
+    docs = files.join(broadcast_if_small(before), ["part", "segment"]).mapInPandas(documents, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
     return docs.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
