@@ -10,8 +10,10 @@ from tokenizers import Tokenizer
 # A token that stands between the words of one call; words that hold it are encoded alone.
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 200
-# Words remembered in one Python worker, about 200 MB.
-MAX_WORDS = 1_000_000
+# Words remembered in one Python worker, up to twice as many for a while; about 150 MB.
+MAX_WORDS = 350_000
+# Characters split at a time; a longer text is split on its own.
+CHARS_PER_STEP = 1 << 22
 
 
 class WordEncoder:
@@ -24,6 +26,7 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         (self.separator,) = self._ids([SEPARATOR])[0]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -45,12 +48,25 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as bytes; none for null and blank texts."""
+        out, part, size = [], [], 0
+        for text in texts:
+            if part and size + len(text or "") > CHARS_PER_STEP:
+                out += self._encode(part)
+                part, size = [], 0
+            part.append(text)
+            size += len(text or "")
+        return out + self._encode(part)
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, type=pa.large_string()).fill_null(""))
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        self._learn([word for word in distinct if word not in self.words])
+            # Words that are met again move on; the others are forgotten the next time.
+            self.older, self.words = self.words, {}
+        new = [word for word in distinct if word not in self.words]
+        self.words.update((word, self.older[word]) for word in new if word in self.older)
+        self._learn([word for word in new if word not in self.older])
         parts = [self.words[word] for word in distinct]
         # Copy each word's ids to its places, all words at once.
         sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
