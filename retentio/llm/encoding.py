@@ -1,6 +1,6 @@
 """Token ids of whole texts, encoded word by word with a memory of the words met before."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,10 @@ from tokenizers import Tokenizer
 # A token that stands between the words of one call; words that hold it are encoded alone.
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 200
-# Words remembered in one Python worker, up to twice as many for a while; about 150 MB.
-MAX_WORDS = 350_000
+# Words remembered in one Python worker, up to twice as many for a while; about 80 MB.
+MAX_WORDS = 200_000
 # Characters split at a time; a longer text is split on its own.
-CHARS_PER_STEP = 1 << 22
+CHARS_PER_STEP = 1 << 20
 
 
 class WordEncoder:
@@ -46,16 +46,16 @@ class WordEncoder:
                 self.words[word] = raw[start:end]
                 start = end + ids.itemsize
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes; none for null and blank texts."""
-        out, part, size = [], [], 0
+        part, size = [], 0
         for text in texts:
             if part and size + len(text or "") > CHARS_PER_STEP:
-                out += self._encode(part)
+                yield from self._encode(part)
                 part, size = [], 0
             part.append(text)
             size += len(text or "")
-        return out + self._encode(part)
+        yield from self._encode(part)
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, type=pa.large_string()).fill_null(""))
