@@ -23,8 +23,7 @@ def round_ratio_half_even(num, den, digits: int = 2) -> Column:
     # A non-positive denominator becomes null, so nothing divides by zero.
     d = F.when(col(den).cast("long") > 0, col(den).cast("long"))
     r = F.pmod(n, d)
-    # n - r is an exact multiple of d, so this division is exact.
-    q = ((n - r) / d).cast("long")
+    q = F.call_function("div", n, d)
     up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
     rounded = F.when(up, q + 1).otherwise(q)
     return rounded / F.lit(float(scale))

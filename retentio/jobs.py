@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.operators import cleaning, collapse, journeys as journey_ops, repair
+from retentio.operators import cleaning, collapse, journeys as journey_ops, overlaps, repair
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.ledger import journey_ledger as build_journey_ledger, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
@@ -38,7 +38,7 @@ def _months(spark, data_dir):
 
 
 def _cells(spark, data_dir):
-    return cohorts.cohort_retention(_months(spark, data_dir))
+    return cohorts.cohort_retention_of_lines(cleaning.clean_payment_lines(_payments(spark, data_dir)))
 
 
 def _segment_cells(spark, data_dir):
@@ -104,7 +104,7 @@ def typed_payments(spark, data_dir):
 
 def sample_customers(spark, data_dir, fraction: float = 0.2, seed: int = 42):
     """Every line of a repeatable fifth of the customers, written as a new CSV export."""
-    sample = cut_lineage(sample_customer_lines(_payments(spark, data_dir), fraction, seed))
+    sample = sample_customer_lines(_payments(spark, data_dir), fraction, seed)
     write_csv(sample, new_run_dir(spark, "sample_customers"))
     return sample
 
@@ -254,6 +254,11 @@ def segment_curve_chart(spark, data_dir):
     return dashboard.segment_curve_chart(_shared(_segment_cells(spark, data_dir)))
 
 
+def origin_curve_chart(spark, data_dir):
+    """Pooled retention curve of each payment origin over all cohorts, months 0 to 25."""
+    return dashboard.origin_curve(_shared(cohorts.origin_retention(_months(spark, data_dir))))
+
+
 def weighted_segment_curve(spark, data_dir):
     """Cohort-size weighted retention per segment value for months 0 to 25."""
     return dashboard.weighted_segment_curve(_shared(_segment_cells(spark, data_dir)))
@@ -346,7 +351,7 @@ def subscription_ledger_export(spark, data_dir):
     payments = _payments(spark, data_dir)
     lines = cleaning.join_coupons(cleaning.dedupe_payment_lines(payments), load_coupons(spark, data_dir))
     js = journey_ops.journeys_fixed_gap(collapse.collapse_subscriptions(lines), key_bound=_bound(payments))
-    ledger = cut_lineage(subscription_ledger(js))
+    ledger = subscription_ledger(cut_lineage(js))
     write_csv(ledger, new_run_dir(spark, "subscription_ledger"))
     return ledger
 
@@ -358,12 +363,12 @@ def journey_retention(spark, data_dir):
 
 def journey_retention_by_segment(spark, data_dir):
     """Journey retention for the seven commonest initial values of offer, frequency, provider and origin."""
-    return journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir)))
+    return journeys.journey_retention_by_segment(build_journey_ledger(_shared(_journeys(spark, data_dir))))
 
 
 def journey_retention_wide(spark, data_dir):
     """Journey retention by offer in wide form: a row per month index, a column per kept offer."""
-    by_segment = _shared(journeys.journey_retention_by_segment(_shared(_ledger(spark, data_dir))))
+    by_segment = _shared(journey_retention_by_segment(spark, data_dir))
     return journeys.journey_retention_wide(by_segment)
 
 
@@ -371,7 +376,7 @@ def segment_retention_top5(spark, data_dir):
     """Journey retention by segment (top 5), subscriptions repaired from parts without dedupe."""
     payments = _payments(spark, data_dir)
     subs = part_repaired_subscriptions(collapse.collapse_subscriptions(payments))
-    ledger = _shared(build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments))))
+    ledger = build_journey_ledger(_shared(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments))))
     return journeys.journey_retention_by_segment(ledger, k=5)
 
 
@@ -451,6 +456,21 @@ def revenue_upgrades(spark, data_dir):
 
 # -- data quality ----------------------------------------------------------------
 
+def churn_group_sizes(spark, data_dir):
+    """Journeys and customers on each side of the early, month-2 and monthly-plan churn splits."""
+    return journeys.churn_group_sizes(_ledger(spark, data_dir))
+
+
+def imputation_audit(spark, data_dir):
+    """How many dates of monthly plans were imputed, and how many subscriptions still lack one."""
+    return repair.imputation_audit(collapse.collapse_subscriptions_min_max(_payments(spark, data_dir)))
+
+
+def overlapping_subscriptions(spark, data_dir):
+    """Customers who pay for several subscriptions at once, with the days paid twice."""
+    return overlaps.overlapping_subscriptions(repaired_subscriptions(_payments(spark, data_dir)))
+
+
 def invalid_date_profile(spark, data_dir):
     """Lines of monthly subscriptions with an unparseable date profiled against the other lines."""
     return quality.invalid_date_profile(_payments(spark, data_dir))

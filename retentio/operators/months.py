@@ -10,15 +10,17 @@ def _one_month():
     return F.expr("INTERVAL 1 MONTH")
 
 
-def expand_months(df: DataFrame, start: str = "start_ts", end: str = "end_ts", out: str = "month") -> DataFrame:
+def expand_months(df: DataFrame, start: str = "start_ts", end: str = "end_ts", out: str = "month",
+                  keep_empty: bool = False) -> DataFrame:
     """One row for every calendar month the interval touches, both ends included.
 
     15 January to 15 February gives two rows and a full year gives 13.
     Intervals whose end month precedes their start month, and intervals
-    with a null end, give no row.
+    with a null end, give no row, or with ``keep_empty`` one row with a null month.
     """
     m0, m1 = month_floor(start), month_floor(end)
-    return df.withColumn(out, F.explode(F.when(m0 <= m1, F.sequence(m0, m1, _one_month()))))
+    explode = F.explode_outer if keep_empty else F.explode
+    return df.withColumn(out, explode(F.when(m0 <= m1, F.sequence(m0, m1, _one_month()))))
 
 
 def expand_month_starts(df: DataFrame, start: str = "start_ts", end: str = "end_ts", out: str = "month") -> DataFrame:

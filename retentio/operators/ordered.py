@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions.dates import seconds_since_epoch
+from retentio.sources.storage import cut_lineage
 
 # Rows of one key above which its scan is split into chunks of about this size.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
@@ -37,6 +38,9 @@ MAX_BROADCAST_HOT_KEYS = 100_000
 # First chunk number used for rows whose order timestamp is null.
 NULL_CHUNK_BASE = 1 << 40
 
+# Places at which a hot key can be cut, and so the most chunks it can have.
+QUANTILES = 1000
+
 CHUNK = "_chunk"
 HOT = "_hot"
 
@@ -139,8 +143,8 @@ class OrderedScan:
 
 
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
-    """``(key, rows)``: rows per key, an upper bound usable as ``key_bound``."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    """``(key, rows)``: rows per key but null, an upper bound usable as ``key_bound``."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _single_chunk(df: DataFrame) -> DataFrame:
@@ -149,14 +153,13 @@ def _single_chunk(df: DataFrame) -> DataFrame:
 
 def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
     """Tag rows with ``(_chunk, _hot)``; returns the tagged frame and whether any key is split."""
+    df = cut_lineage(df)  # read for the statistics, the chunk summaries and the result
     secs = seconds_since_epoch(F.col(ts))
     null_ts = F.col(ts).isNull()
     stats = (
         df.groupBy(key)
         .agg(
             F.count(F.col(ts)).alias("_n_ts"),
-            F.min(secs).alias("_min_s"),
-            F.max(secs).alias("_max_s"),
             F.count_if(null_ts).alias("_n_null"),
             F.min(F.when(null_ts, F.col(tie))).alias("_min_t"),
             F.max(F.when(null_ts, F.col(tie))).alias("_max_t"),
@@ -164,11 +167,7 @@ def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
         .where((F.col("_n_ts") > rows) | (F.col("_n_null") > rows))
         .select(
             key,
-            F.when(
-                F.col("_n_ts") > rows,
-                F.greatest(F.lit(1), F.ceil((F.col("_max_s") - F.col("_min_s") + 1) * F.lit(rows) / F.col("_n_ts"))),
-            ).alias("_w_ts"),
-            "_min_s",
+            F.when(F.col("_n_ts") > rows, F.least(F.ceil(F.col("_n_ts") / rows), F.lit(QUANTILES))).alias("_chunks"),
             F.when(
                 F.col("_n_null") > rows,
                 F.greatest(F.lit(1), F.ceil((F.col("_max_t") - F.col("_min_t") + 1) * F.lit(rows) / F.col("_n_null"))),
@@ -179,21 +178,30 @@ def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
     hot_keys = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
     if hot_keys == 0:
         return _single_chunk(df), False
+    # A hot key's chunks end at quantiles of its own dates, so a few outlying dates cannot merge them.
+    ranks = F.array(*[F.lit(i / QUANTILES) for i in range(1, QUANTILES)])
+    dated = df.join(stats.where("_chunks is not null").select(key), key, "left_semi")
+    quantiles = dated.groupBy(key).agg(F.percentile_approx(secs, ranks, 10 * QUANTILES).alias("_q"))
+    ends = F.transform(
+        F.sequence(F.lit(1), F.col("_chunks") - 1),
+        lambda i: F.element_at("_q", F.ceil(i * (QUANTILES - 1) / F.col("_chunks")).cast("int")),
+    )
+    stats = stats.join(quantiles, key, "left").withColumn("_ends", F.array_distinct(ends)).drop("_q", "_chunks")
     side = F.broadcast(stats) if hot_keys <= MAX_BROADCAST_HOT_KEYS else stats
     tagged = df.join(side, key, "left")
-    ts_chunk = F.when(F.col("_w_ts").isNull(), F.lit(0)).otherwise(
-        F.floor((secs - F.col("_min_s")) / F.col("_w_ts"))
+    ts_chunk = F.when(F.col("_ends").isNull(), F.lit(0)).otherwise(
+        F.size(F.filter("_ends", lambda end: end < secs))
     )
     null_chunk = F.lit(NULL_CHUNK_BASE) + F.when(F.col("_w_tie").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(tie) - F.col("_min_t")) / F.col("_w_tie"))
     )
-    hot = F.col("_w_ts").isNotNull() | F.col("_w_tie").isNotNull()
+    hot = F.col("_ends").isNotNull() | F.col("_w_tie").isNotNull()
     tagged = (
         tagged.withColumn(HOT, F.coalesce(hot, F.lit(False)))
         .withColumn(
             CHUNK,
             F.when(~F.col(HOT), F.lit(0)).when(null_ts, null_chunk).otherwise(ts_chunk).cast("long"),
         )
-        .drop("_w_ts", "_min_s", "_w_tie", "_min_t")
+        .drop("_ends", "_w_tie", "_min_t")
     )
     return tagged, True

@@ -99,6 +99,23 @@ def repair_audit(collapsed: DataFrame) -> DataFrame:
     ).select("r.measure", "r.subscriptions")
 
 
+def _imputable():
+    """Whether a monthly plan lacks only its end, and whether it lacks only its start."""
+    monthly, start, end = is_monthly("frequency"), F.col("start_ts").isNotNull(), F.col("end_ts").isNotNull()
+    return monthly & start & ~end, monthly & end & ~start
+
+
+def imputation_audit(minmax: DataFrame) -> DataFrame:
+    """One row: subscriptions, imputed ends and starts, and how many were dropped or kept by :func:`impute_monthly_dates`."""
+    end_imputed, start_imputed = _imputable()
+    kept = end_imputed | start_imputed | (F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+    return minmax.agg(
+        F.count(F.lit(1)).alias("subscriptions"), F.count_if(end_imputed).alias("ends_imputed"),
+        F.count_if(start_imputed).alias("starts_imputed"), F.count_if(~F.coalesce(kept, F.lit(False))).alias("dropped"),
+        F.count_if(kept).alias("kept"),
+    )
+
+
 def impute_monthly_dates(minmax: DataFrame, days: int = IMPUTED_PERIOD_DAYS) -> DataFrame:
     """Fill a missing end or start of a monthly plan 30 days from the other, then drop what still lacks a date.
 
@@ -106,9 +123,7 @@ def impute_monthly_dates(minmax: DataFrame, days: int = IMPUTED_PERIOD_DAYS) ->
     :func:`retentio.operators.collapse.collapse_subscriptions_min_max`;
     the time of day is kept.
     """
-    monthly = is_monthly("frequency")
-    end_imputed = monthly & F.col("start_ts").isNotNull() & F.col("end_ts").isNull()
-    start_imputed = monthly & F.col("end_ts").isNotNull() & F.col("start_ts").isNull()
+    end_imputed, start_imputed = _imputable()
     out = (
         minmax.withColumn("end_imputed", end_imputed)
         .withColumn("start_imputed", start_imputed)

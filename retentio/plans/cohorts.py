@@ -26,7 +26,6 @@ from retentio.functions import (
     text_label,
 )
 from retentio.functions.labels import DEFAULT_PSP
-from retentio.operators.cleaning import clean_payment_lines
 from retentio.operators.joins import one_row_join
 from retentio.operators.months import expand_months
 from retentio.operators.ranking import top_per_group
@@ -55,9 +54,8 @@ _ATTRIBUTES = ["line_no", "subscription_id", "frequency", "txn_type", "payment_o
 CUSTOMER_MONTH_COLUMNS = ["customer_id", "month", "cohort", "month_index"] + _ATTRIBUTES
 
 
-# Packing of the order key (order day, line number) into one long: line numbers
-# must lie in [0, LINE_RANGE); days are counted from 0001-01-01 (at most 3.7 million).
-LINE_RANGE = 10 ** 12
+# Packing of the order key: days from 0001-01-01 times this, plus the line number, in a decimal of 38 digits.
+_LINE_RANGE = "10000000000000000000"
 _DAY_ORIGIN = "0001-01-01"
 
 
@@ -68,46 +66,23 @@ def customer_months(clean_lines: DataFrame) -> DataFrame:
     earliest order, then the lowest ``line_no``; exported copies and
     overlaps never add rows. ``month_index`` counts months from the cohort.
 
-    Order dates of cleaned lines are whole days, so when line numbers fit
-    (checked with one small aggregate) the order key packs into a single
-    long: the winning line of each customer-month is then found with a hash
-    aggregation over three longs, and its attributes are fetched by
-    ``line_no``, a unique and well-spread key. Otherwise the winning line is
-    the minimum of a struct, which Spark aggregates by sorting.
+    Order day and line number make one decimal, of which every non-negative
+    line number fits, so the winning line of a customer-month is found by a
+    hash aggregation; its attributes are fetched by ``line_no``, a unique key.
     """
     cohorts = clean_lines.groupBy("customer_id").agg(month_floor(F.min("start_ts")).alias("cohort"))
-    bounds = clean_lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
-    packable = bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] < LINE_RANGE)
-    if packable:
-        day = F.datediff(F.col("start_ts").cast("date"), F.lit(_DAY_ORIGIN).cast("date")).cast("long")
-        keyed = clean_lines.select(
-            "customer_id", "start_ts", "end_ts", (day * F.lit(LINE_RANGE) + F.col("line_no")).alias("_key")
-        )
-        winners = (
-            expand_months(keyed)
-            .groupBy("customer_id", "month")
-            .agg(F.min("_key").alias("_key"))
-            .select("customer_id", "month", F.pmod(F.col("_key"), F.lit(LINE_RANGE)).alias("line_no"))
-        )
-        attrs = clean_lines.select(*_ATTRIBUTES)
-        months = winners.join(attrs, "line_no").select(
-            "customer_id", "month", F.struct(*[F.col(c) for c in _ATTRIBUTES]).alias("_first")
-        )
-    else:
-        months = (
-            expand_months(clean_lines.select("customer_id", "start_ts", "end_ts", *_ATTRIBUTES))
-            .groupBy("customer_id", "month")
-            .agg(F.min(F.struct("start_ts", *_ATTRIBUTES)).alias("_first"))
-        )
-    return months.join(cohorts, "customer_id").select(
-        "customer_id", "month", "cohort",
-        month_index("month", "cohort").alias("month_index"),
-        *[F.col(f"_first.{c}").alias(c) for c in _ATTRIBUTES],
+    day = F.datediff(F.col("start_ts").cast("date"), F.lit(_DAY_ORIGIN).cast("date"))
+    wide = F.lit(_LINE_RANGE).cast("decimal(20,0)")
+    key = (day.cast("decimal(8,0)") * wide + F.col("line_no").cast("decimal(19,0)")).cast("decimal(38,0)")
+    winners = (
+        expand_months(clean_lines.select("customer_id", "start_ts", "end_ts", key.alias("_key")))
+        .groupBy("customer_id", "month")
+        .agg(F.min("_key").alias("_key"))
+        .select("customer_id", "month", (F.col("_key") % wide).cast("long").alias("line_no"))
+    )
+    return winners.join(clean_lines.select(*_ATTRIBUTES), "line_no").join(cohorts, "customer_id").select(
+        "customer_id", "month", "cohort", month_index("month", "cohort").alias("month_index"), *_ATTRIBUTES
     )
-
-
-def customer_months_from_payments(payments: DataFrame) -> DataFrame:
-    return customer_months(clean_payment_lines(payments))
 
 
 def _cells(counts: DataFrame, keys) -> DataFrame:
@@ -135,6 +110,20 @@ def cohort_retention(months: DataFrame) -> DataFrame:
     return _cells(counts, ["cohort"]).select(*CELL_COLUMNS).orderBy("cohort", "month_index")
 
 
+def cohort_retention_of_lines(clean_lines: DataFrame) -> DataFrame:
+    """:func:`cohort_retention` straight from cleaned lines, in one scan and without a join.
+
+    Each line is expanded to its months beside its order month; a customer's
+    first order month and set of months come from one aggregation, and the set
+    holds each calendar month once however many lines cover it.
+    """
+    lines = clean_lines.select("customer_id", "start_ts", "end_ts", month_floor("start_ts").alias("order_month"))
+    months = expand_months(lines, keep_empty=True)
+    customers = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort"), F.collect_set("month").alias("months"))
+    active = customers.select("cohort", F.explode("months").alias("month"))
+    return cohort_retention(active.select("cohort", month_index("month", "cohort").alias("month_index")))
+
+
 def segment_values(months: DataFrame, dimensions=SEGMENT_DIMENSIONS) -> DataFrame:
     """Unpivot customer months into ``(dimension, value)`` rows; null values form no segment."""
     values = {
@@ -300,8 +289,8 @@ def revenue_quartile_retention(months: DataFrame, at: int = 12) -> DataFrame:
         rows.withColumn("quartile", quartile)
         .groupBy("quartile")
         .agg(
-            F.count_distinct(F.when(F.col("month_index") == 0, F.col("customer_id"))).alias("customers_m0"),
-            F.count_distinct(F.when(F.col("month_index") == at, F.col("customer_id"))).alias(f"customers_m{at}"),
+            F.count_if(F.col("month_index") == 0).alias("customers_m0"),
+            F.count_if(F.col("month_index") == at).alias(f"customers_m{at}"),
             F.avg(F.coalesce(F.col("revenue"), F.lit(0))).cast("double").alias("mean_revenue"),
         )
         .where(F.col("customers_m0") > 0)

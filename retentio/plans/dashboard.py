@@ -128,6 +128,12 @@ def segment_curve_chart(segment_cells: DataFrame, up_to=None) -> DataFrame:
     return pooled_segment_curve(segment_cells, up_to=up_to, min_points=CHART_MIN_POINTS)
 
 
+def origin_curve(origin_cells: DataFrame) -> DataFrame:
+    """The pooled curve of every payment origin that has a cell, not only of the largest."""
+    every = pooled_segment_curve(origin_cells, k=origin_cells.select("value").distinct().count())
+    return every.drop("dimension").withColumnRenamed("value", "payment_origin")
+
+
 def weighted_segment_curve(segment_cells: DataFrame, min_size: int = MIN_CURVE_SIZE,
                            horizon: int = HORIZON) -> DataFrame:
     """Size-weighted rate per value over the cohorts present each month, 2 decimals.

@@ -182,6 +182,37 @@ def monthly_plan_profile(states: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+CHURN_SPLITS = ("early", "month_2", "monthly_plan")
+
+
+def churn_group_sizes(ledger: DataFrame, early: int = EARLY_TENURE) -> DataFrame:
+    """Journeys and distinct customers on each side of three churn splits; all six groups are present.
+
+    ``early`` parts journeys of tenure up to ``early`` from longer ones, ``month_2``
+    those that end exactly there from longer ones, and ``monthly_plan`` is
+    ``early`` among journeys that start with a monthly plan in any case.
+    """
+    first = F.struct("start_ts", "subscription_id", "frequency")
+    per_journey = ledger.groupBy("customer_id", "journey_no").agg(
+        F.max("month_index").alias("tenure"), F.min(F.when(F.col("month_index") == 0, first)).alias("_first")
+    )
+    group = _early_groups(early=early)
+    groups = {
+        "early": group,
+        "month_2": F.when(F.col("tenure") >= early, F.when(F.col("tenure") == early, "churner").otherwise("retained")),
+        "monthly_plan": F.when(F.lower("_first.frequency") == EXACT_MONTHLY, group),
+    }
+    sides = F.explode(F.array(*[F.struct(F.lit(s).alias("split"), groups[s].alias("churn_group")) for s in CHURN_SPLITS]))
+    sizes = (
+        per_journey.select("customer_id", sides.alias("_s"))
+        .groupBy("_s.split", "_s.churn_group")
+        .agg(F.count(F.lit(1)).alias("journeys"), F.count_distinct("customer_id").alias("customers"))
+    )
+    names = [(s, g) for s in CHURN_SPLITS for g in ("churner", "retained")]
+    every = ledger.sparkSession.createDataFrame(names, "split string, churn_group string")
+    return every.join(sizes, ["split", "churn_group"], "left").na.fill(0, ["journeys", "customers"])
+
+
 LOYALTY_ATTRIBUTES = ("offer_name", "frequency", "payment_origin", "psp", "source")
 TENURE_GROUPS = ("early", "standard", "loyal")
 

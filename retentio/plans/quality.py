@@ -91,7 +91,7 @@ def invalid_date_summary(payments: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("monthly_subscriptions"),
             F.count_if("invalid").alias("invalid"),
-            F.sum(F.when(F.col("invalid"), F.col("_lines")).otherwise(F.lit(0))).cast("long").alias("invalid_lines"),
+            F.coalesce(F.sum(F.when(F.col("invalid"), F.col("_lines"))), F.lit(0)).cast("long").alias("invalid_lines"),
         )
         .select(
             "monthly_subscriptions", "invalid",

@@ -16,7 +16,6 @@ from retentio.operators.ledger import journey_ledger
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.repair import repair_audit, repair_subscription_dates
 from retentio.plans import cohorts, journeys, quality
-from retentio.plans.dashboard import retention_curve
 from retentio.sources.files import read_report, write_report
 from retentio.sources.storage import cut_lineage
 
@@ -70,21 +69,16 @@ def report_table_counts(tables: dict) -> DataFrame:
     return out
 
 
-def dashboard_views(tables: dict) -> dict:
-    """Curves the dashboard serves from a loaded report."""
-    return {"retention_curve": retention_curve(tables["cohort_retention"])}
-
-
 def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> DataFrame:
     """Coupons, dedupe, collapse, date repair, journeys and ledger; writes retention, segments and loyalty.
 
-    Returns journey retention. The journeys and the ledger are materialised
-    once and shared by every output.
+    Returns journey retention. The journeys are stored once; each output expands
+    only the columns it needs to months.
     """
     lines = join_coupons(dedupe_payment_lines(payments), coupons)
     subs = repair_subscription_dates(collapse_subscriptions(lines))
     js = journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id"))
-    ledger = cut_lineage(journey_ledger(js))
+    ledger = journey_ledger(cut_lineage(js))
     states = cut_lineage(journeys.journey_states(ledger))
     retention = journeys.journey_retention(ledger)
     write_report(
@@ -103,8 +97,8 @@ def early_churn_report(payments: DataFrame, out_dir: str) -> DataFrame:
     """Early-churn profile of repaired journeys; writes the repair audit and the ledger with repair methods."""
     collapsed = cut_lineage(collapse_subscriptions(dedupe_payment_lines(payments)))
     js = journeys_by_frequency(repair_subscription_dates(collapsed), key_bound=rows_per_key(payments, "customer_id"))
-    ledger = cut_lineage(journey_ledger(js))
-    write_report({"repair_audit": repair_audit(collapsed), "journey_ledger": ledger}, out_dir)
+    written = write_report({"repair_audit": repair_audit(collapsed), "journey_ledger": journey_ledger(js)}, out_dir)
+    ledger = payments.sparkSession.read.parquet(written["journey_ledger"])
     return journeys.early_churn_profile(journeys.journey_states(ledger))
 
 

@@ -122,13 +122,9 @@ def test_empty_input_gives_empty_tables(spark):
     assert F is not None
 
 
-def test_customer_months_fallback_matches_packed_path(spark, payments):
-    """Line numbers beyond the packing range take the struct path and give the same months."""
-    from retentio.plans.cohorts import LINE_RANGE
-
-    packed = customer_months(clean_payment_lines(payments))
-    shifted = payments.withColumn("line_no", F.col("line_no") + F.lit(LINE_RANGE))
-    fallback = customer_months(clean_payment_lines(shifted)).withColumn(
-        "line_no", F.col("line_no") - F.lit(LINE_RANGE)
-    )
-    assert sorted(packed.collect()) == sorted(fallback.collect())
+def test_customer_months_do_not_depend_on_the_size_of_line_numbers(spark, payments):
+    offset = 10**18
+    low = customer_months(clean_payment_lines(payments))
+    shifted = payments.withColumn("line_no", F.col("line_no") + F.lit(offset))
+    high = customer_months(clean_payment_lines(shifted)).withColumn("line_no", F.col("line_no") - F.lit(offset))
+    assert sorted(low.collect()) == sorted(high.collect())
