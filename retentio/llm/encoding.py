@@ -1,6 +1,6 @@
 """Token ids of whole texts, encoded word by word with a memory of the words met before."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ SEPARATOR = "\x01"
 WORDS_PER_CALL = 200
 # Words remembered in one Python worker, up to twice as many for a while; about 80 MB.
 MAX_WORDS = 200_000
-# Characters split at a time; a longer text is split on its own.
-CHARS_PER_STEP = 1 << 20
+# Bytes of text split at a time; a longer text is split on its own.
+BYTES_PER_STEP = 1 << 20
 
 
 class WordEncoder:
@@ -46,21 +46,19 @@ class WordEncoder:
                 self.words[word] = raw[start:end]
                 start = end + ids.itemsize
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as bytes; none for null and blank texts."""
-        part, size = [], 0
-        for text in texts:
-            if part and size + len(text or "") > CHARS_PER_STEP:
-                yield from self._encode(part)
-                part, size = [], 0
-            part.append(text)
-            size += len(text or "")
-        yield from self._encode(part)
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, done = 0, 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(ends, done + BYTES_PER_STEP, side="right")))
+            yield from self._encode(texts[start:stop])
+            start, done = stop, ends[stop - 1]
 
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        split = pc.ascii_split_whitespace(pa.array(texts, type=pa.large_string()).fill_null(""))
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > MAX_WORDS:
             # Words that are met again move on; the others are forgotten the next time.
             self.older, self.words = self.words, {}

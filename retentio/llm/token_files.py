@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,6 +29,10 @@ SEGMENT_SCHEMA = (
     "part int, segment int, doc_ids binary, lengths binary, n_ids bigint, "
     "chunks array<binary>, continues array<binary>, ranks array<binary>"
 )
+SEGMENT = pa.schema({
+    "part": pa.int32(), "segment": pa.int32(), "doc_ids": pa.binary(), "lengths": pa.binary(), "n_ids": pa.int64(),
+    "chunks": pa.list_(pa.binary()), "continues": pa.list_(pa.binary()), "ranks": pa.list_(pa.binary()),
+})
 
 
 @dataclass
@@ -94,22 +99,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     leaves nothing behind.
     """
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         number, part, held, doc_ids, size = 0, 0, [], [], 0
 
-        def close() -> pd.DataFrame:
+        def close() -> pa.RecordBatch:
             codes = AddressableCodes.encode(np.frombuffer(b"".join(held), dtype="<u4"))
             as_bytes = lambda arrays: [a.tobytes() for a in arrays]
-            return pd.DataFrame([{
+            return pa.RecordBatch.from_pylist([{
                 "part": part, "segment": number, "doc_ids": np.array(doc_ids, dtype="<i8").tobytes(),
                 "lengths": np.array([len(h) // 4 for h in held], dtype="<i8").tobytes(), "n_ids": size,
                 "chunks": as_bytes(codes.chunks), "continues": as_bytes(codes.continues), "ranks": as_bytes(codes.ranks),
-            }])
+            }], schema=SEGMENT)
 
         for batch in batches:
-            part = int(batch["part"].iloc[0]) if len(batch) else part
-            for doc_id, ids in zip(batch["doc_id"].tolist(), encoder.encode(batch["text"])):
+            part = batch["part"][0].as_py() if len(batch) else part
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 held.append(ids + end)
                 doc_ids.append(doc_id)
                 size += len(held[-1]) // 4
@@ -121,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.withColumn("part", F.spark_partition_id()).mapInPandas(segments, SEGMENT_SCHEMA).write.parquet(path)
+    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
 
 
 # Stands for a missing document id in the files.

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,7 +26,7 @@ def _ids(path, text):
 
 
 def test_word_encoder_equals_the_tokenizer(path):
-    assert [np.frombuffer(i, "<u4").tolist() + [1] for i in WordEncoder(path).encode(TEXTS)] == [_ids(path, t) for t in TEXTS]
+    assert [np.frombuffer(i, "<u4").tolist() + [1] for i in WordEncoder(path).encode(pa.array(TEXTS))] == [_ids(path, t) for t in TEXTS]
 
 
 def test_addressable_codes_give_any_id():
