@@ -15,14 +15,14 @@ from retentio.operators import cleaning, collapse, journeys as journey_ops, over
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.ledger import journey_ledger as build_journey_ledger, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
-from retentio.plans import cohorts, dashboard, journeys, quality, reports, upgrades, winback
+from retentio.plans import cohorts, coupons, dashboard, journeys, movements, quality, reports, upgrades, winback
 from retentio.plans.subscriptions import (
     deduped_subscriptions,
     part_repaired_subscriptions,
     repaired_subscriptions,
     text_dated_subscriptions,
 )
-from retentio.sources.files import write_csv
+from retentio.sources.files import read_coupons_csv, read_transactions_csv, write_csv
 from retentio.sources.storage import cut_lineage, new_run_dir
 from retentio.sources.tables import load_coupons, load_payments, load_reexports
 
@@ -91,6 +91,15 @@ def payment_lines_with_coupons(spark, data_dir):
     return cleaning.join_coupons(_payments(spark, data_dir), load_coupons(spark, data_dir))
 
 
+def csv_intake(spark, payments_csv: str, coupons_csv: str, cells_path: str, encoding: str = "utf-8",
+               order_column: str | None = "line_no"):
+    """Payment lines of a CSV export with their coupons; writes the cohort cells of the export to ``cells_path``."""
+    lines = read_transactions_csv(spark, payments_csv, encoding, order_column)
+    cells = cohorts.cohort_retention_of_lines(cleaning.clean_payment_lines(lines))
+    cells.write.parquet(cells_path)
+    return cleaning.join_coupons(lines, read_coupons_csv(spark, coupons_csv, encoding))
+
+
 def clean_payment_lines(spark, data_dir):
     """Lines with a customer and both part dates, for the cohort model."""
     return cleaning.clean_payment_lines(_payments(spark, data_dir))
@@ -466,6 +475,16 @@ def imputation_audit(spark, data_dir):
     return repair.imputation_audit(collapse.collapse_subscriptions_min_max(_payments(spark, data_dir)))
 
 
+def subscriber_movements(spark, data_dir):
+    """Subscribers and monthly revenue won, won back, raised, lowered and lost in each calendar month."""
+    return movements.subscriber_movements(_ledger(spark, data_dir))
+
+
+def coupon_loyalty_report(spark, data_dir):
+    """Journeys won by each coupon: how many churned early or stayed, and how many used it outside its validity."""
+    return coupons.coupon_loyalty(_journeys(spark, data_dir), load_coupons(spark, data_dir))
+
+
 def overlapping_subscriptions(spark, data_dir):
     """Customers who pay for several subscriptions at once, with the days paid twice."""
     return overlaps.overlapping_subscriptions(repaired_subscriptions(_payments(spark, data_dir)))

@@ -114,16 +114,16 @@ def journeys_fixed_gap(collapsed: DataFrame, gap: int = FIXED_GAP_DAYS,
 TENURE_ATTRIBUTES = ["offer_name", "frequency", "psp", "payment_origin", "source", "medium", "campaign"]
 
 
-def journey_tenure(journeys: DataFrame) -> DataFrame:
+def journey_tenure(journeys: DataFrame, attributes: list[str] = TENURE_ATTRIBUTES) -> DataFrame:
     """One row per journey, its tenure computed without monthly expansion.
 
     ``tenure`` is the largest month index of an expiry in the journey,
     counted from the journey's start month (negative when expiries lie
-    before the order). Attributes are those of the journey's first
+    before the order). ``attributes`` are those of the journey's first
     subscription. One partial aggregation per journey; no window.
     """
     first = F.max_by(
-        F.struct(*[F.col(a) for a in TENURE_ATTRIBUTES]), F.col("is_new_journey").cast("int")
+        F.struct(*[F.col(a) for a in attributes]), F.col("is_new_journey").cast("int")
     )
     agg = journeys.groupBy("customer_id", "journey_no").agg(
         F.max("journey_id").alias("journey_id"),
@@ -136,7 +136,7 @@ def journey_tenure(journeys: DataFrame) -> DataFrame:
         "customer_id", "journey_no", "journey_id", "journey_start_ts",
         month_index("_last_end", "journey_start_ts").alias("tenure"),
         "subscriptions",
-        *[F.col(f"_first.{a}").alias(a) for a in TENURE_ATTRIBUTES],
+        *[F.col(f"_first.{a}").alias(a) for a in attributes],
     )
 
 
