@@ -9,13 +9,12 @@ Cohort cells need only two facts per customer, both additive:
 
 A line is *live* once its original has arrived and while its newest version
 is not a withdrawal, and *cleaned* when it has a customer and both part
-dates. A streaming aggregation keyed by ``line_no`` keeps every version of
-each line in Spark's state store (a handful per line), each tagged with the
-timestamp of the micro-batch that brought it. In update mode a batch emits
-the lines it touched; array functions then give, per line, the newest
-version before this batch and the newest version now, all on the JVM. Each
-micro-batch turns those pairs into ``-1``/``+1`` deltas of ``cover`` and
-``starts`` and appends them under its batch id.
+dates. The stream itself keeps no state: each micro-batch stores the line
+versions it brought under its batch id, in blocks of line numbers. Of the
+lines it touches it then reads all versions, from their blocks only; those
+with a lower batch id give the line before this batch, all of them the line
+now. Each micro-batch turns those pairs into ``-1``/``+1`` deltas of
+``cover`` and ``starts`` and appends them under its batch id.
 
 Only the customers touched by a batch can change their cells. For them the
 batch reads their summed counts before and after the batch (at most one row
@@ -32,7 +31,7 @@ interval must stay the same for a table folder.
 
 Every write goes to a folder named after the batch id and overwrites it, so
 a replayed batch after a failure neither loses nor doubles anything; the
-state store and the source offsets live in the checkpoint folder. No line
+source offsets live in the checkpoint folder. No line
 is dropped for lateness: there is no watermark.
 """
 
@@ -49,6 +48,12 @@ from retentio.sources.schemas import PAYMENTS_SCHEMA, REEXPORTS_SCHEMA
 
 # Columns of a line version that the cells depend on.
 _TRACKED = ["customer_id", "start_year", "start_month", "start_day", "end_year", "end_month", "end_day"]
+_VERSION_SCHEMA = (
+    "line_no bigint, revision int, resent int, change_kind string, customer_id bigint, start_year int, start_month int, "
+    "start_day int, end_year int, end_month int, end_day int, batch_id bigint, block bigint"
+)
+# Line numbers in one block of stored versions.
+LINES_PER_BLOCK = 50_000_000
 # Micro-batches between two snapshots of the summed counts and cells.
 COMPACT_EVERY = 50
 # Keys of the three summed tables kept by deltas, and their signed rows' schema.
@@ -80,22 +85,25 @@ def _version_stream(spark: SparkSession, payments_path: str, reexports_path: str
     return original.unionByName(resent)
 
 
-def _line_versions(versions: DataFrame) -> DataFrame:
-    """Streaming aggregation: every version of each line, tagged with its micro-batch time."""
-    tagged = versions.withColumn("arrival", F.current_timestamp())
-    return tagged.groupBy("line_no").agg(
-        F.collect_list(F.struct("revision", "resent", "arrival", "change_kind", *_TRACKED)).alias("versions")
+def _touched_lines(batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Store the versions that a batch brings; return the lines it touches with all their versions so far."""
+    spark, root = batch.sparkSession, _folder(table_dir, "line_versions")
+    blocks = batch.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+    blocks.write.mode("overwrite").partitionBy("block").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    stored = spark.read.schema(_VERSION_SCHEMA).parquet(root)
+    touched = stored.where(F.col("batch_id") == batch_id).select("block", "line_no").distinct()
+    seen = stored.where(F.col("batch_id") <= batch_id).join(touched, ["block", "line_no"], "left_semi")
+    return seen.groupBy("line_no").agg(
+        F.collect_set(F.struct("revision", "resent", "batch_id", "change_kind", *_TRACKED)).alias("versions")
     )
 
 
-def _changes(lines: DataFrame) -> DataFrame:
-    """Per touched line: liveness and tracked values before this batch (``old_``) and now (``new_``).
+def _changes(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Per touched line: liveness and tracked values before batch ``batch_id`` (``old_``) and now (``new_``).
 
-    The newest version is the largest ``(revision, resent)``; versions that
-    arrived before the latest arrival time are those seen by earlier batches.
+    The newest version is the largest ``(revision, resent)``.
     """
-    latest = F.array_max(F.transform("versions", lambda v: v["arrival"]))
-    earlier = F.filter("versions", lambda v: v["arrival"] < latest)
+    earlier = F.filter("versions", lambda v: v["batch_id"] < batch_id)
     old_best, new_best = F.array_max(earlier), F.array_max("versions")
     old_orig = F.exists(earlier, lambda v: v["resent"] == 0)
     new_orig = F.exists("versions", lambda v: v["resent"] == 0)
@@ -146,7 +154,10 @@ def _snapshot_at_or_before(batch_id: int, every: int) -> int:
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        # Only an absent folder means that there is nothing yet; a damaged one is an error.
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -267,12 +278,12 @@ def start_cohort_cells(spark: SparkSession, payments_path: str, reexports_path:
     ``compact_every`` is the number of micro-batches between snapshots; keep
     it the same for every run on one ``table_dir``.
     """
-    lines = _line_versions(_version_stream(spark, payments_path, reexports_path, max_files))
-    writer = (
-        lines.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: _apply_batch(_changes(df), batch_id, table_dir, compact_every))
-    )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = _touched_lines(batch, batch_id, table_dir)
+        _apply_batch(_changes(lines, batch_id), batch_id, table_dir, compact_every)
+
+    versions = _version_stream(spark, payments_path, reexports_path, max_files)
+    writer = versions.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

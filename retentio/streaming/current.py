@@ -1,16 +1,14 @@
 """Keep the current payments table, and the cohort cells built on it, up to date from streams.
 
 The export and its re-deliveries are read as file streams, in any order of
-arrival. A streaming aggregation keyed by ``line_no`` keeps, in Spark's
-checkpointed state store, the newest version of every line (highest
-revision; a re-delivery wins a tie with the original) and whether the
-original line has arrived. In update mode each micro-batch emits the new
-state of the lines it touched, and ``foreachBatch`` upserts them into the
-current table: the batch's states are written to a folder named after the
-batch id, overwriting it if the batch is replayed, so a stop and restart
-at any point neither loses nor doubles a line. The table's current view is
-the latest state of each line over all batches, without lines whose
-newest version withdraws them or whose original has not arrived yet.
+arrival. The stream keeps no state: each micro-batch stores the line versions
+it brought in a folder named after the batch id, overwriting it if the batch
+is replayed, so a stop and restart at any point neither loses nor doubles a
+line. Every version is stored once, so readers read as much as has arrived,
+however many batches brought it. They take the newest version of each line
+(highest revision; a re-delivery wins a tie with the original) and leave out
+lines whose newest version withdraws them or whose original has not arrived
+yet.
 
 No line is ever dropped for lateness: there is no watermark, because a
 re-delivery may come years after its line.
@@ -48,27 +46,15 @@ def _line_states(versions: DataFrame) -> DataFrame:
     )
 
 
-def _states_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "line_states")
-
-
-def _write_states(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    target = os.path.join(_states_dir(table_dir), f"batch_id={batch_id}")
-    batch.select(
-        "line_no", *[F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS],
-        F.col("v.revision").alias("revision"), F.col("v.change_kind").alias("change_kind"),
-        (F.col("_first_source") == 0).alias("has_original"),
-    ).write.mode("overwrite").parquet(target)
+def _versions_dir(table_dir: str) -> str:
+    return os.path.join(table_dir, "line_versions")
 
 
 def read_current_payments(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current payments table: latest state of each line, live lines only."""
-    states = spark.read.parquet(_states_dir(table_dir))
-    latest = states.groupBy("line_no").agg(
-        F.max_by(F.struct(*_VALUE_COLUMNS, "revision", "change_kind", "has_original"), "batch_id").alias("s")
-    )
-    return latest.where(F.col("s.has_original") & (F.col("s.change_kind") != F.lit(DELETE_KIND))).select(
-        "line_no", *[F.col(f"s.{c}").alias(c) for c in _VALUE_COLUMNS], F.col("s.revision").alias("revision")
+    """The current payments table: newest version of each line, live lines only."""
+    latest = _line_states(spark.read.parquet(_versions_dir(table_dir)))
+    return latest.where((F.col("_first_source") == 0) & (F.col("v.change_kind") != F.lit(DELETE_KIND))).select(
+        "line_no", *[F.col(f"v.{c}").alias(c) for c in _VALUE_COLUMNS], F.col("v.revision").alias("revision")
     )
 
 
@@ -97,23 +83,22 @@ def _read_streams(spark: SparkSession, payments_path: str, reexports_path: str,
 def start_current_payments(spark: SparkSession, payments_path: str, reexports_path: str, table_dir: str,
                            checkpoint_dir: str, available_now: bool = True, max_files: int | None = None,
                            on_batch=None):
-    """Start the stream that upserts newest line versions into ``table_dir``; returns the running query.
+    """Start the stream that adds line versions to ``table_dir``; returns the running query.
 
-    ``on_batch(spark, batch_id)`` runs after each batch's upsert, for
+    ``on_batch(spark, batch_id)`` runs after each batch is stored, for
     tables derived from the current payments.
     """
     payments, reexports = _read_streams(spark, payments_path, reexports_path, max_files)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_states(batch, batch_id, table_dir)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(_versions_dir(table_dir), f"batch_id={batch_id}"))
         if on_batch is not None:
             on_batch(batch.sparkSession, batch_id)
 
     writer = (
-        _line_states(_versions(payments, reexports))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
+        _versions(payments, reexports)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(store)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
