@@ -20,6 +20,8 @@ GROUPS = 24
 MAX_PRICING_ROUNDS = 400
 # Each length's pieces are numbered in so many lots, so that a very common length is no single task.
 LOTS = 1024
+# Bits for the number of a piece among those of its length; the length takes those above.
+NUMBER_BITS = 48
 PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})
 
 
@@ -193,17 +195,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = PackingPlan(counts, capacity).slots()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts = {length: group for length, group in slots.groupby("length")}
+        # Length and number in one integer, in the order of the slots.
+        key = lambda length, number: (length.to_numpy(dtype=np.int64) << NUMBER_BITS) + number.to_numpy(dtype=np.int64)
+        starts = key(slots["length"], slots["first"])
         for batch in batches:
-            parts = []
-            for length, rows in batch.groupby("length"):
-                group = starts[length]
-                at = np.searchsorted(group["first"].to_numpy(), rows["number"].to_numpy(), side="right") - 1
-                slot = group.iloc[at]
-                sequence = slot["sequence"].to_numpy() + rows["number"].to_numpy() - slot["first"].to_numpy()
-                parts.append(rows.drop(columns="number").assign(sequence_id=sequence, offset=slot["offset"].to_numpy()))
-            if parts:
-                yield pd.concat(parts)
+            slot = slots.iloc[np.searchsorted(starts, key(batch["length"], batch["number"]), side="right") - 1]
+            sequence = slot["sequence"].to_numpy() + batch["number"].to_numpy() - slot["first"].to_numpy()
+            yield batch.drop(columns="number").assign(sequence_id=sequence, offset=slot["offset"].to_numpy())
 
     kept = ranked.select(*pieces.columns, (F.col("rank") + F.col("lot_first")).alias("number"))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
