@@ -58,11 +58,14 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFr
     frequency = index.groupBy("term").agg(F.count("*").alias("n"))
     by_rarity = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "place")
     ranked = materialise(phrases.join(frequency, "term", "left").withColumn("rank", F.row_number().over(by_rarity)))
-    anchors = ranked.where(F.col("rank") <= (RAREST if slack == 0 else 1)).drop("n")
+    looked_up = RAREST if slack == 0 else 1
+    anchors = ranked.where(F.col("rank") <= looked_up).drop("n")
+    # One bit per term looked up: a row that repeats a text sets the same bits again.
+    seen = F.bit_or(F.expr("shiftleft(1, rank - 1)"))
     starts = (
         index.join(F.broadcast(anchors), "term").where(F.col("pos") >= F.col("place") - slack)
-        .groupBy("doc_id", "phrase", "length", (F.col("pos") - F.col("place")).alias("start")).agg(F.count("*").alias("n"))
-        .where(F.col("n") == F.least(F.col("length"), F.lit(RAREST if slack == 0 else 1))).drop("n")
+        .groupBy("doc_id", "phrase", "length", (F.col("pos") - F.col("place")).alias("start")).agg(seen.alias("seen"))
+        .where(F.col("seen") == F.expr(f"shiftleft(1, least(length, {looked_up})) - 1")).drop("seen")
     )
     starts = materialise(starts)
     wanted = starts.join(F.broadcast(ranked.select("phrase", "place", "term")), "phrase")

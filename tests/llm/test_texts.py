@@ -40,6 +40,8 @@ def test_contamination_equals_a_scan_of_all_places(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in contamination.find_contamination(table, benchmark).collect()}
     assert got == want
+    twice = contamination.find_contamination(table.union(table), benchmark)
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in twice.collect()} == want
     assert contamination.find_contamination(table.limit(0), benchmark).count() == 0
     assert {r.n_hit for r in contamination.find_contamination(table, benchmark.limit(0)).collect()} == {0}
 
