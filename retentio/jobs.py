@@ -15,7 +15,7 @@ from retentio.operators import cleaning, collapse, journeys as journey_ops, over
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.ledger import journey_ledger as build_journey_ledger, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
-from retentio.plans import cohorts, coupons, dashboard, journeys, movements, quality, reports, upgrades, winback
+from retentio.plans import churn_scores, cohorts, coupons, dashboard, journeys, movements, quality, reports, upgrades, winback
 from retentio.plans.subscriptions import (
     deduped_subscriptions,
     part_repaired_subscriptions,
@@ -320,6 +320,12 @@ def journey_tenure(spark, data_dir):
     return journey_ops.journey_tenure(_journeys(spark, data_dir))
 
 
+def early_churn_scores(spark, data_dir, cutoff: str = "2024-01-01"):
+    """Chance of each recent journey to end within its first months, learned from earlier journeys."""
+    starts = churn_scores.journeys_at_start(_journeys(spark, data_dir), _payments(spark, data_dir))
+    return churn_scores.early_churn_scores(_shared(starts), cutoff)
+
+
 def journey_tenure_distribution(spark, data_dir):
     """Journeys per tenure month, overall and per initial offer, with the surviving share."""
     return journeys.tenure_distribution(journey_ops.journey_tenure(_journeys(spark, data_dir)))
