@@ -24,3 +24,10 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
         kept = materialise(stage(spark, kept, str(tmp_path)))
         assert kept.columns == docs.columns, name
     assert {r.text for r in kept.where("doc_id = 44").collect()} == {texts[44].removeprefix(passage + "\n")}
+
+
+def test_near_duplicates_without_an_id_stay(spark, tmp_path):
+    rows = [(None, "a b c d"), (None, "e f g h"), (3, "a b c d"), (3, "a b c d"), (5, "a b c d"), (6, "e f g h"), (6, "a b c d"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 3, 3, 6, 6, 7]
