@@ -30,16 +30,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = _conf(spark, CHECKPOINT_DIR_CONF)
-    if not root:
-        # Only when the session names no checkpoint folder: fall back to the
-        # warehouse location, which a cluster also keeps on shared storage.
-        warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-        root = os.path.join(warehouse, "_retentio_checkpoints")
+    root = _conf(spark, CHECKPOINT_DIR_CONF) or _fallback_root(spark)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
+def _fallback_root(spark: SparkSession) -> str:
+    """Where checkpoints go when the session names no folder.
+
+    That is the cluster's default file system where it is a shared one. Else it
+    is the warehouse, which is right for a single machine only.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    default = hadoop.get("fs.defaultFS") or "file:///"
+    if not default.startswith("file:"):
+        return f"{default.rstrip('/')}/tmp/retentio-checkpoints"
+    return os.path.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "_retentio_checkpoints")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which report jobs write their tables."""
     configured = _conf(spark, OUTPUT_DIR_CONF)

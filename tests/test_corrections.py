@@ -14,6 +14,7 @@ from retentio.operators.repair import imputation_audit
 from retentio.plans.dashboard import origin_curve
 from retentio.plans.journeys import churn_group_sizes
 from retentio.plans.quality import invalid_date_summary
+from retentio.sources import storage
 from retentio.sources.files import read_report, write_csv
 from retentio.sources.schemas import PAYMENTS_SCHEMA
 
@@ -93,3 +94,15 @@ def test_origin_curve_pools_all_cohorts(spark):
     found = {(r.payment_origin, r.month_index): (r.rate_pct, r.base_customers, r.cohorts_present) for r in origin_curve(table).collect()}
     assert len(found) == 52
     assert (found["web", 0], found["web", 1], found["web", 2], found["kiosk", 1]) == ((100.0, 40, 2), (25.0, 40, 1), (None, 40, 0), (None, 12, 0))
+
+
+def test_checkpoints_fall_back_to_a_shared_file_system(spark):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    try:
+        hadoop.set("fs.defaultFS", "hdfs://names:8020/")
+        assert storage._fallback_root(spark) == "hdfs://names:8020/tmp/retentio-checkpoints"
+        hadoop.set("fs.defaultFS", "file:///")
+        assert storage._fallback_root(spark).endswith("_retentio_checkpoints")
+    finally:
+        hadoop.set("fs.defaultFS", before)
