@@ -1,7 +1,8 @@
 """Language of texts by cross-parsing entropy.
 
 A text is parsed greedily into the longest phrases that occur in a sample of
-each language. The language that needs the fewest phrases per character wins.
+each language. The language with the shortest description wins: its phrases,
+each at the bits that name a place in its sample.
 """
 
 import re
@@ -20,6 +21,8 @@ LETTER = re.compile(r"[^\W\d_]")
 SAMPLE_TEXTS = 400
 SAMPLE_STRETCH = 200
 SAMPLE_CHARS = 40_000
+# Bits of a phrase besides its place in the sample. With fewer, a sample of a few characters draws texts from well-sampled languages.
+PHRASE_BITS = 8
 # Characters parsed in a row; a longer text is parsed in as many stretches as it needs.
 STRETCH = 128
 CHARS_PER_STEP = 1 << 21
@@ -65,11 +68,13 @@ class LanguageModel:
     """Suffix automata of one sample per language, over one alphabet.
 
     ``symbols`` gives each code point its symbol: 0 for those in no sample, 1 for all but letters.
+    ``costs`` has what a phrase of each language counts, 1 for the largest sample.
     """
 
     languages: list[str]
     symbols: np.ndarray
     parsers: list[np.ndarray]
+    costs: np.ndarray
 
     @classmethod
     def fit(cls, samples: dict[str, str]) -> "LanguageModel":
@@ -79,14 +84,14 @@ class LanguageModel:
         symbols[[i for i in range(0x3000) if not chr(i).isalpha()]] = 1
         symbols[[ord(c) for c in letters]] = np.arange(2, len(letters) + 2)
         width, parsers = len(letters) + 2, []
-        # Samples of one size: a larger one would hold longer phrases of any language.
-        size = min(len(t) for t in samples.values()) if samples else 0
         for language in languages:
-            table = suffix_automaton(cls._coded(symbols, samples[language][:size]), width)
+            table = suffix_automaton(cls._coded(symbols, samples[language]), width)
             # Where a phrase ends, the next one starts with the same character; the lowest bit counts it.
             fresh = np.where(table[0] >= 0, table[0], 0) * 2 + 1
             parsers.append(np.where(table >= 0, table * 2, fresh).astype(np.int32))
-        return cls(languages, symbols, parsers)
+        # A larger sample holds longer phrases of any language, and its phrases cost more in return.
+        bits = np.log2([len(samples[language]) for language in languages]) + PHRASE_BITS
+        return cls(languages, symbols, parsers, bits / bits.max(initial=1))
 
     @staticmethod
     def _coded(symbols: np.ndarray, text: str) -> np.ndarray:
@@ -126,7 +131,7 @@ class LanguageModel:
         """``lang_pred, score`` and ``phrase_rate`` of each text; null and letterless texts are ``und`` with score 0.
 
         The score is the lead over the next best language: 0 for a tie, near 1 for a clear case.
-        The rate is of phrases begun after the first, per character, in the best language: high when none fits.
+        The rate is of phrases begun after the first, per character, in the language that needs the fewest: high when none fits.
         """
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "phrase_rate": 0.0}, index=texts.index)
         readable = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
@@ -137,12 +142,13 @@ class LanguageModel:
             stop = max(start + 1, int(np.searchsorted(sizes, done + CHARS_PER_STEP)))
             part = readable[start:stop]
             counts, chars = self.phrases([texts.iloc[i] for i in part])
-            best = counts.argmin(axis=1)
-            ranked = np.sort(counts, axis=1)
+            costs = counts * self.costs
+            best = costs.argmin(axis=1)
+            ranked = np.sort(costs, axis=1)
             lead = 1 - (ranked[:, 0] / ranked[:, 1]) ** 4 if ranked.shape[1] > 1 else np.ones(len(part))
             out.iloc[part, 0] = np.array(self.languages, dtype=object)[best]
             out.iloc[part, 1] = lead
-            out.iloc[part, 2] = (ranked[:, 0] - 1) / chars
+            out.iloc[part, 2] = (counts.min(axis=1) - 1) / chars
             start = stop
         return out
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pandas as pd
 
+import corpus_pipeline
 from retentio.llm import contamination, language, licences, toxicity
 from retentio.sources.tables import table_path
 
@@ -66,6 +67,15 @@ def test_languages_of_unseen_documents(spark, data_root):
     assert untaught.predict(pd.Series(["text"])).lang_pred.tolist() == ["und"]
 
 
+def test_a_language_with_one_short_text_takes_nothing_from_the_others(spark, data_root):
+    docs = spark.read.parquet(table_path(f"{data_root}/sf0.01", "documents")).select("doc_id", "text", "lang")
+    short = spark.createDataFrame([(-1, "ok then", "xx")], docs.schema)
+    model = language.fit_language_model(docs.where("doc_id % 4 != 2").union(short))
+    found = language.predict_languages(docs.where("doc_id % 4 = 2"), model).select("lang", "lang_pred", "phrase_rate").toPandas()
+    assert (found.lang == found.lang_pred).mean() > 0.95
+    assert "xx" in model.languages and (found.phrase_rate <= corpus_pipeline.MOST_PHRASES).mean() > 0.99
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = np.array([random.Random(1).randrange(3) for _ in range(60)])
     table = language.suffix_automaton(text, 3)
