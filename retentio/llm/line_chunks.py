@@ -13,6 +13,8 @@ LONG_LINE = 8
 DIVISOR = 4
 # Repeated lines go where this many words of them stand together.
 PASSAGE_WORDS = 50
+# Lines of nothing else are blank.
+BLANKS = " \t\r\u00a0\u3000"
 
 
 def _let(value, use):
@@ -24,47 +26,56 @@ def _blanks(text, blank: str):
     return F.length(text) - F.length(F.replace(text, F.lit(blank), F.lit("")))
 
 
+def _words(text):
+    """Parts between blanks."""
+    return _blanks(text, " ") + 1
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """Cut texts into chunks of lines: ``doc_id, version, first`` (line, from 1), ``n`` (lines), ``words`` (parts between blanks), ``chunk`` (text).
+    """Cut texts into chunks of lines: ``doc_id, version, first, lines`` and ``chunk`` (text).
 
+    Blank lines are passed over: ``first`` counts the others, from 1. ``lines``
+    has ``place`` (by the same count), ``line`` (of the text, from 1) and ``words`` of each line.
     Whether a chunk ends between two lines depends on these two alone, so an
     inserted or deleted line moves no other boundary.
     """
-    lines = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
-    facts = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), (_blanks(line, " ") + 1 >= LONG_LINE).alias("long")))
+    split = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("split"))
+    blank = lambda line: F.trim(line, F.lit(BLANKS)) == ""
+    numbers = F.filter(F.transform("split", lambda line, i: F.when(~blank(line), i + 1)), lambda i: i.isNotNull())
+    texts = split.select("doc_id", "version", F.filter("split", lambda line: ~blank(line)).alias("texts"), numbers.alias("numbers"))
+    facts = F.zip_with("texts", "numbers", lambda text, line: F.struct(line.alias("line"), _words(text).alias("words"), F.xxhash64(text).alias("hash")))
+    texts = texts.select("doc_id", "version", "texts", F.transform(facts, lambda f, i: F.struct((i + 1).alias("place"), f["line"].alias("line"), f["words"].alias("words"), f["hash"].alias("hash"))).alias("facts"))
 
     def ends(facts):
         # Pairs of neighbours; the last line is paired with null and always ends a chunk.
-        pairs = F.zip_with(facts, F.slice(facts, 2, F.size(facts)), lambda a, b: b.isNull() | a["long"] | b["long"] | (F.pmod(F.xxhash64(a["hash"], b["hash"]), F.lit(DIVISOR)) == 0))
+        long = lambda line: line["words"] >= LONG_LINE
+        pairs = F.zip_with(facts, F.slice(facts, 2, F.size(facts)), lambda a, b: b.isNull() | long(a) | long(b) | (F.pmod(F.xxhash64(a["hash"], b["hash"]), F.lit(DIVISOR)) == 0))
         return F.filter(F.transform(pairs, lambda ends, i: F.when(ends, i + 1)), lambda i: i.isNotNull())
 
-    spans = _let(_let(facts, ends), lambda ends: F.zip_with(F.concat(F.array(F.lit(0)), ends), ends, lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("n"))))
-    chunks = lines.select("doc_id", "version", "lines", F.explode(spans).alias("span")).where("span.n is not null")
-    text = F.array_join(F.slice("lines", F.col("span.first"), F.col("span.n")), "\n")
-    chunks = chunks.select("doc_id", "version", "span.first", "span.n", text.alias("chunk"))
-    words = F.when(F.trim("chunk") == "", 0).otherwise(_blanks(F.col("chunk"), " ") + F.col("n"))
-    return chunks.select("doc_id", "version", "first", "n", words.alias("words"), "chunk")
+    spans = _let(ends(F.col("facts")), lambda ends: F.zip_with(F.concat(F.array(F.lit(0)), ends), ends, lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("n"))))
+    chunks = texts.select("doc_id", "version", "texts", "facts", F.explode(spans).alias("span")).where("span.n is not null")
+    part = lambda column: F.slice(column, F.col("span.first"), F.col("span.n"))
+    return chunks.select("doc_id", "version", "span.first", part("facts").alias("lines"), F.array_join(part("texts"), "\n").alias("chunk"))
 
 
 def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Line ranges ``doc_id, version, first, n`` that repeat an earlier place of the corpus.
+    """Line ranges ``doc_id, version, first, n`` that repeat earlier places of the corpus.
 
-    The first place, by ``doc_id`` and line, does not count as a repeat.
+    The first place, by ``doc_id`` and line, does not count as a repeat. Blank
+    lines inside a passage belong to it.
     """
-    chunks = line_chunks(docs).where("words > 0")
     place = F.struct("doc_id", "version", "first")
-    hashed = chunks.withColumn("hash", F.xxhash64("chunk"))
+    hashed = line_chunks(docs).withColumn("hash", F.xxhash64("chunk"))
     often = hashed.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     candidates = hashed.join(broadcast_if_small(materialise(often)), "hash")
     # Equal hashes only propose; the texts themselves are compared.
     origins = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("origin"))
-    repeats = candidates.join(origins, ["hash", "chunk"]).where(place != F.col("origin")).select("doc_id", "version", "first", "n", "words")
-    # Neighbouring repeats form a passage: lines before one, less the repeated lines before it, stay the same.
-    text = Window.partitionBy("doc_id", "version")
-    before = F.coalesce(F.sum("n").over(text.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    passages = repeats.distinct().withColumn("passage", F.col("first") - before)
-    total = F.sum("words").over(Window.partitionBy("doc_id", "version", "passage"))
-    return passages.withColumn("total", total).where(F.col("total") >= passage_words).select("doc_id", "version", "first", "n")
+    repeats = candidates.join(origins, ["hash", "chunk"]).where(place != F.col("origin"))
+    lines = repeats.select("doc_id", "version", F.explode("lines").alias("_line")).select("doc_id", "version", "_line.place", "_line.line", "_line.words").distinct()
+    # Neighbouring repeats form a passage: a line's place, less the repeated lines up to it, stays the same.
+    passages = lines.withColumn("passage", F.col("place") - F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("place")))
+    ranges = passages.groupBy("doc_id", "version", "passage").agg(F.sum("words").alias("words"), F.min("line").alias("first"), F.max("line").alias("last"))
+    return ranges.where(F.col("words") >= passage_words).select("doc_id", "version", "first", (F.col("last") - F.col("first") + 1).alias("n"))
 
 
 def remove_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -107,3 +107,20 @@ def test_repeated_passages_go_but_for_their_first_place(spark):
     # The copy of document 1 keeps only what stands apart from the repeated passage, here nothing.
     assert got[12] == ""
     assert line_chunks.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def _rest(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.text for r in line_chunks.remove_repeated_lines(docs).orderBy("doc_id").collect()]
+
+
+def _line(chance, n):
+    return " ".join("".join(chance.choice("abcdefg") for _ in range(6)) for _ in range(n))
+
+
+def test_blank_lines_do_not_end_a_repeated_passage(spark):
+    chance = random.Random(9)
+    paragraphs, own = [_line(chance, 40) for _ in range(3)], [_line(chance, 20) for _ in range(4)]
+    first = "\n\n".join([own[0], *paragraphs, own[1]])
+    second = "\n\n".join([own[2], "\n \r\n".join(paragraphs), own[3]])
+    assert _rest(spark, [first, second]) == [first, f"{own[2]}\n\n\n{own[3]}"]
