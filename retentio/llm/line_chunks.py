@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines."""
+"""Removal of passages that repeat across documents, by short runs of lines that occur more than once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,8 @@ from pyspark.sql.window import Window
 from retentio.llm.storage import materialise
 from retentio.operators.joins import broadcast_if_small
 
-# A line with this many words is a chunk of its own; shorter ones are grouped.
-LONG_LINE = 8
-# A rolling hash over two neighbouring short lines ends a chunk between them once in so many times.
-DIVISOR = 4
+# Lines are looked up in runs of so many words: fewer are common without being a copy.
+CHUNK_WORDS = 8
 # Repeated lines go where this many words of them stand together.
 PASSAGE_WORDS = 50
 # Lines of nothing else are blank.
@@ -27,35 +25,40 @@ def _blanks(text, blank: str):
 
 
 def _words(text):
-    """Parts between blanks."""
-    return _blanks(text, " ") + 1
+    """Parts between blanks; a blank line has none."""
+    return _let(F.trim(text, F.lit(BLANKS)), lambda bare: F.when(bare == "", 0).otherwise(_blanks(bare, " ") + 1))
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """Cut texts into chunks of lines: ``doc_id, version, first, lines`` and ``chunk`` (text).
+    """Runs of lines that just reach ``CHUNK_WORDS`` words: ``doc_id, version, first, lines, words`` and ``chunk`` (text).
 
-    Blank lines are passed over: ``first`` counts the others, from 1. ``lines``
-    has ``place`` (by the same count), ``line`` (of the text, from 1) and ``words`` of each line.
-    Whether a chunk ends between two lines depends on these two alone, so an
-    inserted or deleted line moves no other boundary.
+    One run begins at each line and one ends there, so those inside a passage
+    cover all of it, whatever stands around it. Blank lines are passed over:
+    ``first`` counts the others, from 1. ``lines`` has the number of each line
+    in the text, from 1, and ``words`` its words.
     """
-    split = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("split"))
-    blank = lambda line: F.trim(line, F.lit(BLANKS)) == ""
-    numbers = F.filter(F.transform("split", lambda line, i: F.when(~blank(line), i + 1)), lambda i: i.isNotNull())
-    texts = split.select("doc_id", "version", F.filter("split", lambda line: ~blank(line)).alias("texts"), numbers.alias("numbers"))
-    facts = F.zip_with("texts", "numbers", lambda text, line: F.struct(line.alias("line"), _words(text).alias("words"), F.xxhash64(text).alias("hash")))
-    texts = texts.select("doc_id", "version", "texts", F.transform(facts, lambda f, i: F.struct((i + 1).alias("place"), f["line"].alias("line"), f["words"].alias("words"), f["hash"].alias("hash"))).alias("facts"))
-
-    def ends(facts):
-        # Pairs of neighbours; the last line is paired with null and always ends a chunk.
-        long = lambda line: line["words"] >= LONG_LINE
-        pairs = F.zip_with(facts, F.slice(facts, 2, F.size(facts)), lambda a, b: b.isNull() | long(a) | long(b) | (F.pmod(F.xxhash64(a["hash"], b["hash"]), F.lit(DIVISOR)) == 0))
-        return F.filter(F.transform(pairs, lambda ends, i: F.when(ends, i + 1)), lambda i: i.isNotNull())
-
-    spans = _let(ends(F.col("facts")), lambda ends: F.zip_with(F.concat(F.array(F.lit(0)), ends), ends, lambda a, b: F.struct((a + 1).alias("first"), (b - a).alias("n"))))
-    chunks = texts.select("doc_id", "version", "texts", "facts", F.explode(spans).alias("span")).where("span.n is not null")
-    part = lambda column: F.slice(column, F.col("span.first"), F.col("span.n"))
-    return chunks.select("doc_id", "version", "span.first", part("facts").alias("lines"), F.array_join(part("texts"), "\n").alias("chunk"))
+    lines = F.transform(F.split("text", "\n"), lambda text, i: F.struct((i + 1).alias("line"), _words(text).alias("words"), text.alias("text")))
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.filter(lines, lambda line: line["words"] > 0).alias("lines"))
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"))
+    # Every line has a word, so no run is longer than this.
+    reach = lambda lines: F.aggregate(lines, none, lambda run, line: F.when(run["words"] >= CHUNK_WORDS, run).otherwise(F.struct((run["n"] + 1).alias("n"), (run["words"] + line["words"]).alias("words"))))
+
+    def runs(line, i):
+        begun = reach(F.slice("lines", i + 1, F.lit(CHUNK_WORDS)))
+        start = F.greatest(i + 2 - CHUNK_WORDS, F.lit(1))
+        ended = reach(F.reverse(F.slice("lines", start, i + 2 - start)))
+        both = F.array(
+            _let(begun, lambda run: F.when(run["words"] >= CHUNK_WORDS, F.struct((i + 1).alias("first"), run["n"].alias("n")))),
+            # Without its last line a run that is long enough is not the one begun at its first line.
+            _let(ended, lambda run: F.when(run["words"] - line["words"] >= CHUNK_WORDS, F.struct((i + 2 - run["n"]).alias("first"), run["n"].alias("n")))),
+        )
+        return F.when(line["words"] >= CHUNK_WORDS, F.array(F.struct((i + 1).alias("first"), F.lit(1).alias("n")))).otherwise(both)
+
+    # The outer form adds no filter that would find the runs a second time.
+    found = texts.select("doc_id", "version", "lines", F.flatten(F.transform("lines", runs)).alias("runs"))
+    chunks = found.select("doc_id", "version", "lines", F.explode_outer("runs").alias("run")).where("run is not null")
+    part = F.slice("lines", F.col("run.first"), F.col("run.n"))
+    return chunks.select("doc_id", "version", "run.first", part["line"].alias("lines"), part["words"].alias("words"), F.array_join(part["text"], "\n").alias("chunk"))
 
 
 def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -71,7 +74,8 @@ def repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     # Equal hashes only propose; the texts themselves are compared.
     origins = candidates.groupBy("hash", "chunk").agg(F.min(place).alias("origin"))
     repeats = candidates.join(origins, ["hash", "chunk"]).where(place != F.col("origin"))
-    lines = repeats.select("doc_id", "version", F.explode("lines").alias("_line")).select("doc_id", "version", "_line.place", "_line.line", "_line.words").distinct()
+    lines = repeats.select("doc_id", "version", "first", F.posexplode(F.arrays_zip("lines", "words")).alias("after", "_line"))
+    lines = lines.select("doc_id", "version", (F.col("first") + F.col("after")).alias("place"), F.col("_line.lines").alias("line"), "_line.words").distinct()
     # Neighbouring repeats form a passage: a line's place, less the repeated lines up to it, stays the same.
     passages = lines.withColumn("passage", F.col("place") - F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("place")))
     ranges = passages.groupBy("doc_id", "version", "passage").agg(F.sum("words").alias("words"), F.min("line").alias("first"), F.max("line").alias("last"))

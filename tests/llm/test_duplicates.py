@@ -124,3 +124,14 @@ def test_blank_lines_do_not_end_a_repeated_passage(spark):
     first = "\n\n".join([own[0], *paragraphs, own[1]])
     second = "\n\n".join([own[2], "\n \r\n".join(paragraphs), own[3]])
     assert _rest(spark, [first, second]) == [first, f"{own[2]}\n\n\n{own[3]}"]
+
+
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    chance = random.Random(10)
+    lines = lambda sizes: "\n".join(_line(chance, n) for n in sizes)
+    first, second = [], []
+    for sizes in [[6] * 10] * 8 + [[7, 1] * 7, [1] * 56, [7, *[1] * 48], [3, 9, 2] * 4]:
+        passage, around = lines(sizes), [lines([chance.randrange(1, 8) for _ in range(6)]) for _ in range(4)]
+        first.append("\n".join([around[0], passage, around[1]]))
+        second.append(("\n".join([around[2], passage, around[3]]), "\n".join(around[2:])))
+    assert _rest(spark, first + [text for text, _ in second]) == first + [rest for _, rest in second]
