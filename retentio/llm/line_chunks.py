@@ -13,6 +13,10 @@ CHUNK_WORDS = 8
 PASSAGE_WORDS = 50
 # Lines of nothing else are blank.
 BLANKS = " \t\r\u00a0\u3000"
+# Scripts without blanks between words: Chinese and Japanese with about two characters a word; Thai, Lao, Burmese and Khmer with about five.
+IDEOGRAPHS = r"\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+UNSPACED = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+WORD = rf"(?:[{IDEOGRAPHS}]{{1,2}}|[{UNSPACED}]{{1,5}})\p{{P}}*|[^\s{IDEOGRAPHS}{UNSPACED}]+"
 
 
 def _let(value, use):
@@ -25,8 +29,11 @@ def _blanks(text, blank: str):
 
 
 def _words(text):
-    """Parts between blanks; a blank line has none."""
-    return _let(F.trim(text, F.lit(BLANKS)), lambda bare: F.when(bare == "", 0).otherwise(_blanks(bare, " ") + 1))
+    """Parts between blanks, and as many as the characters make up in scripts without blanks; a blank line has none."""
+    # Each character of those scripts has three bytes or more.
+    unspaced = lambda bare: (F.octet_length(bare) > F.length(bare) + 1) & bare.rlike(f"[{IDEOGRAPHS}{UNSPACED}]")
+    count = lambda bare: F.when(bare == "", 0).when(unspaced(bare), F.regexp_count(bare, F.lit(WORD))).otherwise(_blanks(bare, " ") + 1)
+    return _let(F.trim(text, F.lit(BLANKS)), count)
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:

@@ -135,3 +135,12 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
         first.append("\n".join([around[0], passage, around[1]]))
         second.append(("\n".join([around[2], passage, around[3]]), "\n".join(around[2:])))
     assert _rest(spark, first + [text for text, _ in second]) == first + [rest for _, rest in second]
+
+
+def test_repeated_passages_without_blanks_between_words_go(spark):
+    chance = random.Random(11)
+    line = lambda low, high, n: "".join(chr(chance.randrange(low, high)) for _ in range(n)) + "。"
+    for low, high, short, long in [(0x4E00, 0x9F00, 20, 40), (0x0E01, 0x0E2F, 50, 90)]:
+        brief, passage, a, b, c = ("\n".join(line(low, high, n) for _ in range(3)) for n in (short, long, 30, 30, 30))
+        first = f"{brief}\n{a}\n{passage}"
+        assert _rest(spark, [first, f"{b}\n{passage}", f"{brief}\n{c}"]) == [first, b, f"{brief}\n{c}"]
