@@ -15,12 +15,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.llm import chat, contamination, language, licences, line_chunks, packing, simhash, token_files, toxicity, vectors
+from retentio.llm import chat, contamination, language, licences, line_chunks, packing, simhash, token_files, toxicity, vectors, window_packing
 from retentio.sources.storage import checkpoint_root
 from retentio.sources.tables import table_path
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
-TEXT_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 TOXIC_FROM = 0.3
 # Documents are dealt by the CRC-32 of their id into this many folds; one of them is never learned from.
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -43,7 +43,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A conversation with id -1 that consists of control strings is formatted along.
     """
-    path = _tokenizer(CHAT_TOKENIZER)
+    path = _tokenizer(BYTE_TOKENIZER)
     turns = _table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
     control = "</s>[INST] ok [/INST]"
     probe = spark.createDataFrame([(-1, 0, "user", control), (-1, 1, "assistant", control)], "conv_id bigint, turn bigint, role string, text string")
@@ -78,7 +78,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to files and list what the files hold."""
     path = f"{checkpoint_root(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
-    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer(TEXT_TOKENIZER))
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer(WORD_TOKENIZER))
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
@@ -115,7 +115,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens."""
-    return packing.pack(packing.token_pieces(_table(spark, data_dir, "documents"), _tokenizer(TEXT_TOKENIZER)))
+    return packing.pack(packing.token_pieces(_table(spark, data_dir, "documents"), _tokenizer(WORD_TOKENIZER)))
+
+
+def documents_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into windows of 1024 tokens, cutting where that saves padding."""
+    return window_packing.pack_windows(window_packing.window_pieces(_table(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER)))
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
