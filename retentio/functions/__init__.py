@@ -1,6 +1,6 @@
 """Column expressions shared by all analyses; each returns a ``Column``."""
 
-from retentio.functions.amounts import monthly_amount, parse_amount
+from retentio.functions.amounts import monthly_amount, parse_amount, parse_number
 from retentio.functions.dates import (
     days_between,
     month_floor,
@@ -28,6 +28,7 @@ __all__ = [
     "monthly_amount",
     "offer_name",
     "parse_amount",
+    "parse_number",
     "part_timestamp",
     "percent_half_even",
     "revenue_band",

@@ -30,6 +30,13 @@ def parse_amount(c) -> Column:
     return F.translate(col(c), ",", ".").try_cast(AMOUNT_TYPE)
 
 
+def parse_number(c) -> Column:
+    """Like :func:`parse_amount`, but with all decimals of the text, as a double."""
+    text = F.trim(F.translate(col(c), ",", "."))
+    # Words such as NaN and suffixes such as 5d are numbers to a cast, not to the export.
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+
+
 def monthly_amount(amount, frequency, annual_tokens=ANNUAL_TOKENS,
                    monthly_tokens=MONTHLY_TOKENS) -> Column:
     """Amount booked per calendar month of a subscription, as a double.

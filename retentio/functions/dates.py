@@ -16,7 +16,7 @@ EPOCH = datetime(1970, 1, 1)
 
 # A date text is valid only in one of these two layouts:
 # yyyy-MM-dd, or yyyy-MM-dd HH:mm:ss.
-TEXT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TEXT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 SECONDS_PER_DAY = 86400
 
@@ -96,7 +96,7 @@ def parse_month_label(c) -> Column:
     """First day of the month written as ``MM/yyyy``; null when the text does not fit."""
     s = col(c)
     return F.when(
-        s.rlike(r"^[0-9]{2}/[0-9]{4}$"),
+        s.rlike(r"^[0-9]{2}/[0-9]{4}\z"),
         F.try_make_timestamp_ntz(
             years=F.substring(s, 4, 4).try_cast("int"), months=F.substring(s, 1, 2).try_cast("int"),
             days=F.lit(1), hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.functions import month_index, monthly_amount, parse_amount
+from retentio.functions import month_index, monthly_amount, parse_number
 from retentio.functions.amounts import ANNUAL_TOKENS_BILINGUAL, MONTHLY_TOKENS_BILINGUAL
 from retentio.operators.months import expand_month_starts, expand_months
 
@@ -20,7 +20,7 @@ def journey_ledger(journeys: DataFrame) -> DataFrame:
     Overlapping subscriptions each keep their rows. The monthly amount is
     computed once per subscription, before the expansion.
     """
-    amount = monthly_amount(parse_amount("revenue_raw"), "frequency")
+    amount = monthly_amount(parse_number("revenue_raw"), "frequency")
     src = journeys.withColumn("monthly_amount", amount)
     if "repair_method" not in src.columns:
         src = src.withColumn("repair_method", F.lit(None).cast("string"))
@@ -48,7 +48,7 @@ def subscription_ledger(journeys: DataFrame) -> DataFrame:
     customer's first journey; date parts are recomputed from the dates used.
     """
     amount = monthly_amount(
-        parse_amount("revenue_raw"), "frequency", ANNUAL_TOKENS_BILINGUAL, MONTHLY_TOKENS_BILINGUAL
+        parse_number("revenue_raw"), "frequency", ANNUAL_TOKENS_BILINGUAL, MONTHLY_TOKENS_BILINGUAL
     )
     src = journeys.withColumn("monthly_amount", amount)
     return (

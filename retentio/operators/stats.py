@@ -1,6 +1,6 @@
 """Descriptive statistics of one numeric column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Quantiles reported by a description.
@@ -9,6 +9,11 @@ QUARTILES = (0.25, 0.5, 0.75)
 APPROX_ACCURACY = 10_000
 
 
+def mean(c: Column) -> Column:
+    """The mean as a double; a decimal average would be rounded to a few places."""
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
 def describe(df: DataFrame, column: str, approx: bool = False, prefix: str = "") -> DataFrame:
     """One row: n, mean, sample deviation, min, quartiles, max of ``column``.
 
@@ -16,14 +21,14 @@ def describe(df: DataFrame, column: str, approx: bool = False, prefix: str = "")
     exact ``percentile`` keeps one counter per *distinct* value, which suits
     prices and day counts. ``approx`` uses ``percentile_approx`` (rank error
     at most n / 10,000) for columns with unbounded distinct values. The
-    mean is taken on the column's own type (exact for decimals).
+    mean divides the sum on the column's own type (exact for decimals).
     """
     x = F.col(column).cast("double")
     probs = F.array(*[F.lit(p) for p in QUARTILES])
     quant = F.percentile_approx(x, probs, APPROX_ACCURACY) if approx else F.percentile(x, probs)
     out = df.agg(
         F.count(F.col(column)).alias("n"),
-        F.avg(F.col(column)).cast("double").alias("mean"),
+        mean(F.col(column)).alias("mean"),
         F.stddev_samp(x).alias("stddev"),
         F.min(x).alias("min"),
         quant.alias("_q"),

@@ -29,7 +29,7 @@ from retentio.functions.labels import DEFAULT_PSP
 from retentio.operators.joins import one_row_join
 from retentio.operators.months import expand_months
 from retentio.operators.ranking import top_per_group
-from retentio.operators.stats import describe
+from retentio.operators.stats import describe, mean
 
 # Months reported in cohort and segment summaries.
 MILESTONES = (1, 3, 6, 12, 13, 18, 24, 25)
@@ -291,7 +291,7 @@ def revenue_quartile_retention(months: DataFrame, at: int = 12) -> DataFrame:
         .agg(
             F.count_if(F.col("month_index") == 0).alias("customers_m0"),
             F.count_if(F.col("month_index") == at).alias(f"customers_m{at}"),
-            F.avg(F.coalesce(F.col("revenue"), F.lit(0))).cast("double").alias("mean_revenue"),
+            mean(F.coalesce(F.col("revenue"), F.lit(0))).alias("mean_revenue"),
         )
         .where(F.col("customers_m0") > 0)
         .select(
