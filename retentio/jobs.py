@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retentio.operators import cleaning, collapse, journeys as journey_ops, overlaps, repair
 from retentio.operators.ordered import rows_per_key
-from retentio.operators.ledger import journey_ledger as build_journey_ledger, subscription_ledger
+from retentio.operators.ledger import journey_ledger as build_journey_ledger, journey_spans, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
 from retentio.plans import churn_scores, cohorts, coupons, dashboard, journeys, movements, quality, reports, upgrades, winback
 from retentio.plans.subscriptions import (
@@ -59,8 +59,12 @@ def _ledger(spark, data_dir):
     return build_journey_ledger(_journeys(spark, data_dir))
 
 
+def _spans(spark, data_dir):
+    return journey_spans(_journeys(spark, data_dir))
+
+
 def _states(spark, data_dir):
-    return journeys.journey_states(_ledger(spark, data_dir))
+    return journeys.journey_states(_spans(spark, data_dir))
 
 
 def _shared(df: DataFrame) -> DataFrame:
@@ -364,7 +368,7 @@ def journey_revenue_retention(spark, data_dir):
 
 def journey_initial_state(spark, data_dir):
     """The month-0 state of each journey: offer, frequency, provider and origin of its first subscription."""
-    return journeys.journey_initial_state(_ledger(spark, data_dir))
+    return journeys.journey_initial_state(_spans(spark, data_dir))
 
 
 def subscription_ledger_export(spark, data_dir):
@@ -379,12 +383,12 @@ def subscription_ledger_export(spark, data_dir):
 
 def journey_retention(spark, data_dir):
     """Share of customers still active at each month index after their journey start."""
-    return journeys.journey_retention(_ledger(spark, data_dir))
+    return journeys.journey_retention(_spans(spark, data_dir))
 
 
 def journey_retention_by_segment(spark, data_dir):
     """Journey retention for the seven commonest initial values of offer, frequency, provider and origin."""
-    return journeys.journey_retention_by_segment(build_journey_ledger(_shared(_journeys(spark, data_dir))))
+    return journeys.journey_retention_by_segment(journey_spans(_shared(_journeys(spark, data_dir))))
 
 
 def journey_retention_wide(spark, data_dir):
@@ -397,8 +401,8 @@ def segment_retention_top5(spark, data_dir):
     """Journey retention by segment (top 5), subscriptions repaired from parts without dedupe."""
     payments = _payments(spark, data_dir)
     subs = part_repaired_subscriptions(collapse.collapse_subscriptions(payments))
-    ledger = build_journey_ledger(_shared(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments))))
-    return journeys.journey_retention_by_segment(ledger, k=5)
+    spans = journey_spans(_shared(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments))))
+    return journeys.journey_retention_by_segment(spans, k=5)
 
 
 def early_churn_profile(spark, data_dir):
@@ -445,22 +449,21 @@ def short_subscription_report(spark, data_dir):
     """Churn profile on text dates only, no repair, seven attributes."""
     payments = _payments(spark, data_dir)
     subs = text_dated_subscriptions(deduped_subscriptions(payments))
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
-    return journeys.early_churn_profile(journeys.journey_states(ledger), SHORT_ATTRIBUTES)
+    spans = journey_spans(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
+    return journeys.early_churn_profile(journeys.journey_states(spans), SHORT_ATTRIBUTES)
 
 
 def imputed_end_churn_report(spark, data_dir):
     """Churn profile on text dates with only missing monthly expiries imputed, five attributes."""
     payments = _payments(spark, data_dir)
     subs = text_dated_subscriptions(deduped_subscriptions(payments), impute_end=True)
-    ledger = build_journey_ledger(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
-    return journeys.early_churn_profile(journeys.journey_states(ledger), IMPUTED_END_ATTRIBUTES)
+    spans = journey_spans(journey_ops.journeys_by_frequency(subs, key_bound=_bound(payments)))
+    return journeys.early_churn_profile(journeys.journey_states(spans), IMPUTED_END_ATTRIBUTES)
 
 
 def winback_at_month(spark, data_dir):
     """Customers whose journey ended at month index 2 and who started another, with the day gaps."""
-    js = _shared(_journeys(spark, data_dir))
-    return winback.winback_at_month(build_journey_ledger(js), js)
+    return winback.winback_at_month(_shared(_journeys(spark, data_dir)))
 
 
 def winback_early_churners(spark, data_dir):
@@ -479,7 +482,7 @@ def revenue_upgrades(spark, data_dir):
 
 def churn_group_sizes(spark, data_dir):
     """Journeys and customers on each side of the early, month-2 and monthly-plan churn splits."""
-    return journeys.churn_group_sizes(_ledger(spark, data_dir))
+    return journeys.churn_group_sizes(_spans(spark, data_dir))
 
 
 def imputation_audit(spark, data_dir):

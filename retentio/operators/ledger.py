@@ -31,6 +31,19 @@ def journey_ledger(journeys: DataFrame) -> DataFrame:
     )
 
 
+def journey_spans(journeys: DataFrame) -> DataFrame:
+    """The months of :func:`journey_ledger` as one row per subscription: ``first_index`` to ``last_index``.
+
+    Subscriptions whose expiry month precedes their order month, or that lack a
+    date, have no months and are left out.
+    """
+    return (
+        journeys.where(month_index("end_ts", "start_ts") >= 0)
+        .withColumn("first_index", month_index("start_ts", "journey_start_ts"))
+        .withColumn("last_index", month_index("end_ts", "journey_start_ts"))
+    )
+
+
 SUBSCRIPTION_LEDGER_COLUMNS = [
     "customer_id", "subscription_id", "month", "monthly_amount", "month_index", "is_first_journey",
     "start_ts", "end_ts", "frequency", "enrolment_month", "revenue_raw", "start_year", "start_month",

@@ -26,6 +26,7 @@ from retentio.functions import (
     text_label,
 )
 from retentio.functions.labels import DEFAULT_PSP
+from retentio.operators.coverage import count_covering, disjoint_spans
 from retentio.operators.joins import one_row_join
 from retentio.operators.months import expand_months
 from retentio.operators.ranking import top_per_group
@@ -106,22 +107,30 @@ def cohort_retention(months: DataFrame) -> DataFrame:
     A month with nobody active has no row. Customer months are unique per
     customer and month, so a plain count is a distinct count.
     """
-    counts = months.groupBy("cohort", "month_index").agg(F.count(F.lit(1)).alias("active_customers"))
+    return _cohort_cells(months.groupBy("cohort", "month_index").agg(F.count(F.lit(1)).alias("active_customers")))
+
+
+def _cohort_cells(counts: DataFrame) -> DataFrame:
     return _cells(counts, ["cohort"]).select(*CELL_COLUMNS).orderBy("cohort", "month_index")
 
 
 def cohort_retention_of_lines(clean_lines: DataFrame) -> DataFrame:
-    """:func:`cohort_retention` straight from cleaned lines, in one scan and without a join.
+    """:func:`cohort_retention` straight from cleaned lines, in one scan, without a join and without a row per month.
 
-    Each line is expanded to its months beside its order month; a customer's
-    first order month and set of months come from one aggregation, and the set
-    holds each calendar month once however many lines cover it.
+    One aggregation gives each customer's first order month and the distinct
+    pairs of order and expiry month, of which there are few however many lines
+    a customer has. The pairs become spans that do not overlap, and a cohort is
+    counted by the ends of its customers' spans.
     """
-    lines = clean_lines.select("customer_id", "start_ts", "end_ts", month_floor("start_ts").alias("order_month"))
-    months = expand_months(lines, keep_empty=True)
-    customers = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort"), F.collect_set("month").alias("months"))
-    active = customers.select("cohort", F.explode("months").alias("month"))
-    return cohort_retention(active.select("cohort", month_index("month", "cohort").alias("month_index")))
+    order, expiry = (F.year(c) * 12 + F.month(c) - 1 for c in ("start_ts", "end_ts"))
+    span = F.when(order <= expiry, F.struct(order.alias("first"), expiry.alias("last")))
+    customers = clean_lines.groupBy("customer_id").agg(F.min(order).alias("_origin"), F.collect_set(span).alias("_spans"))
+    spans = customers.select("_origin", F.inline(disjoint_spans("_spans")))
+    since = spans.select(
+        F.expr("make_date(_origin div 12, _origin % 12 + 1, 1)").alias("cohort"),
+        (F.col("first") - F.col("_origin")).alias("first"), (F.col("last") - F.col("_origin")).alias("last"),
+    )
+    return _cohort_cells(count_covering(since, ["cohort"], "month_index", "active_customers"))
 
 
 def segment_values(months: DataFrame, dimensions=SEGMENT_DIMENSIONS) -> DataFrame:

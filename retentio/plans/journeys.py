@@ -1,16 +1,19 @@
 """Journey-model analyses: retention from each journey's start, segments and churn profiles.
 
-Inputs are the monthly journey ledger and the journeys table. Journey-level
+Inputs are the journeys table and its subscriptions with the months they span
+(``journey_spans``); the monthly ledger serves as well, each row being a span
+of one month. Journey-level
 facts (tenure, state at month 0) come from one partial aggregation per
 journey; customer populations are joined on the customer key after
 deduplication, so a customer with a huge history contributes one row per
 month index, never one per ledger row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import month_floor, percent_half_even
+from retentio.operators.coverage import count_covering, disjoint_spans
 from retentio.operators.profiles import share_profile
 from retentio.operators.ranking import top_per_group
 
@@ -24,21 +27,27 @@ LOYAL_TENURE = 12
 TOP_SEGMENT_VALUES = 7
 
 
-def journey_states(ledger: DataFrame) -> DataFrame:
-    """One row per journey with a month-0 ledger row: its tenure and its state at month 0.
+def _reach(spans: DataFrame) -> tuple[Column, Column]:
+    """First and last month index of each row; a ledger row is a single month."""
+    return (F.col("month_index"),) * 2 if "month_index" in spans.columns else (F.col("first_index"), F.col("last_index"))
 
-    ``tenure`` is the journey's largest month index; the state is the
-    month-0 row of the subscription first in customer order (start, then
-    id). Both come from one aggregation keyed by journey, so the ledger and
-    everything upstream of it is computed once; rows other than month 0
-    contribute a null state, which the minimum skips. The ledger arrives
+
+def journey_states(spans: DataFrame) -> DataFrame:
+    """One row per journey active in its start month: its tenure and its state at month 0.
+
+    ``tenure`` is the journey's largest month index; the state is that of the
+    subscription first in customer order (start, then id) among those active
+    in month 0. Both come from one aggregation keyed by journey, so
+    everything upstream is computed once; other subscriptions
+    contribute a null state, which the minimum skips. The rows arrive
     partitioned by customer, so the aggregation needs no shuffle of its own.
     """
     keys = ["customer_id", "journey_no"]
     state = F.struct("start_ts", "subscription_id", "journey_id", *STATE_ATTRIBUTES)
-    agg = ledger.groupBy(*keys).agg(
-        F.max("month_index").alias("tenure"),
-        F.min(F.when(F.col("month_index") == 0, state)).alias("_s"),
+    first, last = _reach(spans)
+    agg = spans.groupBy(*keys).agg(
+        F.max(last).alias("tenure"),
+        F.min(F.when(first == 0, state)).alias("_s"),
     ).where(F.col("_s").isNotNull())
     return agg.select(
         "customer_id", "journey_no", F.col("_s.journey_id").alias("journey_id"),
@@ -47,22 +56,31 @@ def journey_states(ledger: DataFrame) -> DataFrame:
     )
 
 
-def journey_initial_state(ledger: DataFrame) -> DataFrame:
+def journey_initial_state(spans: DataFrame) -> DataFrame:
     """The month-0 state of each journey: offer, frequency, provider and origin used for segmenting."""
-    return journey_states(ledger).select(
+    return journey_states(spans).select(
         "customer_id", "journey_no", "journey_id", "subscription_id", *STATE_ATTRIBUTES
     )
 
 
-def journey_retention(ledger: DataFrame) -> DataFrame:
+def _active_spans(spans: DataFrame) -> DataFrame:
+    """Spans of month indexes ``first, last`` in which a customer is active in any journey, none overlapping."""
+    first, last = _reach(spans)
+    span = F.struct(first.alias("first"), last.alias("last"))
+    customers = spans.groupBy("customer_id").agg(F.collect_set(span).alias("spans"))
+    return customers.select("customer_id", F.inline(disjoint_spans("spans")))
+
+
+def journey_retention(spans: DataFrame) -> DataFrame:
     """Distinct customers at each month index over those at index 0, as a fraction.
 
-    A customer with several journeys counts once per month index. The
-    month-0 base is read from the counted table with a window, so the
-    ledger is aggregated once; that table has one row per month index (a
-    few hundred at most), so the unpartitioned window is small.
+    A customer with several journeys counts once per month index. Customers are
+    counted by the ends of their active spans, never month by month. The
+    month-0 base is read from the counted table with a window; that table has one
+    row per month index, so the unpartitioned window is small.
     """
-    counts = ledger.groupBy("month_index").agg(F.count_distinct("customer_id").alias("customers"))
+    known = F.col("customer_id").isNotNull()
+    counts = count_covering(_active_spans(spans), [], "month_index", "customers", known)
     base = F.max(F.when(F.col("month_index") == 0, F.col("customers"))).over(Window.partitionBy())
     return (
         counts.withColumn("_base", base)
@@ -72,18 +90,18 @@ def journey_retention(ledger: DataFrame) -> DataFrame:
     )
 
 
-def journey_retention_by_segment(ledger: DataFrame, k: int = TOP_SEGMENT_VALUES,
+def journey_retention_by_segment(spans: DataFrame, k: int = TOP_SEGMENT_VALUES,
                                  attributes=SEGMENT_ATTRIBUTES, states: DataFrame | None = None) -> DataFrame:
     """Journey retention for the ``k`` commonest initial values of each attribute.
 
     A value's population is every customer with a journey starting with it,
-    with all that customer's ledger rows, so a customer can belong to
+    with all months that customer is active, so a customer can belong to
     several populations. Each month index seen for any kept value of an
     attribute gives a row for every kept value of it, with 0 where absent.
     The kept values (at most ``k`` per attribute) are broadcast. ``states``
-    may pass :func:`journey_states` of the same ledger when already computed.
+    may pass :func:`journey_states` of the same spans when already computed.
     """
-    states = journey_states(ledger) if states is None else states
+    states = journey_states(spans) if states is None else states
     pairs = F.explode(
         F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])
     )
@@ -99,12 +117,8 @@ def journey_retention_by_segment(ledger: DataFrame, k: int = TOP_SEGMENT_VALUES,
     population = long.join(F.broadcast(kept), ["attribute", "value"]).select(
         "attribute", "value", "customer_id"
     ).distinct()
-    active = ledger.select("customer_id", "month_index").distinct()
-    per_month = (
-        population.join(active, "customer_id")
-        .groupBy("attribute", "value", "month_index")
-        .agg(F.count(F.lit(1)).alias("customers"))
-    )
+    active = population.join(_active_spans(spans), "customer_id")
+    per_month = count_covering(active, ["attribute", "value"], "month_index", "customers")
     months = per_month.select("attribute", "month_index").distinct()
     grid = F.broadcast(kept).join(months, "attribute")
     base = per_month.where(F.col("month_index") == 0).select("attribute", "value", F.col("customers").alias("_base"))
@@ -185,7 +199,7 @@ def monthly_plan_profile(states: DataFrame, k: int = 10) -> DataFrame:
 CHURN_SPLITS = ("early", "month_2", "monthly_plan")
 
 
-def churn_group_sizes(ledger: DataFrame, early: int = EARLY_TENURE) -> DataFrame:
+def churn_group_sizes(spans: DataFrame, early: int = EARLY_TENURE) -> DataFrame:
     """Journeys and distinct customers on each side of three churn splits; all six groups are present.
 
     ``early`` parts journeys of tenure up to ``early`` from longer ones, ``month_2``
@@ -193,8 +207,9 @@ def churn_group_sizes(ledger: DataFrame, early: int = EARLY_TENURE) -> DataFrame
     ``early`` among journeys that start with a monthly plan in any case.
     """
     first = F.struct("start_ts", "subscription_id", "frequency")
-    per_journey = ledger.groupBy("customer_id", "journey_no").agg(
-        F.max("month_index").alias("tenure"), F.min(F.when(F.col("month_index") == 0, first)).alias("_first")
+    begin, end = _reach(spans)
+    per_journey = spans.groupBy("customer_id", "journey_no").agg(
+        F.max(end).alias("tenure"), F.min(F.when(begin == 0, first)).alias("_first")
     )
     group = _early_groups(early=early)
     groups = {
@@ -209,7 +224,7 @@ def churn_group_sizes(ledger: DataFrame, early: int = EARLY_TENURE) -> DataFrame
         .agg(F.count(F.lit(1)).alias("journeys"), F.count_distinct("customer_id").alias("customers"))
     )
     names = [(s, g) for s in CHURN_SPLITS for g in ("churner", "retained")]
-    every = ledger.sparkSession.createDataFrame(names, "split string, churn_group string")
+    every = spans.sparkSession.createDataFrame(names, "split string, churn_group string")
     return every.join(sizes, ["split", "churn_group"], "left").na.fill(0, ["journeys", "customers"])
 
 

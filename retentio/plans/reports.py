@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retentio.operators.cleaning import clean_payment_lines, dedupe_payment_lines, join_coupons
 from retentio.operators.collapse import collapse_subscriptions
 from retentio.operators.journeys import journeys_by_frequency
-from retentio.operators.ledger import journey_ledger
+from retentio.operators.ledger import journey_ledger, journey_spans
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.repair import repair_audit, repair_subscription_dates
 from retentio.plans import cohorts, journeys, quality
@@ -72,25 +72,23 @@ def report_table_counts(tables: dict) -> DataFrame:
 def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> DataFrame:
     """Coupons, dedupe, collapse, date repair, journeys and ledger; writes retention, segments and loyalty.
 
-    Returns journey retention. The journeys are stored once; each output expands
-    only the columns it needs to months.
+    Returns journey retention, read from the written table. The journeys are stored once.
     """
     lines = join_coupons(dedupe_payment_lines(payments), coupons)
     subs = repair_subscription_dates(collapse_subscriptions(lines))
     js = journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id"))
-    ledger = journey_ledger(cut_lineage(js))
-    states = cut_lineage(journeys.journey_states(ledger))
-    retention = journeys.journey_retention(ledger)
-    write_report(
+    spans = journey_spans(cut_lineage(js))
+    states = cut_lineage(journeys.journey_states(spans))
+    written = write_report(
         {
-            "journey_retention": retention,
-            "journey_retention_by_segment": journeys.journey_retention_by_segment(ledger, states=states),
+            "journey_retention": journeys.journey_retention(spans),
+            "journey_retention_by_segment": journeys.journey_retention_by_segment(spans, states=states),
             "loyalty_profile": journeys.loyalty_profile(states),
             "tenure_group_sizes": journeys.tenure_group_sizes(states),
         },
         out_dir,
     )
-    return retention
+    return payments.sparkSession.read.parquet(written["journey_retention"]).orderBy("month_index")
 
 
 def early_churn_report(payments: DataFrame, out_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retentio.functions import percent_half_even
 from retentio.operators.joins import one_row_join
 from retentio.operators.journeys import customer_journey_counts, journey_returns, journey_tenure
+from retentio.operators.ledger import journey_spans
 from retentio.operators.stats import describe
 
 WINBACK_COLUMNS = [
@@ -34,9 +35,9 @@ def _winback(churning: DataFrame, journeys: DataFrame) -> DataFrame:
     return one_row_join(summary, stats).select(*WINBACK_COLUMNS)
 
 
-def winback_at_month(ledger: DataFrame, journeys: DataFrame, month: int = 2) -> DataFrame:
-    """Customers with a journey whose last ledger month index is exactly ``month``, and how many came back."""
-    tenure = ledger.groupBy("customer_id", "journey_no").agg(F.max("month_index").alias("tenure"))
+def winback_at_month(journeys: DataFrame, month: int = 2) -> DataFrame:
+    """Customers with a journey whose last active month index is exactly ``month``, and how many came back."""
+    tenure = journey_spans(journeys).groupBy("customer_id", "journey_no").agg(F.max("last_index").alias("tenure"))
     return _winback(tenure.where(F.col("tenure") == month), journeys)
 
 
