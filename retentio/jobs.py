@@ -246,8 +246,22 @@ def report_reload(spark, data_dir):
     return reports.report_table_counts(reports.load_cohort_report(spark, out))
 
 
+def report_restatement(spark, data_dir):
+    """Publish the cohort report before and after re-deliveries and list every cohort figure that changed."""
+    payments = _payments(spark, data_dir)
+    corrected = _shared(cleaning.current_payments(payments, load_reexports(spark, data_dir)))
+    return reports.report_restatement(payments, corrected, new_run_dir(spark, "report_restatement"))
+
+
 # -- dashboard -----------------------------------------------------------------
 
+def dashboard_cohort_tables(spark, data_dir, choice: str | None = None):
+    """Summary table of the cohort page for every entry of its list; writes the curve of each entry."""
+    cells = _shared(_cells(spark, data_dir))
+    dashboard.choice_curves(cells).write.parquet(new_run_dir(spark, "cohort_choice_curves"))
+    return dashboard.cohort_choices(cohorts.cohort_summary(cells), choice)
+
+
 def retention_curve(spark, data_dir):
     """Dashboard curve: mean retention over the cohorts present for months 0 to 25."""
     return dashboard.retention_curve(_cells(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retentio.functions import mean_of_rounded, percent_half_even, round_ratio_half_even
+from retentio.functions.dates import month_label
 from retentio.functions.rates import hundredths
 from retentio.operators.ranking import top_per_group, with_month_spine
 
@@ -201,3 +202,34 @@ def cohort_table(summary: DataFrame, n: int = 10) -> DataFrame:
 def large_cohort_table(summary: DataFrame, min_size: int = 50, n: int = 15) -> DataFrame:
     """The ``n`` earliest cohorts of at least ``min_size`` customers, every milestone."""
     return summary.where(F.col("cohort_size") >= min_size).orderBy("cohort").limit(n)
+
+
+ALL_COHORTS, ALL_COHORTS_LABEL = "all", "Moyenne de toutes les cohortes"
+
+
+def cohort_choices(summary: DataFrame, choice: str | None = None, n: int = 10) -> DataFrame:
+    """The summary table of the cohort page for every entry of its list, or for one ``choice``.
+
+    ``all`` shows the ``n`` earliest cohorts, every other entry (``MM/YYYY``) its own
+    cohort. Rows of an entry are numbered by date, which its labels do not sort by.
+    An unknown entry gives no rows.
+    """
+    rates = [f"retention_{m}m" for m in TABLE_MONTHS]
+    month = month_label("cohort")
+    size = F.col("cohort_size").cast("string")
+    single = summary.select(
+        month.alias("choice"), F.concat(month, F.lit(" ("), size, F.lit(" clients)")).alias("choice_label"), F.lit(1).alias("position"),
+        month.alias("cohort_label"), "cohort_size", *rates,
+    )
+    earliest = cohort_table(summary, n).withColumn("position", F.row_number().over(Window.orderBy("cohort")))
+    every = earliest.select(
+        F.lit(ALL_COHORTS).alias("choice"), F.lit(ALL_COHORTS_LABEL).alias("choice_label"), "position", month.alias("cohort_label"), "cohort_size", *rates
+    )
+    rows = every.union(single)
+    return rows if choice is None else rows.where(F.col("choice") == choice)
+
+
+def choice_curves(cells: DataFrame) -> DataFrame:
+    """The curve behind every entry of the cohort list, months 0 to 25: ``choice, month_index, retention_pct``."""
+    every = retention_curve(cells).select(F.lit(ALL_COHORTS).alias("choice"), "month_index", F.col("mean_pct").alias("retention_pct"))
+    return every.union(cohort_curve(cells).select(month_label("cohort"), "month_index", "retention_pct"))

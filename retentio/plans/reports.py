@@ -2,8 +2,8 @@
 
 Intermediate tables that feed several outputs are materialised on the
 shared checkpoint folder (:func:`retentio.sources.storage.cut_lineage`)
-so they are computed once and survive the loss of an executor. Each named
-table is written to its own folder.
+so they are computed once and survive the loss of an executor. The tables
+of a report are published together.
 """
 
 from pyspark.sql import DataFrame
@@ -57,6 +57,25 @@ def load_cohort_report(spark, out_dir: str) -> dict:
     return read_report(spark, out_dir, COHORT_REQUIRED, COHORT_OPTIONAL)
 
 
+def restated_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cohort cells whose counts differ between two editions, or that only one of them has, with both sides' figures."""
+    figures = {"initial": "initial_customers", "active": "active_customers", "pct": "retention_pct"}
+    side = lambda cells, prefix: cells.select("cohort", "month_index", *(F.col(c).alias(f"{prefix}_{short}") for short, c in figures.items()))
+    both = side(old, "old").join(side(new, "new"), ["cohort", "month_index"], "full")
+    same = F.col("old_initial").eqNullSafe(F.col("new_initial")) & F.col("old_active").eqNullSafe(F.col("new_active"))
+    return both.where(~same).select("cohort", "month_index", *(f"{prefix}_{short}" for short in figures for prefix in ("old", "new")))
+
+
+def report_restatement(payments: DataFrame, corrected: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the cohort report of an export, then that of its corrected lines in its place; returns the cells that changed."""
+    spark = payments.sparkSession
+    editions = []
+    for lines in (payments, corrected):
+        cohort_report(lines, out_dir)
+        editions.append(load_cohort_report(spark, out_dir)["cohort_retention"])
+    return restated_cells(*editions)
+
+
 def report_table_counts(tables: dict) -> DataFrame:
     """One row per loaded table with its row count."""
     parts = [

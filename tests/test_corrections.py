@@ -15,7 +15,7 @@ from retentio.plans.dashboard import origin_curve
 from retentio.plans.journeys import churn_group_sizes
 from retentio.plans.quality import invalid_date_summary
 from retentio.sources import storage
-from retentio.sources.files import read_report, write_csv
+from retentio.sources.files import DamagedReportTable, read_report, write_csv, write_report
 from retentio.sources.schemas import PAYMENTS_SCHEMA
 
 
@@ -53,10 +53,10 @@ def test_ratios_of_large_integers_are_exact(spark):
 
 
 def test_a_damaged_optional_table_is_an_error(spark, tmp_path):
-    spark.range(1).write.parquet(str(tmp_path / "cells"))
+    written = write_report({"cells": spark.range(1), "damaged": spark.range(9)}, str(tmp_path))
     assert set(read_report(spark, str(tmp_path), ["cells"], ["absent"])) == {"cells"}
-    (tmp_path / "damaged").mkdir()
-    with pytest.raises(Exception):
+    spark.range(5).write.mode("overwrite").parquet(written["damaged"])
+    with pytest.raises(DamagedReportTable):
         read_report(spark, str(tmp_path), ["cells"], ["damaged"])
 
 
