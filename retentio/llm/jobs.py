@@ -108,7 +108,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of all documents after learning from labels outside the held-out fold."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity_scorer(docs.join(labels.where(~_held_out()), "doc_id"))
+    model = toxicity.fit_toxicity_scorer(docs, labels.where(~_held_out()))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 PREDICTED = ("lang_pred", "score", "phrase_rate")
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, but also signs such as a half or a raised two.
+_LETTER_OR_SIGN = re.compile(r"[^\W\d_]")
 # Bounds of the labelled sample: texts per language, the stretch taken from the middle of each, and all of it.
 SAMPLE_TEXTS = 400
 SAMPLE_STRETCH = 200
@@ -28,6 +29,10 @@ STRETCH = 128
 CHARS_PER_STEP = 1 << 21
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_OR_SIGN.finditer(text))
+
+
 def suffix_automaton(text: np.ndarray, symbols: int) -> np.ndarray:
     """Transitions of the smallest automaton that accepts every substring of ``text``.
 
@@ -134,7 +139,7 @@ class LanguageModel:
         The rate is of phrases begun after the first, per character, in the language that needs the fewest: high when none fits.
         """
         out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "phrase_rate": 0.0}, index=texts.index)
-        readable = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        readable = [i for i, t in enumerate(texts) if t and _has_letter(t)]
         sizes, start = np.cumsum([len(texts.iloc[i]) for i in readable]), 0
         while start < len(readable) and self.languages:
             # As many texts at a time as fill one step, one at least.
@@ -171,7 +176,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     for row in sorted(chosen.collect()):
         samples[row.lang].append(row.text)
     joined = {lang: "\n".join(texts)[:SAMPLE_CHARS] for lang, texts in samples.items()}
-    return LanguageModel.fit({lang: text for lang, text in joined.items() if LETTER.search(text)})
+    return LanguageModel.fit({lang: text for lang, text in joined.items() if _has_letter(text)})
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

@@ -248,16 +248,19 @@ def _typical_of(words: Words, toxic: np.ndarray) -> np.ndarray:
     return np.log((in_toxic + 0.1) / (toxic.sum() + 1)) - np.log((in_clean + 1) / ((1 - toxic).sum() + 1))
 
 
-def fit_toxicity_scorer(labelled: DataFrame) -> RecurrentScorer:
-    """Learn from ``doc_id, text, toxic`` (1 or 0); rows with a null text or label are left out.
+def fit_toxicity_scorer(docs: DataFrame, labels: DataFrame) -> RecurrentScorer:
+    """Learn from the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks with 1 or 0.
 
-    The sample has about ``TEXTS_PER_LABEL`` texts of each label, chosen by a hash
-    of the id among those of at most ``MAX_TRAINING_CHARS`` characters.
+    About ``TEXTS_PER_LABEL`` ids of each label are chosen by a hash, and only their
+    texts are fetched. Null texts and those of more than ``MAX_TRAINING_CHARS``
+    characters are left out.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= MAX_TRAINING_CHARS))
+    rows = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     counts = rows.groupBy("toxic").agg(F.count("*").alias("n"))
     chance = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
-    chosen = rows.join(F.broadcast(counts), "toxic").where(chance * F.col("n") < TEXTS_PER_LABEL).select(chance.alias("chance"), "toxic", "text")
+    marked = rows.join(F.broadcast(counts), "toxic").where(chance * F.col("n") < TEXTS_PER_LABEL)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
+    chosen = texts.join(F.broadcast(marked), "doc_id").select(chance.alias("chance"), "toxic", "text")
     sample = sorted(chosen.collect())
     model = RecurrentScorer()
     return model.fit([r.text for r in sample], np.array([r.toxic for r in sample], dtype=np.int64)) if sample else model
