@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.encoding import WordEncoder
+from retentio.llm.workers import gives_memory_back
 from retentio.sources.storage import materialise
 
 CAPACITY = 4096
@@ -33,6 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     ``length`` and ``ids_crc32`` (CRC-32 of the ids as little-endian unsigned 32-bit integers).
     """
 
+    @gives_memory_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:

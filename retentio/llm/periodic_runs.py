@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.llm.workers import gives_memory_back
+
 MIN_WORDS, MIN_PERIODS = 6, 4
 # Every difference modulo the first number occurs between two of the second ones.
 COVER_SPAN, COVER = 31, (0, 1, 3, 8, 12, 18)
@@ -183,6 +185,7 @@ def find_periodic_runs(docs: DataFrame) -> DataFrame:
     ``doc_id`` are documents of their own; other columns are ignored.
     """
 
+    @gives_memory_back
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)

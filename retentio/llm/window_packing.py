@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.encoding import WordEncoder
+from retentio.llm.workers import gives_memory_back
 from retentio.sources.storage import materialise
 from retentio.operators.joins import broadcast_if_small
 
@@ -43,6 +44,7 @@ def window_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
     task, and ``ids`` holds the ids of rests, which may be cut again.
     """
 
+    @gives_memory_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         part, met = TaskContext.get().partitionId(), np.zeros(window + 1, dtype=np.int64)
