@@ -133,3 +133,8 @@ def test_licence_notices_are_told_apart(spark):
     assert {i: v for i, v in got.items() if v} == {1: ["MIT"], 2: ["GPL"], 3: ["All rights reserved", "CC BY-NC"], 8: ["Apache"]}
     assert len(got) == len(rows)
     assert licences.scan_licences(docs.limit(0)).count() == 0
+
+
+def test_signs_are_no_letters():
+    model = language.LanguageModel.fit({"en": "the cat sat on the mat", "fr": "le chat est sur le tapis"})
+    assert model.predict(pd.Series(["½ ²", "① 12", None, "the mat", "½ le chat"]))["lang_pred"].tolist() == ["und", "und", "und", "en", "fr"]
