@@ -15,7 +15,10 @@ from retentio.operators import cleaning, collapse, journeys as journey_ops, over
 from retentio.operators.ordered import rows_per_key
 from retentio.operators.ledger import journey_ledger as build_journey_ledger, journey_spans, subscription_ledger
 from retentio.operators.sampling import sample_customers as sample_customer_lines
-from retentio.plans import churn_scores, cohorts, coupons, dashboard, journeys, movements, quality, reports, upgrades, winback
+from retentio.plans import (
+    churn_drivers as drivers, churn_scores, cohorts, coupons, dashboard, forecast, journeys, movements, quality, quarantine, refunds, reports,
+    revenue, upgrades, winback,
+)
 from retentio.plans.subscriptions import (
     deduped_subscriptions,
     part_repaired_subscriptions,
@@ -23,7 +26,7 @@ from retentio.plans.subscriptions import (
     text_dated_subscriptions,
 )
 from retentio.sources.files import read_coupons_csv, read_transactions_csv, write_csv
-from retentio.sources.storage import cut_lineage, new_run_dir
+from retentio.sources.storage import cut_lineage, materialise, new_run_dir
 from retentio.sources.tables import load_coupons, load_payments, load_reexports
 
 
@@ -253,6 +256,11 @@ def report_restatement(spark, data_dir):
     return reports.report_restatement(payments, corrected, new_run_dir(spark, "report_restatement"))
 
 
+def retention_forecast(spark, data_dir, cutoff: str = "2024-01-01"):
+    """Expected active customers of each cohort in the twelve months from ``cutoff`` on, beside the actual ones."""
+    return forecast.retention_forecast(_payments(spark, data_dir), cutoff)
+
+
 # -- dashboard -----------------------------------------------------------------
 
 def dashboard_cohort_tables(spark, data_dir, choice: str | None = None):
@@ -350,6 +358,12 @@ def early_churn_scores(spark, data_dir, cutoff: str = "2024-01-01"):
     return churn_scores.early_churn_scores(_shared(starts), cutoff)
 
 
+def churn_drivers(spark, data_dir):
+    """Odds of early churn per value of each journey trait, with all other traits held equal."""
+    tenures = journey_ops.journey_tenure(_journeys(spark, data_dir))
+    return drivers.churn_drivers(materialise(tenures.select("journey_start_ts", "tenure", *drivers.DRIVERS)))
+
+
 def journey_tenure_distribution(spark, data_dir):
     """Journeys per tenure month, overall and per initial offer, with the surviving share."""
     return journeys.tenure_distribution(journey_ops.journey_tenure(_journeys(spark, data_dir)))
@@ -492,8 +506,31 @@ def revenue_upgrades(spark, data_dir):
     return ups
 
 
+# -- finance -------------------------------------------------------------------
+
+def revenue_recognition(spark, data_dir):
+    """Money taken in, earned and still owed as service per month; writes the lines left out, with the reason."""
+    booked = materialise(revenue.booked_lines(cleaning.current_payments(_payments(spark, data_dir), load_reexports(spark, data_dir))))
+    booked.where("left_out is not null").write.parquet(new_run_dir(spark, "revenue_lines_left_out"))
+    return revenue.revenue_recognition(booked)
+
+
+def refunded_payments(spark, data_dir):
+    """Refunded payment lines; writes the revenue upgrades that no refund touches."""
+    payments = _payments(spark, data_dir)
+    refunded = materialise(refunds.refunded_payments(payments, load_reexports(spark, data_dir)))
+    lasting = refunds.upgrades_without_refunds(upgrades.revenue_upgrades(payments), refunded)
+    lasting.write.parquet(new_run_dir(spark, "upgrades_without_refunds"))
+    return refunded
+
+
 # -- data quality ----------------------------------------------------------------
 
+def export_quarantine(spark, data_dir):
+    """Set unusable payment lines aside with every finding and publish the accepted ones."""
+    return quarantine.export_quarantine(_payments(spark, data_dir), new_run_dir(spark, "export_quarantine"))
+
+
 def churn_group_sizes(spark, data_dir):
     """Journeys and customers on each side of the early, month-2 and monthly-plan churn splits."""
     return journeys.churn_group_sizes(_spans(spark, data_dir))
