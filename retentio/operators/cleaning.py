@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retentio.functions import parse_amount, part_timestamp, text_timestamp
-from retentio.operators.joins import broadcast_if_small
+from retentio.operators.joins import broadcast_if_small, join_lookup
 from retentio.sources.schemas import PAYMENT_COLUMNS
 
 # change_kind of a re-delivery that withdraws its line.
@@ -71,12 +71,10 @@ def join_coupons(payments: DataFrame, coupons: DataFrame) -> DataFrame:
 
     Case and trailing spaces matter; a null or unknown code keeps the line
     with null coupon columns, and a code present n times gives n rows. The
-    lookup is broadcast after a size check.
+    lookup is broadcast after a size check; a larger one is joined without overloading
+    the tasks of common codes.
     """
-    lookup = broadcast_if_small(coupons)
-    coupon_cols = [c for c in coupons.columns]
-    joined = payments.join(lookup, payments["coupon_code"] == lookup["coupon_id"], "left")
-    return joined.select(*[payments[c] for c in payments.columns], *[lookup[c] for c in coupon_cols])
+    return join_lookup(payments, coupons, "coupon_code", "coupon_id")
 
 
 def typed_payments(payments: DataFrame) -> DataFrame:

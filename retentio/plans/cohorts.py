@@ -30,7 +30,7 @@ from retentio.operators.coverage import count_covering, disjoint_spans
 from retentio.operators.joins import one_row_join
 from retentio.operators.months import expand_months
 from retentio.operators.ranking import top_per_group
-from retentio.operators.stats import describe, mean
+from retentio.operators.stats import ValueCounts, describe, mean
 
 # Months reported in cohort and segment summaries.
 MILESTONES = (1, 3, 6, 12, 13, 18, 24, 25)
@@ -279,12 +279,11 @@ def revenue_quartile_retention(months: DataFrame, at: int = 12) -> DataFrame:
     Quartile edges are exact, linearly interpolated quantiles over all
     customer-month rows (missing revenue as 0); a quartile is right-closed
     and holds the minimum in the first, and with equal edges a row takes the
-    lowest quartile that fits. The three edges are one global aggregate,
-    brought back as three numbers. No correlation is computed.
+    lowest quartile that fits. Only the three edges reach the driver. No correlation is computed.
     """
     rev = F.coalesce(F.col("revenue"), F.lit(0)).cast("double")
     rows = months.withColumn("_rev", rev)
-    edges = rows.agg(F.percentile("_rev", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("e")).first()["e"]
+    edges = ValueCounts(rows, "_rev").quantiles()
     if edges is None:
         quartile = F.lit(None).cast("string")
     else:
