@@ -5,18 +5,18 @@ previous row and running counts. A plain window partitioned by customer
 sends all of one customer's rows to one task; a single reseller account
 holding a third of the data would then run in one task.
 
-:class:`OrderedScan` splits every *hot* key (more than ``rows_per_chunk``
-rows) into consecutive time chunks of about ``rows_per_chunk`` rows each,
-and runs the window per ``(key, chunk)``. Only the first row of a chunk
+:class:`OrderedScan` splits the rows of every *hot* key (more than
+``rows_per_chunk`` rows) into consecutive chunks of about ``rows_per_chunk`` rows
+each, and runs the window per ``(key, chunk)``. Only the first row of a chunk
 needs the last row of the chunk before it, and only running totals need
 the totals of earlier chunks; both come from a small per-chunk summary,
-which has one row per hot chunk, joined back on ``(key, chunk)``. The big
-table is shuffled once, on ``(key, chunk)``, and keeps that partitioning
-through the whole scan.
+which has one row per hot chunk, joined back on ``(key, chunk)``.
 
-Rows with a null order timestamp sort last, ordered by the numeric
-tie-break column; a hot key's null rows are split by ranges of that column.
-Keys below the threshold keep a single chunk and need no summary at all.
+Chunks are ranges of the whole order: the timestamp (nulls last), then the
+tie-break column. So a key is split even where all of its rows share one
+timestamp or have none. Keys below the threshold keep a single chunk and need no
+summary at all; their rows are shuffled once, on ``(key, chunk)``, and keep that
+partitioning through the whole scan.
 
 Finding the hot keys is a small aggregation, but it reads the input once
 more. Callers that know a cheap upper bound of rows per key (for
@@ -25,21 +25,17 @@ raw export) pass it as ``key_bound``; when no key's bound exceeds the
 threshold, the exact statistics are skipped altogether.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retentio.functions.dates import seconds_since_epoch
 from retentio.sources.storage import cut_lineage
 
 # Rows of one key above which its scan is split into chunks of about this size.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 # Hot-key statistics are broadcast up to this many keys, else shuffled.
 MAX_BROADCAST_HOT_KEYS = 100_000
-# First chunk number used for rows whose order timestamp is null.
-NULL_CHUNK_BASE = 1 << 40
-
-# Places at which a hot key can be cut, and so the most chunks it can have.
-QUANTILES = 1000
 
 CHUNK = "_chunk"
 HOT = "_hot"
@@ -154,54 +150,14 @@ def _single_chunk(df: DataFrame) -> DataFrame:
 def _assign_chunks(df: DataFrame, key: str, ts: str, tie: str, rows: int):
     """Tag rows with ``(_chunk, _hot)``; returns the tagged frame and whether any key is split."""
     df = cut_lineage(df)  # read for the statistics, the chunk summaries and the result
-    secs = seconds_since_epoch(F.col(ts))
-    null_ts = F.col(ts).isNull()
-    stats = (
-        df.groupBy(key)
-        .agg(
-            F.count(F.col(ts)).alias("_n_ts"),
-            F.count_if(null_ts).alias("_n_null"),
-            F.min(F.when(null_ts, F.col(tie))).alias("_min_t"),
-            F.max(F.when(null_ts, F.col(tie))).alias("_max_t"),
-        )
-        .where((F.col("_n_ts") > rows) | (F.col("_n_null") > rows))
-        .select(
-            key,
-            F.when(F.col("_n_ts") > rows, F.least(F.ceil(F.col("_n_ts") / rows), F.lit(QUANTILES))).alias("_chunks"),
-            F.when(
-                F.col("_n_null") > rows,
-                F.greatest(F.lit(1), F.ceil((F.col("_max_t") - F.col("_min_t") + 1) * F.lit(rows) / F.col("_n_null"))),
-            ).alias("_w_tie"),
-            "_min_t",
-        )
-    )
-    hot_keys = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).count()
+    hot = cut_lineage(rows_per_key(df, key).where(F.col("rows") > rows))
+    hot_keys, hot_rows = hot.agg(F.count(F.lit(1)), F.sum("rows")).first()
     if hot_keys == 0:
         return _single_chunk(df), False
-    # A hot key's chunks end at quantiles of its own dates, so a few outlying dates cannot merge them.
-    ranks = F.array(*[F.lit(i / QUANTILES) for i in range(1, QUANTILES)])
-    dated = df.join(stats.where("_chunks is not null").select(key), key, "left_semi")
-    quantiles = dated.groupBy(key).agg(F.percentile_approx(secs, ranks, 10 * QUANTILES).alias("_q"))
-    ends = F.transform(
-        F.sequence(F.lit(1), F.col("_chunks") - 1),
-        lambda i: F.element_at("_q", F.ceil(i * (QUANTILES - 1) / F.col("_chunks")).cast("int")),
-    )
-    stats = stats.join(quantiles, key, "left").withColumn("_ends", F.array_distinct(ends)).drop("_q", "_chunks")
-    side = F.broadcast(stats) if hot_keys <= MAX_BROADCAST_HOT_KEYS else stats
-    tagged = df.join(side, key, "left")
-    ts_chunk = F.when(F.col("_ends").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter("_ends", lambda end: end < secs))
-    )
-    null_chunk = F.lit(NULL_CHUNK_BASE) + F.when(F.col("_w_tie").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(tie) - F.col("_min_t")) / F.col("_w_tie"))
-    )
-    hot = F.col("_ends").isNotNull() | F.col("_w_tie").isNotNull()
-    tagged = (
-        tagged.withColumn(HOT, F.coalesce(hot, F.lit(False)))
-        .withColumn(
-            CHUNK,
-            F.when(~F.col(HOT), F.lit(0)).when(null_ts, null_chunk).otherwise(ts_chunk).cast("long"),
-        )
-        .drop("_ends", "_w_tie", "_min_t")
+    side = F.broadcast(hot.select(key)) if hot_keys <= MAX_BROADCAST_HOT_KEYS else hot.select(key)
+    in_order = df.join(side, key, "left_semi").repartitionByRange(
+        math.ceil(hot_rows / rows), F.col(key), F.col(ts).isNull(), F.col(ts), F.col(tie)
     )
-    return tagged, True
+    # The chunks are stored with their rows, as a repeated stage could cut the ranges elsewhere.
+    chunks = cut_lineage(in_order.withColumn(CHUNK, F.spark_partition_id().cast("long")).withColumn(HOT, F.lit(True)))
+    return _single_chunk(df.join(side, key, "left_anti")).unionByName(chunks), True

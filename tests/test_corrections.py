@@ -35,6 +35,19 @@ def test_an_outlying_date_does_not_merge_chunks(spark):
     assert sum(sizes) == 10_001 and max(sizes) <= 200
 
 
+@pytest.mark.parametrize("known", [True, False])
+def test_rows_at_one_time_are_split(spark, known):
+    # Every second row belongs to a key whose rows all have one timestamp, or none.
+    day = F.lit(dt.datetime(2023, 1, 1) if known else None).cast("timestamp_ntz")
+    rows = spark.range(10_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), "id", day.alias("ts"))
+    scan = ordered.OrderedScan(rows, "k", "ts", "id", rows_per_chunk=100)
+    sizes = [r["count"] for r in scan.df.where("k = 0").groupBy(ordered.CHUNK).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 200
+    previous = scan.with_previous(["id"]).with_columns(one=F.lit(True)).with_running("one", "nth").result()
+    assert previous.where("k = 0 and (nth <> id / 2 + 1 or not prev_id <=> nullif(id, 0) - 2)").count() == 0
+    assert previous.where("k <> 0 and (nth <> 1 or prev_id is not null)").count() == 0
+
+
 def test_cohort_retention_scans_once_and_joins_nothing(spark, data_root):
     cells = jobs.cohort_retention(spark, f"{data_root}/sf0.001")
     cells.collect()
