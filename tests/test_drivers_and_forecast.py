@@ -1,8 +1,9 @@
-"""Churn drivers against a direct minimisation, and the forecast against what came true."""
+"""Churn drivers against a direct minimisation, the forecast against what came true, and worked-out findings and revenue."""
 
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retentio import jobs
@@ -55,12 +56,13 @@ def test_churn_drivers_minimise_the_joint_loss(spark):
     assert churn_drivers(spark.createDataFrame([], TENURES)).count() == 0
 
 
-def test_churn_drivers_of_an_export(spark, data_root):
-    tenures = jobs.journey_tenure(spark, f"{data_root}/sf0.001").select("journey_start_ts", "tenure", *DRIVERS).collect()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_churn_drivers_of_an_export(spark, data_root, folder):
+    tenures = jobs.journey_tenure(spark, f"{data_root}/{folder}").select("journey_start_ts", "tenure", *DRIVERS).collect()
     latest = max(r.journey_start_ts for r in tenures)
     settled = [tuple(r) for r in tenures if (latest.year - r[0].year) * 12 + latest.month - r[0].month >= 3]
     expected = _newton(settled)
-    found = {(r.attribute, r.value): r.odds_ratio for r in jobs.churn_drivers(spark, f"{data_root}/sf0.001").collect()}
+    found = {(r.attribute, r.value): r.odds_ratio for r in jobs.churn_drivers(spark, f"{data_root}/{folder}").collect()}
     assert found.keys() == expected.keys() and all(abs(found[k] / expected[k] - 1) < 1e-3 for k in expected)
 
 
