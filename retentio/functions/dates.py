@@ -4,16 +4,11 @@ The export carries no time zone, so every timestamp is ``TIMESTAMP_NTZ`` and
 no result depends on the session time zone.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retentio.functions._util import col
 
-# Origin used to turn a timestamp into whole seconds.
-EPOCH = datetime(1970, 1, 1)
-
 # A date text is valid only in one of these two layouts:
 # yyyy-MM-dd, or yyyy-MM-dd HH:mm:ss.
 TEXT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -68,10 +63,6 @@ def month_index(c, origin) -> Column:
     return ((F.year(a) - F.year(o)) * 12 + (F.month(a) - F.month(o))).cast("int")
 
 
-def seconds_since_epoch(c) -> Column:
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(c))
-
-
 def days_between(start, end) -> Column:
     """Elapsed days from ``start`` to ``end``, rounded down (34.5 gives 34, -0.5 gives -1)."""
     secs = F.timestamp_diff("SECOND", col(start), col(end))
