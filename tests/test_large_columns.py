@@ -2,10 +2,16 @@
 
 import numpy as np
 import pytest
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from retentio.operators.cleaning import dedupe_subscription_lines
 from retentio.operators.joins import join_lookup
 from retentio.operators.stats import STATISTICS, ValueCounts, describe
+from retentio.plans.journeys import journey_cohort_revenue
+from retentio.plans.subscriptions import deduped_subscriptions
+from retentio.sources.schemas import PAYMENTS_SCHEMA
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 5000])
@@ -63,3 +69,30 @@ def test_a_common_key_is_dealt_over_tasks(spark):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+def test_lines_are_moved_once_until_they_are_subscriptions(spark):
+    fields = [f.name for f in PAYMENTS_SCHEMA]
+    line = lambda no, sub, end: tuple({"line_no": no, "subscription_id": sub, "customer_id": 7, "end_raw": end}.get(c) for c in fields)
+    # The third line of subscription 1 copies its first, so the last known expiry is that of the second.
+    rows = [line(1, 1, "2024-01-01"), line(2, 1, "2024-02-01"), line(3, 1, "2024-01-01"), line(4, 2, None), line(5, 2, None), line(6, None, "2024-01-01")]
+    payments = spark.createDataFrame(rows, PAYMENTS_SCHEMA)
+    kept = lambda df: sorted(r.line_no for r in df.collect())
+    assert kept(dedupe_subscription_lines(payments)) == kept(dedupe_subscription_lines(payments, rows_per_task=1)) == [1, 2, 4]
+    subscriptions = deduped_subscriptions(payments)
+    assert subscriptions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.subscription_id: r.end_raw for r in subscriptions.collect()} == {1: "2024-02-01", 2: None}
+
+
+def test_revenue_cohorts_hold_no_row_per_customer_and_month(spark):
+    row = lambda customer, journey, first, last, amount: (customer, journey, dt.datetime(2024, 1, 5), first, last, amount)
+    spans = spark.createDataFrame(
+        [row(1, 1, 0, 2, 10.0), row(1, 1, 1, 3, 5.0), row(1, 2, 3, 3, 1.0), row(2, 1, 0, 0, 2.0)],
+        "customer_id long, journey_no long, journey_start_ts timestamp_ntz, first_index int, last_index int, monthly_amount double",
+    )
+    ledger = spans.withColumn("month_index", F.explode(F.sequence("first_index", "last_index")))
+    found = journey_cohort_revenue(ledger, spans)
+    counted = {r.month_index: (r.customers, r.journeys, r.booked_revenue) for r in found.collect()}
+    assert counted == {0: (2, 2, 12.0), 1: (1, 1, 15.0), 2: (1, 1, 15.0), 3: (1, 2, 6.0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Aggregate [" in x and "customer_id" in x.split("], [")[0] and "month_index" in x.split("], [")[0]]
