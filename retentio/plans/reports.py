@@ -9,7 +9,7 @@ of a report are published together.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.operators.cleaning import clean_payment_lines, dedupe_payment_lines, join_coupons
+from retentio.operators.cleaning import clean_payment_lines, dedupe_subscription_lines, join_coupons
 from retentio.operators.collapse import collapse_subscriptions
 from retentio.operators.journeys import journeys_by_frequency
 from retentio.operators.ledger import journey_ledger, journey_spans
@@ -17,7 +17,7 @@ from retentio.operators.ordered import rows_per_key
 from retentio.operators.repair import repair_audit, repair_subscription_dates
 from retentio.plans import cohorts, journeys, quality
 from retentio.sources.files import read_report, write_report
-from retentio.sources.storage import cut_lineage
+from retentio.sources.storage import cut_lineage, materialise
 
 # Rows of the customer-month detail written with the cohort report.
 DETAIL_ROWS = 10_000
@@ -93,7 +93,7 @@ def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> Dat
 
     Returns journey retention, read from the written table. The journeys are stored once.
     """
-    lines = join_coupons(dedupe_payment_lines(payments), coupons)
+    lines = join_coupons(dedupe_subscription_lines(payments), coupons)
     subs = repair_subscription_dates(collapse_subscriptions(lines))
     js = journeys_by_frequency(subs, key_bound=rows_per_key(payments, "customer_id"))
     spans = journey_spans(cut_lineage(js))
@@ -112,11 +112,10 @@ def journey_report(payments: DataFrame, coupons: DataFrame, out_dir: str) -> Dat
 
 def early_churn_report(payments: DataFrame, out_dir: str) -> DataFrame:
     """Early-churn profile of repaired journeys; writes the repair audit and the ledger with repair methods."""
-    collapsed = cut_lineage(collapse_subscriptions(dedupe_payment_lines(payments)))
-    js = journeys_by_frequency(repair_subscription_dates(collapsed), key_bound=rows_per_key(payments, "customer_id"))
-    written = write_report({"repair_audit": repair_audit(collapsed), "journey_ledger": journey_ledger(js)}, out_dir)
-    ledger = payments.sparkSession.read.parquet(written["journey_ledger"])
-    return journeys.early_churn_profile(journeys.journey_states(ledger))
+    collapsed = materialise(collapse_subscriptions(dedupe_subscription_lines(payments)))
+    js = cut_lineage(journeys_by_frequency(repair_subscription_dates(collapsed), key_bound=rows_per_key(payments, "customer_id")))
+    write_report({"repair_audit": repair_audit(collapsed), "journey_ledger": journey_ledger(js)}, out_dir)
+    return journeys.early_churn_profile(journeys.journey_states(journey_spans(js)))
 
 
 def invalid_date_report(payments: DataFrame, out_dir: str) -> DataFrame:
