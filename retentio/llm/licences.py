@@ -1,11 +1,13 @@
 """Licence notices in texts, by a paragraph classifier confirmed against templates."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retentio.sources.storage import materialise
+
 # Notices by licence family.
 TEMPLATES = {
     "Apache": (
@@ -46,9 +48,6 @@ OTHER_SENTENCES = (
     "The apache helicopter landed near the station.",
 )
 UNKNOWN = "unknown"
-# Paragraphs of the corpus that stand for the unknown class, and the buckets of the n-grams.
-MAX_CORPUS_PARAGRAPHS = 2_000
-BUCKETS = 1 << 14
 # Share of the shorter side's n-grams that a paragraph and a template of the family must have in common.
 LEAST_OVERLAP = 0.6
 
@@ -66,50 +65,58 @@ def _with_grams(rows: DataFrame) -> DataFrame:
     return NGram(n=2, inputCol="_words", outputCol="grams").transform(words).drop("_words")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=BUCKETS, binary=True, inputCol="grams", outputCol="features").transform(_with_grams(rows))
-
-
 def _notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(family, text) for family, texts in TEMPLATES.items() for text in texts], "family string, template string")
 
 
 class LicenceClassifier:
-    """Multinomial logistic regression over word pairs, with a threshold below which a paragraph is unknown."""
+    """Multinomial logistic regression over the word pairs of notices, with a threshold below which a paragraph is unknown."""
 
-    def __init__(self, model: LogisticRegressionModel, families: list[str], threshold: float):
-        self.model, self.families, self.threshold = model, families, threshold
+    def __init__(self, pairs: CountVectorizerModel, model: LogisticRegressionModel, families: list[str], threshold: float):
+        self.pairs, self.model, self.families, self.threshold = pairs, model, families, threshold
 
     @classmethod
     def fit(cls, corpus_paragraphs: DataFrame) -> "LicenceClassifier":
-        """Learn the families from framed notices, and the unknown class from other sentences and a sample of the corpus.
+        """Learn the families from framed notices, and the unknown class from other sentences and all paragraphs of the corpus.
 
-        The corpus sample leaves out paragraphs that share a quarter of their
-        word pairs with a notice. Every third unknown paragraph is kept from
-        training and sets the threshold: at most one in a thousand passes it.
+        Only word pairs of the sentences given here can speak for a licence. Paragraphs with
+        the same ones look alike to the model, so the corpus is reduced to its distinct sets of
+        such pairs, with their numbers. Paragraphs that share a quarter of their pairs with a notice are
+        left out. A third of the sets is kept from training and sets the
+        threshold: at most one in a thousand of their paragraphs that resemble a licence passes it.
         """
         spark = corpus_paragraphs.sparkSession
         families = [UNKNOWN, *sorted(TEMPLATES)]
         known = [(frame.format(text), float(families.index(family))) for family, texts in TEMPLATES.items() for text in texts for frame in FRAMES]
         known += [(text, 0.0) for text in OTHER_SENTENCES for _ in FRAMES]
-        grams = sorted({g for r in _with_grams(_notices(spark).select(F.col("template").alias("text"))).collect() for g in r.grams})
-        shared = F.size(F.array_intersect("grams", F.array(*map(F.lit, grams))))
-        sample = _with_grams(corpus_paragraphs.select("text").limit(MAX_CORPUS_PARAGRAPHS)).where(shared * 4 < F.size("grams"))
-        unknown = [(r.text, 0.0) for r in sample.select("text").collect()]
-        training = known + [row for i, row in enumerate(unknown) if i % 3]
-        rows = _with_features(spark.createDataFrame(training, "text string, label double").coalesce(1)).cache()
-        model = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial").fit(rows)
-        rows.unpersist()
-        fitted = cls(model, families, 0.5)
-        held = spark.createDataFrame([row for i, row in enumerate(unknown) if i % 3 == 0], "text string, label double")
-        passing = fitted._scored(held).where(F.col("family") != UNKNOWN).agg(F.percentile("probability", 0.999)).first()[0]
+        examples = _with_grams(spark.createDataFrame(known, "text string, label double").coalesce(1))
+        pairs_of = lambda rows: {g for r in rows.select("grams").collect() for g in r.grams}
+        of_notices = pairs_of(_with_grams(_notices(spark).select(F.col("template").alias("text"))))
+        # Pairs of notices come first, so a paragraph's places below their number count what it shares with them.
+        vocabulary = [*sorted(of_notices), *sorted(pairs_of(examples) - of_notices)]
+        pairs = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features").setBinary(True)
+        places = F.unwrap_udt("features")["indices"]
+        shared = F.size(F.filter(places, lambda place: place < len(of_notices)))
+        others = pairs.transform(_with_grams(corpus_paragraphs.select("text"))).where(shared * 4 < F.size("grams"))
+        sets = materialise(others.groupBy("features").agg(F.count("*").alias("n")))
+        held = F.pmod(F.xxhash64(places), F.lit(3)) == 0
+        learned = sets.where(~held)
+        # Known and unknown paragraphs weigh the same in all.
+        weight = len(known) / max(1, learned.count())
+        rows = pairs.transform(examples).select("features", "label", F.lit(1.0).alias("weight")).union(learned.select("features", F.lit(0.0), F.lit(weight)))
+        model = LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial", weightCol="weight").fit(rows)
+        fitted = cls(pairs, model, families, 0.5)
+        passing = fitted._judged(sets.where(held)).where(F.col("family") != UNKNOWN).agg(F.percentile("probability", 0.999, F.col("n"))).first()[0]
         fitted.threshold = min(0.9, max(0.5, passing or 0.0))
         return fitted
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(_with_features(rows)).withColumn("_each", vector_to_array("probability"))
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        scored = self.model.transform(rows).withColumn("_each", vector_to_array("probability"))
         family = F.element_at(F.array(*map(F.lit, self.families)), F.col("prediction").cast("int") + 1)
-        return scored.select(*rows.columns, "grams", family.alias("family"), F.array_max("_each").alias("probability"))
+        return scored.select(*rows.columns, family.alias("family"), F.array_max("_each").alias("probability"))
+
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        return self._judged(self.pairs.transform(_with_grams(rows))).drop("features")
 
     def find(self, paragraphs: DataFrame) -> DataFrame:
         """The paragraphs that are licence notices, with ``family, probability, overlap``.

@@ -135,6 +135,16 @@ def test_licence_notices_are_told_apart(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_every_paragraph_teaches_the_unknown_licence_class(spark):
+    plain = [f"Boat {i} came home at {i * 3} with {i * 7} fish." for i in range(2100)]
+    # Made-up sentences that use words of notices; they stand behind all others or before them.
+    alike = [f"In year {i} she was licensed under the old law of the town, and {i} guests heard it." for i in range(300)]
+    fit = lambda texts: licences.LicenceClassifier.fit(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1))
+    last, first = fit(plain + alike), fit(alike + plain)
+    assert np.allclose(last.model.coefficientMatrix.toArray(), first.model.coefficientMatrix.toArray(), atol=1e-3)
+    assert np.isclose(last.threshold, first.threshold, atol=1e-3)
+
+
 def test_signs_are_no_letters():
     model = language.LanguageModel.fit({"en": "the cat sat on the mat", "fr": "le chat est sur le tapis"})
     assert model.predict(pd.Series(["½ ²", "① 12", None, "the mat", "½ le chat"]))["lang_pred"].tolist() == ["und", "und", "und", "en", "fr"]
