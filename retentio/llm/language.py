@@ -7,13 +7,17 @@ each at the bits that name a place in its sample.
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retentio.llm.workers import gives_memory_back
+
 UNKNOWN = "und"
 PREDICTED = ("lang_pred", "score", "phrase_rate")
 # Letters, but also signs such as a half or a raised two.
@@ -26,7 +30,8 @@ SAMPLE_CHARS = 40_000
 PHRASE_BITS = 8
 # Characters parsed in a row; a longer text is parsed in as many stretches as it needs.
 STRETCH = 128
-CHARS_PER_STEP = 1 << 21
+CHARS_PER_STEP = 1 << 19
+TEXTS_PER_STEP = 500
 
 
 def _has_letter(text: str) -> bool:
@@ -186,6 +191,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     model without languages, are ``und``. Rows are kept as they are, repeated ones too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = F.pandas_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double, phrase_rate double")
+
+    @gives_memory_back
+    def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            # Only the texts of one step exist as Python strings.
+            steps = [shared.value.predict(texts[i : i + TEXTS_PER_STEP].to_pandas()) for i in range(0, len(texts), TEXTS_PER_STEP)]
+            yield pa.concat_arrays([pa.StructArray.from_arrays([pa.array(step[c]) for c in PREDICTED], PREDICTED) for step in steps])
+
+    predict = F.arrow_udf(predicted, "lang_pred string, score double, phrase_rate double")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in PREDICTED]
     return docs.select(*kept, predict(F.col(text_column)).alias("_language")).select(*kept, *(f"_language.{c}" for c in PREDICTED))
