@@ -1,5 +1,6 @@
 """Token ids of whole texts, encoded word by word with a memory of the words met before."""
 
+import functools
 import os
 import re
 from array import array
@@ -40,9 +41,11 @@ class WordEncoder:
     Such a tokenizer gives a text the ids of its words in a row, so a frequent
     word needs encoding once. The tokenizer either drops white space or gives
     one space to the word behind it. Ids come as little-endian unsigned 32-bit integers.
+    Larger steps look fewer words up but take more memory.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, bytes_per_step: int = BYTES_PER_STEP):
+        self.bytes_per_step = bytes_per_step
         # Spark runs a task per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
@@ -90,7 +93,7 @@ class WordEncoder:
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start, done = 0, 0
         while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(ends, done + BYTES_PER_STEP, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + self.bytes_per_step, side="right")))
             step = texts[start:stop].cast(pa.large_string()).fill_null("")
             yield from self._encode_spaced(step) if self.keeps_space else self._encode_split(pc.ascii_split_whitespace(step))
             start, done = stop, ends[stop - 1]
@@ -132,3 +135,9 @@ class WordEncoder:
         cuts = (np.append(0, np.cumsum(sizes))[offsets] * 4).tolist()
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+@functools.lru_cache(maxsize=1)
+def lasting_encoder(path: str, bytes_per_step: int = BYTES_PER_STEP) -> WordEncoder:
+    """An encoder that stays in its Python worker, so that later tasks there know the words of earlier ones."""
+    return WordEncoder(path, bytes_per_step)

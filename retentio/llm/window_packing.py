@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retentio.llm.encoding import WordEncoder
+from retentio.llm.encoding import lasting_encoder
 from retentio.llm.workers import gives_memory_back
 from retentio.sources.storage import materialise
 from retentio.operators.joins import broadcast_if_small
 
 WINDOW = 1024
+# Bytes of text encoded at a time.
+BYTES_PER_STEP = 1 << 23
 MAX_STEPS = 2000
 # The fit ends when a hundred steps improve it by less than this share of all pieces.
 LEAST_GAIN = 1e-4
@@ -46,7 +48,7 @@ def window_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, en
 
     @gives_memory_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = lasting_encoder(tokenizer_path, BYTES_PER_STEP), np.array([end_id], dtype="<u4").tobytes()
         part, met = TaskContext.get().partitionId(), np.zeros(window + 1, dtype=np.int64)
         for batch in batches:
             rows = []

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retentio.llm import chat, packing, token_files
-from retentio.llm.encoding import WordEncoder
+from retentio.llm.encoding import WordEncoder, lasting_encoder
 
 # Made-up texts with separators, accents, control strings and repeated words.
 TEXTS = ["", None, " \n\t", "a\x01b c", "It's 12 o'clock, É́té! x", "x<|endoftext|>y the the THE", "word " * 9000, "日本語 ½² a\r\nb", "one two three"]
@@ -29,6 +29,14 @@ def test_word_encoder_equals_the_tokenizer(path):
     assert [np.frombuffer(i, "<u4").tolist() + [1] for i in WordEncoder(path).encode(pa.array(TEXTS))] == [_ids(path, t) for t in TEXTS]
 
 
+def test_a_lasting_encoder_knows_the_words_of_earlier_tasks(path, monkeypatch):
+    want = list(WordEncoder(path).encode(pa.array(TEXTS)))
+    for _ in range(2):
+        assert list(lasting_encoder(path).encode(pa.array(TEXTS))) == want
+    monkeypatch.delattr(WordEncoder, "_encode_new")
+    assert list(lasting_encoder(path).encode(pa.array(TEXTS))) == want
+
+
 def test_addressable_codes_give_any_id():
     for ids in ([], [0], [255, 256, 65535, 65536, (1 << 32) - 1], np.random.default_rng(1).integers(0, 1 << 18, 3000)):
         codes = token_files.AddressableCodes.encode(np.array(ids, dtype="<u4"))
