@@ -71,3 +71,10 @@ def test_report_reload_requires_cells_and_summary(spark, data_root):
     loaded = reports.load_cohort_report(spark, only_required)
     counts = {r[0]: r[1] for r in reports.report_table_counts(loaded).collect()}
     assert set(counts) == {"cohort_retention", "cohort_summary"}
+
+
+def test_csv_files_have_a_greatest_number_of_rows(spark, tmp_path):
+    write_csv(spark.range(95).coalesce(1), str(tmp_path / "out"), rows_per_file=20)
+    lines = [p.read_text(encoding="utf-8-sig").splitlines() for p in (tmp_path / "out").glob("*.csv")]
+    assert sorted(len(file) - 1 for file in lines) == [15, 20, 20, 20, 20]
+    assert all(file[0] == "id" for file in lines)
