@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from retentio.llm.encoding import WordEncoder
+from retentio.llm.encoding import lasting_encoder
 from retentio.llm.workers import gives_memory_back
 from retentio.operators.joins import broadcast_if_small
 
@@ -102,7 +102,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     @gives_memory_back
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = lasting_encoder(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         number, part, held, doc_ids, size = 0, 0, [], [], 0
 
         def close() -> pa.RecordBatch:

@@ -37,6 +37,19 @@ def test_a_lasting_encoder_knows_the_words_of_earlier_tasks(path, monkeypatch):
     assert list(lasting_encoder(path).encode(pa.array(TEXTS))) == want
 
 
+def test_tasks_that_write_token_files_share_their_words(spark, path, monkeypatch, tmp_path):
+    docs, tasks = spark.createDataFrame([(1, "a word")], "doc_id long, text string"), []
+    map_in_arrow = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, task, schema: tasks.append(task) or map_in_arrow(df, task, schema))
+    token_files.write_token_files(docs, str(tmp_path / "files"), path)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(TEXTS))), "text": TEXTS, "part": [0] * len(TEXTS)})
+    run = lambda: [b.to_pylist() for b in tasks[0](iter([batch]))]
+    want = run()
+    assert run() == want
+    monkeypatch.delattr(WordEncoder, "_encode_new")
+    assert run() == want
+
+
 def test_addressable_codes_give_any_id():
     for ids in ([], [0], [255, 256, 65535, 65536, (1 << 32) - 1], np.random.default_rng(1).integers(0, 1 << 18, 3000)):
         codes = token_files.AddressableCodes.encode(np.array(ids, dtype="<u4"))
